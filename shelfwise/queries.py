@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import catalog
+from shelfwise.operators import catalog, graph, products, quality, reports, reviews
 from shelfwise.tables import read_table
 
 
@@ -24,3 +24,150 @@ def curate_store_records(spark: SparkSession, root: str) -> DataFrame:
 def curate_all_feeds(spark: SparkSession, root: str) -> DataFrame:
     return catalog.curate_all_feeds(read_table(spark, root, "product_records"),
                                     read_table(spark, root, "store_records"))
+
+
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "product_records")
+
+
+def _curated(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.curate_product_records(_records(spark, root))
+
+
+def _latest(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return products.latest_product_state(_records(spark, root), extra)
+
+
+def dedup_landed_rows(spark, root):
+    return products.dedup_landed_rows(_records(spark, root))
+
+
+def latest_product_state(spark, root):
+    return _latest(spark, root)
+
+
+def price_change_events(spark, root):
+    return products.price_change_events(_records(spark, root))
+
+
+def tier_migrations(spark, root):
+    return products.tier_migrations(_records(spark, root))
+
+
+def rolling_price_average(spark, root):
+    return products.rolling_price_average(_records(spark, root))
+
+
+def product_history_scd2(spark, root):
+    return products.product_history_scd2(_records(spark, root))
+
+
+def product_lifecycle(spark, root):
+    return products.product_lifecycle(_records(spark, root))
+
+
+def catalog_daily_diff(spark, root):
+    return products.catalog_daily_diff(_records(spark, root))
+
+
+def stock_out_nights(spark, root):
+    return products.stock_out_nights(_records(spark, root))
+
+
+def duplicate_listings(spark, root):
+    return products.duplicate_listings(_records(spark, root))
+
+
+def tier_counts_by_category(spark, root):
+    return reports.tier_counts_by_category(_curated(spark, root))
+
+
+def rating_label_counts(spark, root):
+    return reports.rating_label_counts(_curated(spark, root))
+
+
+def premium_share_trend(spark, root):
+    return reports.premium_share_trend(_curated(spark, root))
+
+
+def store_tier_counts(spark, root):
+    return reports.store_tier_counts(
+        catalog.curate_store_records(read_table(spark, root, "store_records")))
+
+
+def run_row_counts(spark, root):
+    return reports.run_row_counts(_records(spark, root))
+
+
+def late_landing_report(spark, root):
+    return reports.late_landing_report(_records(spark, root))
+
+
+def availability_mismatch(spark, root):
+    return reports.availability_mismatch(_records(spark, root))
+
+
+def tag_product_counts(spark, root):
+    return reports.tag_product_counts(_records(spark, root))
+
+
+def category_price_summary(spark, root):
+    return reports.category_price_summary(_latest(spark, root))
+
+
+def top_rated_per_category(spark, root):
+    return reports.top_rated_per_category(_latest(spark, root))
+
+
+def tier_rollup(spark, root):
+    return reports.tier_rollup(_latest(spark, root))
+
+
+def brand_category_cube(spark, root):
+    return reports.brand_category_cube(_latest(spark, root, ("brand",)))
+
+
+def price_outliers_by_category(spark, root):
+    return reports.price_outliers_by_category(_latest(spark, root))
+
+
+def category_spelling_variants(spark, root):
+    return reports.category_spelling_variants(_records(spark, root))
+
+
+def explode_reviews(spark, root):
+    return reviews.explode_reviews(_records(spark, root))
+
+
+def review_vs_listed_rating(spark, root):
+    return reviews.review_vs_listed_rating(reviews.explode_reviews(_records(spark, root)),
+                                           _latest(spark, root))
+
+
+def reviewer_activity(spark, root):
+    return reviews.reviewer_activity(reviews.explode_reviews(_records(spark, root)))
+
+
+def reviews_per_day(spark, root):
+    return reviews.reviews_per_day(reviews.explode_reviews(_records(spark, root)))
+
+
+def review_rating_by_category(spark, root):
+    return reviews.review_rating_by_category(reviews.explode_reviews(_records(spark, root)),
+                                             _latest(spark, root))
+
+
+def column_null_profile(spark, root):
+    return quality.column_null_profile(_records(spark, root))
+
+
+def sku_conflicts(spark, root):
+    return quality.sku_conflicts(_records(spark, root))
+
+
+def barcode_conflicts(spark, root):
+    return quality.barcode_conflicts(_records(spark, root))
+
+
+def duplicate_product_clusters(spark, root):
+    return graph.duplicate_product_clusters(spark, _records(spark, root))
