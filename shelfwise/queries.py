@@ -7,9 +7,14 @@ so the same jobs run unchanged on any folder laid out that way.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import catalog, graph, products, quality, reports, reviews
+from shelfwise.checkpoints import checkpoint_dir
+from shelfwise.operators import catalog, graph, inventory, products, quality, reports, reviews
+from shelfwise.plans import catalog_jobs, inventory_load, publish
+from shelfwise.sources import csv_objects, feeds, targets
 from shelfwise.tables import read_table
 
 
@@ -171,3 +176,118 @@ def barcode_conflicts(spark, root):
 
 def duplicate_product_clusters(spark, root):
     return graph.duplicate_product_clusters(spark, _records(spark, root))
+
+
+# Feed pages.
+
+def _pages(spark, root):
+    return read_table(spark, root, "feed_pages")
+
+
+def quarantine_feed_pages(spark, root):
+    return feeds.quarantine_feed_pages(_pages(spark, root))
+
+
+def land_feed_records(spark, root):
+    return feeds.land_feed_records(_pages(spark, root))
+
+
+def pagination_completeness(spark, root):
+    return feeds.pagination_completeness(_pages(spark, root))
+
+
+def fetch_run_outcomes(spark, root):
+    return feeds.fetch_run_outcomes(_pages(spark, root))
+
+
+def feed_column_order(spark, root):
+    return feeds.record_key_order(_pages(spark, root))
+
+
+def publish_catalog_feed(spark, root):
+    return publish.published_catalog(_pages(spark, root), "catalog")[0]
+
+
+def publish_store_feed(spark, root):
+    return publish.published_catalog(_pages(spark, root), "store")[0]
+
+
+# Inventory objects.
+
+def _objects(spark, root):
+    return read_table(spark, root, "inventory_files")
+
+
+def csv_cells(spark, root):
+    return csv_objects.csv_cells(_objects(spark, root))
+
+
+def infer_csv_column_types(spark, root):
+    return csv_objects.infer_csv_column_types(_objects(spark, root))
+
+
+def inventory_header_variants(spark, root):
+    return csv_objects.inventory_header_variants(_objects(spark, root))
+
+
+def detect_header_collisions(spark, root):
+    return csv_objects.detect_header_collisions(_objects(spark, root))
+
+
+def quarantine_inventory_rows(spark, root):
+    return csv_objects.quarantine_inventory_rows(_objects(spark, root))
+
+
+def inventory_load_audit(spark, root):
+    return csv_objects.inventory_load_audit(_objects(spark, root))
+
+
+def duplicate_inventory_objects(spark, root):
+    return csv_objects.duplicate_inventory_objects(_objects(spark, root))
+
+
+def load_inventory_files(spark, root):
+    return inventory_load.inventory_rows(_objects(spark, root))
+
+
+def resume_inventory_load(spark, root):
+    target = f"{checkpoint_dir(spark)}/resume_inventory_load-{uuid.uuid4().hex}"
+    inventory_load.resume_inventory_load(spark, _objects(spark, root), target)
+    return inventory_load.read_loaded(spark, target)
+
+
+def _latest_stock(spark, root):
+    rows = inventory_load.inventory_rows(_objects(spark, root),
+                                         keep=("object_id", "uploaded_at", "record_no"))
+    return inventory.latest_stock_by_warehouse(rows)
+
+
+def latest_stock_by_warehouse(spark, root):
+    return _latest_stock(spark, root).drop("category")
+
+
+def inventory_value_by_warehouse(spark, root):
+    return inventory.inventory_value_by_warehouse(_latest_stock(spark, root))
+
+
+def category_units_by_warehouse(spark, root):
+    return inventory.category_units_by_warehouse(_latest_stock(spark, root))
+
+
+def inventory_catalog_reconcile(spark, root):
+    return inventory.inventory_catalog_reconcile(_latest_stock(spark, root), _latest(spark, root))
+
+
+def resolve_db_targets(spark, root):
+    return targets.resolve_db_targets(read_table(spark, root, "db_targets"))
+
+
+# Catalog jobs.
+
+def export_curated_csv(spark, root):
+    path = f"{checkpoint_dir(spark)}/export_curated_csv-{uuid.uuid4().hex}"
+    return catalog_jobs.export_curated_csv(spark, _records(spark, root), path)
+
+
+def merge_catalog_snapshot(spark, root):
+    return catalog_jobs.merge_catalog_snapshot(_records(spark, root))
