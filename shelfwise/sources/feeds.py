@@ -18,23 +18,31 @@ from pyspark.sql import types as T
 from shelfwise.functions.time import utc_date
 from shelfwise.operators.cleaning import flatten_structs
 
+S, D, L = T.StringType(), T.DoubleType(), T.LongType()
+
+
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
 # Record fields of the flat-rating catalog feed, nested objects last.
-CATALOG_RECORD_SCHEMA = T.StructType.fromDDL(
-    "id BIGINT, title STRING, description STRING, category STRING, price DOUBLE, "
-    "discountPercentage DOUBLE, rating DOUBLE, stock BIGINT, tags ARRAY<STRING>, "
-    "brand STRING, sku STRING, weight DOUBLE, warrantyInformation STRING, "
-    "shippingInformation STRING, availabilityStatus STRING, "
-    "reviews ARRAY<STRUCT<rating: BIGINT, comment: STRING, date: STRING, "
-    "reviewerName: STRING, reviewerEmail: STRING>>, returnPolicy STRING, "
-    "minimumOrderQuantity BIGINT, images ARRAY<STRING>, thumbnail STRING, "
-    "dimensions STRUCT<width: DOUBLE, height: DOUBLE, depth: DOUBLE>, "
-    "meta STRUCT<createdAt: STRING, updatedAt: STRING, barcode: STRING, qrCode: STRING>"
+CATALOG_RECORD_SCHEMA = _struct(
+    ("id", L), ("title", S), ("description", S), ("category", S), ("price", D),
+    ("discountPercentage", D), ("rating", D), ("stock", L), ("tags", T.ArrayType(S)),
+    ("brand", S), ("sku", S), ("weight", D), ("warrantyInformation", S),
+    ("shippingInformation", S), ("availabilityStatus", S),
+    ("reviews", T.ArrayType(_struct(("rating", L), ("comment", S), ("date", S),
+                                    ("reviewerName", S), ("reviewerEmail", S)))),
+    ("returnPolicy", S), ("minimumOrderQuantity", L), ("images", T.ArrayType(S)),
+    ("thumbnail", S),
+    ("dimensions", _struct(("width", D), ("height", D), ("depth", D))),
+    ("meta", _struct(("createdAt", S), ("updatedAt", S), ("barcode", S), ("qrCode", S))),
 )
 
 # Record fields of the nested-rating store feed.
-STORE_RECORD_SCHEMA = T.StructType.fromDDL(
-    "id BIGINT, title STRING, price DOUBLE, description STRING, category STRING, "
-    "image STRING, rating STRUCT<rate: DOUBLE, count: BIGINT>"
+STORE_RECORD_SCHEMA = _struct(
+    ("id", L), ("title", S), ("price", D), ("description", S), ("category", S),
+    ("image", S), ("rating", _struct(("rate", D), ("count", L))),
 )
 
 FAILURE_REASONS = ("http_error", "no_body", "invalid_json", "bad_shape", "null_products")
