@@ -12,7 +12,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.checkpoints import checkpoint_dir
-from shelfwise.operators import catalog, graph, inventory, products, quality, reports, reviews
+from shelfwise.operators import (
+    approx,
+    catalog,
+    classify,
+    graph,
+    inventory,
+    products,
+    quality,
+    reports,
+    reviews,
+    similarity,
+)
 from shelfwise.plans import catalog_jobs, inventory_load, publish
 from shelfwise.sources import csv_objects, feeds, targets
 from shelfwise.tables import read_table
@@ -291,3 +302,23 @@ def export_curated_csv(spark, root):
 
 def merge_catalog_snapshot(spark, root):
     return catalog_jobs.merge_catalog_snapshot(_records(spark, root))
+
+
+# Approximate, similarity and learned queries.
+
+def approx_distinct_products_by_category(spark, root):
+    return approx.approx_distinct_products_by_category(_curated(spark, root))
+
+
+def approx_price_quantiles(spark, root):
+    return approx.approx_price_quantiles(_curated(spark, root))
+
+
+def near_duplicate_titles(spark, root):
+    return similarity.near_duplicate_titles(_latest(spark, root))
+
+
+def predict_missing_category(spark, root):
+    latest = _latest(spark, root, ("description",))
+    fitted = classify.train_category_model(latest)
+    return classify.predict_missing_category(latest, fitted)
