@@ -55,7 +55,8 @@ def write_csv_folder(df: DataFrame, path: str, quote_all: bool = False) -> str:
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv_folder`` back with its column types."""
-    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    read_options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+    return (spark.read.options(**read_options).option("multiLine", "true")
             .option("mode", "FAILFAST").schema(schema).csv(path))
 
 
