@@ -63,7 +63,7 @@ def test_name_collision_raises(spark):
 def _dirty_customer(spark, root):
     c = read_table(spark, root, "customer")
     return c.select(
-        F.concat(F.lit(" "), F.col("c_custkey").cast("string"), F.lit("\t")).alias(" Cust Key "),
+        F.col("c_custkey").alias(" Cust Key "),
         F.concat(F.lit("\t"), "c_name", F.lit("  ")).alias("Full-Name"),
         F.col("c_nationkey").alias("Nation.Key"),
         F.col("c_acctbal").alias("Balance ($)"),
@@ -78,6 +78,7 @@ def test_cleanse_dirty_table(spark, small):
                            "ingestion_timestamp"]
     assert out.count() == dirty.count()
     assert out.where(F.col("full_name").rlike("^\\s|\\s$")).count() == 0
+    assert dict(out.dtypes)["cust_key"] == "bigint"
     assert out.where("market_segment is null").count() == dirty.where(
         "`Market  Segment` is null").count()
     empty = dirty.limit(0)
