@@ -10,7 +10,7 @@ which their keys were first seen, with nested keys written ``parent.child``.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from shelfwise.functions.time import ingestion_stamp
 from shelfwise.operators.catalog import curate_catalog
 from shelfwise.sinks.csv import write_csv_object
 from shelfwise.sources import feeds
+from shelfwise.sources.http import fetch_feed_pages
 
 DEFAULT_PREFIX = "products/processed"
 DEFAULT_FILE_NAME = "catalog.csv"
@@ -38,8 +39,14 @@ class PublishResult:
 
 
 def _run_pages(pages: DataFrame, feed: str) -> DataFrame:
-    mine = pages.where(F.col("feed") == feed)
-    return mine.join(feeds.latest_passing_run(pages, feed), "run_id", "left_semi")
+    """Pages of the latest passing run of ``feed`` (none when no run passed).
+
+    The run id is resolved once, as one value, so the later passes read only
+    that run's pages through a filter the scan can apply.
+    """
+    run = feeds.latest_passing_run(pages, feed).first()
+    run_id = run["run_id"] if run is not None else None
+    return pages.where((F.col("feed") == feed) & (F.col("run_id") == F.lit(run_id)))
 
 
 def _first_seen_names(run_pages: DataFrame, feed: str) -> list[str]:
@@ -115,3 +122,36 @@ def publish_store_feed(spark: SparkSession, pages: DataFrame, bucket: str,
                        at: datetime | str | None = None) -> PublishResult:
     """Publish the nested-rating store feed (bare lists ordered by ``page``)."""
     return publish_feed(spark, pages, bucket, "store", prefix, file_name, at)
+
+
+def fetch_and_publish(
+    spark: SparkSession,
+    urls: list[str],
+    landing_path: str,
+    bucket: str,
+    feed: str = "catalog",
+    prefix: str = DEFAULT_PREFIX,
+    file_name: str = DEFAULT_FILE_NAME,
+    timeout: float = 30.0,
+    transport=None,
+    at: datetime | str | None = None,
+) -> PublishResult:
+    """Fetch a feed's pages once, land them, and publish this run if every page passed.
+
+    The responses are written to ``landing_path`` (a feed-pages table, one
+    row per request) before anything parses them, so no URL is requested
+    twice even if Spark recomputes a stage.  A failed run is landed for the
+    record but publishes nothing; the previous object stays.
+    """
+    started = datetime.now(timezone.utc)
+    run_id = int(started.timestamp() * 1_000_000)
+    url_df = spark.createDataFrame([(u,) for u in urls], "url string").repartition(
+        max(1, min(len(urls), spark.sparkContext.defaultParallelism)))
+    fetched = fetch_feed_pages(url_df, timeout, transport)
+    landed = fetched.select(
+        F.xxhash64(F.lit(run_id), "url").alias("response_id"), F.lit(run_id).alias("run_id"),
+        F.lit(feed).alias("feed"), "url", "requested_at",
+        F.coalesce("status", F.lit(599)).alias("status"), "content_type", "body", "error")
+    landed.write.mode("append").parquet(landing_path)
+    pages = spark.read.parquet(landing_path).where(F.col("run_id") == run_id)
+    return publish_feed(spark, pages, bucket, feed, prefix, file_name, at)

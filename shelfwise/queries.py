@@ -26,7 +26,7 @@ from shelfwise.operators import (
 )
 from shelfwise.plans import catalog_jobs, inventory_load, publish
 from shelfwise.sources import csv_objects, feeds, targets
-from shelfwise.tables import read_table
+from shelfwise.tables import read_table, spread
 
 
 def curate_product_records(spark: SparkSession, root: str) -> DataFrame:
@@ -192,7 +192,7 @@ def duplicate_product_clusters(spark, root):
 # Feed pages.
 
 def _pages(spark, root):
-    return read_table(spark, root, "feed_pages")
+    return spread(read_table(spark, root, "feed_pages"))
 
 
 def quarantine_feed_pages(spark, root):
@@ -226,7 +226,7 @@ def publish_store_feed(spark, root):
 # Inventory objects.
 
 def _objects(spark, root):
-    return read_table(spark, root, "inventory_files")
+    return spread(read_table(spark, root, "inventory_files"))
 
 
 def csv_cells(spark, root):

@@ -35,6 +35,9 @@ NULL_TOKENS = (
 RECORD_PATTERN = '((?:"[^"]*+"|[^"\\n]++)*+)(?:\\n|$)'
 FIELD_PATTERN = '("(?:[^"]++|"")*+"|[^,]*+),'
 BLANK_PATTERN = "^" + WHITESPACE_CLASS + "*$"
+# Blank lines, then the first record.
+HEADER_PATTERN = ("^(?:" + WHITESPACE_CLASS.replace("\\n", "") + "*\\n)*+"
+                  + '((?:"[^"]*+"|[^"\\n]++)*+)')
 
 BIGINT_PATTERN = "^[+-]?[0-9]+$"
 DOUBLE_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -93,9 +96,18 @@ def csv_cells(objects: DataFrame) -> DataFrame:
     )
 
 
+def _header_record(body: Column) -> Column:
+    """The first non-blank record of a body, or null: reads no further than the header."""
+    text = F.regexp_replace(body, "^\\uFEFF", "")
+    first = F.regexp_extract(text, HEADER_PATTERN, 1)
+    first = F.regexp_replace(first, "\r$", "")
+    return F.when(~first.rlike(BLANK_PATTERN), first)
+
+
 def header_fields(objects: DataFrame) -> DataFrame:
     """(object_id, field_no, raw_header, clean_name) for every object with a header."""
-    parsed = parse_objects(objects).where(F.col("header").isNotNull())
+    parsed = objects.select("object_id", _fields(_header_record(F.col("body"))).alias("header")
+                            ).where(F.col("header").isNotNull())
     return parsed.select("object_id", F.posexplode("header").alias("f", "raw_header")).select(
         "object_id", (F.col("f") + 1).cast("int").alias("field_no"), "raw_header",
         clean_name_expr("raw_header").alias("clean_name"))

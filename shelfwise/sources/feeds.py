@@ -11,6 +11,8 @@ is split by page across the cluster with no shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -110,14 +112,17 @@ def unwrap_records(pages: DataFrame, keep: tuple[str, ...] = ("response_id", "ru
                          ).withColumn("position", F.col("position").cast("int"))
 
 
-def flatten_records(records: DataFrame, schema: T.StructType, sep: str = "_",
+def flatten_records(records: DataFrame, schema: T.StructType | None = None, sep: str = "_",
                     record_col: str = "record") -> DataFrame:
     """Cast each VARIANT record to ``schema`` and flatten nested objects.
 
+    Without a schema, one pass infers it from the records themselves.
     Absent keys and JSON nulls become null; values keep their text (no
     trimming or case change).  A value that cannot be cast fails the job
     rather than turning silently into null.
     """
+    if schema is None:
+        schema = infer_record_schema(records, record_col)
     others = [c for c in records.columns if c != record_col]
     typed = records.select(*others, F.expr(
         f"variant_get({record_col}, '$', '{schema.simpleString()}')").alias("_r"))
@@ -137,8 +142,10 @@ def land_feed_records(pages: DataFrame, schema: T.StructType = CATALOG_RECORD_SC
 
 
 def url_number(param: str) -> Column:
-    """Integer value of a query parameter of the page url, e.g. ``skip`` or ``page``."""
-    return F.regexp_extract(F.col("url"), f"[?&]{param}=([0-9]+)", 1).cast("bigint")
+    """Integer value of a query parameter of the page url, e.g. ``skip`` or ``page``;
+    0 when the url has none."""
+    text = F.regexp_extract(F.col("url"), f"[?&]{param}=([0-9]+)", 1)
+    return F.when(text != "", text.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
 
 
 def run_outcomes(pages: DataFrame) -> DataFrame:
@@ -235,3 +242,29 @@ def record_key_order(pages: DataFrame, feed: str = "catalog", order_param: str =
         F.min(F.struct("page_no", "position", "grp", "k", "k2")).alias("first_seen"))
     w = Window.partitionBy("run_id").orderBy("first_seen")
     return first.select("run_id", "column_name", F.row_number().over(w).cast("int").alias("ordinal"))
+
+
+def _variant_schema_to_ddl(text: str) -> str:
+    """Turn a ``schema_of_variant_agg`` result into a castable Spark type.
+
+    Objects become structs; JSON numbers with a fraction are read as DOUBLE
+    (the variant schema would give DECIMAL(p, s)); a field seen only as
+    null becomes STRING.
+    """
+    out = text.replace("OBJECT<", "STRUCT<")
+    out = re.sub(r"DECIMAL\(\d+,\s*\d+\)", "DOUBLE", out)
+    return re.sub(r"\bVOID\b", "STRING", out)
+
+
+def infer_record_schema(records: DataFrame, record_col: str = "record") -> T.StructType:
+    """The merged schema of all VARIANT records, from one aggregation pass.
+
+    Only the schema text reaches the Spark driver.  Field order is
+    alphabetical; use ``record_key_order`` for document order.
+    """
+    text = records.select(F.expr(f"schema_of_variant_agg({record_col})")).first()[0]
+    parsed = T.StructType.fromDDL(_variant_schema_to_ddl(text)) if text.startswith(
+        "OBJECT<") else None
+    if parsed is None:
+        raise ValueError(f"records are not objects: {text}")
+    return parsed
