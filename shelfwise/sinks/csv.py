@@ -70,7 +70,8 @@ def write_csv_object(
     """Write ``df`` as exactly one CSV object at ``target``, rows in ``order_by`` order.
 
     Upstream work stays parallel; the rows are shuffled into one partition,
-    sorted there, written by that task to a fresh folder beside the target, and the single part file is renamed onto ``target``; only that
+    sorted there and written by that task to a fresh folder beside the
+    target, and the single part file is copied over ``target``; only that
     object is replaced, never its neighbours.  The sort columns are dropped
     from the output; ``header`` renames the output columns.  One task writes
     the object, so this suits one run's catalog, not a whole history.
@@ -92,10 +93,11 @@ def write_csv_object(
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    if fs.exists(target_path):
-        fs.delete(target_path, False)
     fs.mkdirs(target_path.getParent())
-    if not fs.rename(parts[0], target_path):
-        raise RuntimeError(f"could not move {parts[0]} to {target}")
+    # Overwrite the object in place with the single part file; the part file
+    # and the staging folder are this call's own and are removed afterwards.
+    copied = jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], fs, target_path, True, True, hconf)
+    if not copied:
+        raise RuntimeError(f"could not copy {parts[0]} to {target}")
     fs.delete(staging_path, True)
     return target
