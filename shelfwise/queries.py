@@ -273,6 +273,16 @@ def _latest_stock(spark, root):
     return inventory.latest_stock_by_warehouse(rows)
 
 
+def inventory_type_drift(spark, root):
+    return csv_objects.inventory_type_drift(_objects(spark, root))
+
+
+def warehouse_stock_history(spark, root):
+    rows = inventory_load.inventory_rows(_objects(spark, root),
+                                         keep=("object_id", "uploaded_at", "record_no"))
+    return inventory.warehouse_stock_history(rows)
+
+
 def latest_stock_by_warehouse(spark, root):
     return _latest_stock(spark, root).drop("category")
 

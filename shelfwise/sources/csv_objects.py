@@ -144,6 +144,12 @@ def inferred_type(has_records: Column) -> Column:
 
 def infer_csv_column_types(objects: DataFrame) -> DataFrame:
     """Inferred type per object and header position, from that object's values."""
+    return column_type_stats(objects).select("object_id", "field_no", "raw_header",
+                                             "clean_name", "inferred_type")
+
+
+def column_type_stats(objects: DataFrame) -> DataFrame:
+    """Per object and header position: names, count of non-null values and inferred type."""
     headers = header_fields(objects)
     cells = csv_cells(objects)
     per_col = cells.groupBy("object_id", "field_no").agg(*infer_type_aggs(F.col("value")))
@@ -151,10 +157,35 @@ def infer_csv_column_types(objects: DataFrame) -> DataFrame:
     out = (headers.join(per_col, ["object_id", "field_no"], "left")
            .join(has_records, "object_id")
            .fillna(0, ["n_values", "n_not_int", "n_not_double", "n_not_bool"]))
-    return out.select("object_id", "field_no", "raw_header", "clean_name",
+    return out.select("object_id", "field_no", "raw_header", "clean_name", "n_values",
                       inferred_type(F.col("n") > 1).alias("inferred_type"))
 
 
+def inventory_type_drift(objects: DataFrame) -> DataFrame:
+    """Objects whose values in a column do not fit the type that column usually holds.
+
+    The usual type of a clean column is the most common inferred type among
+    objects with values in it (ties go to the wider type).  An object is
+    flagged when its own type differs, except whole numbers in a column that
+    usually holds decimals.  Such an object forces the whole batch load to
+    read the column as text, so it is worth catching at the source.
+    """
+    stats = column_type_stats(objects).where(F.col("n_values") > 0)
+    width = (F.when(F.col("inferred_type") == "STRING", 3)
+             .when(F.col("inferred_type") == "DOUBLE", 2)
+             .when(F.col("inferred_type") == "BOOLEAN", 1).otherwise(0))
+    counts = stats.groupBy("clean_name", "inferred_type").agg(
+        F.count("*").alias("n"), F.max(width).alias("w"))
+    usual = counts.groupBy("clean_name").agg(
+        F.max_by("inferred_type", F.struct("n", "w")).alias("usual_type"))
+    keys = objects.select("object_id", "object_key")
+    flagged = stats.join(usual, "clean_name").where(
+        (F.col("inferred_type") != F.col("usual_type"))
+        & ~((F.col("usual_type") == "DOUBLE") & (F.col("inferred_type") == "BIGINT")))
+    return flagged.join(keys, "object_id").select(
+        "object_id", "object_key", "field_no", "clean_name", "inferred_type", "usual_type")
+
+
 def inventory_header_variants(objects: DataFrame) -> DataFrame:
     """How raw header spellings map to clean names, with the objects using each."""
     return (header_fields(objects).groupBy("clean_name", "raw_header")

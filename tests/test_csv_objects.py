@@ -148,3 +148,16 @@ def test_duplicate_objects_match_python(spark, data_dir, folder):
     got = sorted((r.object_id, r.first_object_id, r.n_copies)
                  for r in C.duplicate_inventory_objects(objs).collect())
     assert got == want
+
+
+def test_type_drift_flags_text_in_numeric_column(spark):
+    # Made-up exports: object 3 sends text where the others send whole numbers.
+    objs = spark.createDataFrame([
+        (1, "a", "id,qty,price\n1,5,2.5\n2,6,3\n"),
+        (2, "b", "ID,Qty,Price\n3,7,1.25\n"),
+        (3, "c", "id,qty,price\n4,seven,2\n"),
+        (4, "d", "id,qty,price\n5,,\n"),
+    ], OBJ_SCHEMA)
+    got = [(r.object_id, r.clean_name, r.inferred_type, r.usual_type)
+           for r in C.inventory_type_drift(objs).collect()]
+    assert got == [(3, "qty", "STRING", "BIGINT")]

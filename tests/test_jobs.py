@@ -343,3 +343,23 @@ def test_fetch_failure_publishes_nothing(spark, scratch_dir):
                             f"{scratch_dir}/bucket", transport=transport)
     assert res.uri is None and not os.path.exists(f"{scratch_dir}/bucket")
     assert spark.read.parquet(f"{scratch_dir}/landing").count() == 1
+
+
+def test_warehouse_stock_history_matches_python(spark, small):
+    from shelfwise.operators.inventory import warehouse_stock_history
+
+    rows = inventory_load.inventory_rows(read_table(spark, small, "inventory_files"), AT,
+                                         keep=("object_id", "uploaded_at", "record_no"))
+    got = {(r.product_id, r.warehouse, r.object_id, r.record_no): (r.previous_qty, r.report_no)
+           for r in warehouse_stock_history(rows).collect()}
+    series = {}
+    for r in rows.where("product_id is not null and warehouse is not null").collect():
+        series.setdefault((r.product_id, r.warehouse), []).append(r)
+    want = {}
+    for (pid, wh), reports in series.items():
+        reports.sort(key=lambda r: (r.uploaded_at, r.object_id, r.record_no))
+        prev = None
+        for i, r in enumerate(reports, 1):
+            want[(pid, wh, r.object_id, r.record_no)] = (prev, i)
+            prev = r.qty_on_hand
+    assert got == want
