@@ -215,6 +215,10 @@ def feed_column_order(spark, root):
     return feeds.record_key_order(_pages(spark, root))
 
 
+def feed_schema_drift(spark, root):
+    return feeds.feed_schema_drift(_pages(spark, root))
+
+
 def publish_catalog_feed(spark, root):
     return publish.published_catalog(_pages(spark, root), "catalog")[0]
 

@@ -268,3 +268,29 @@ def infer_record_schema(records: DataFrame, record_col: str = "record") -> T.Str
     if parsed is None:
         raise ValueError(f"records are not objects: {text}")
     return parsed
+
+
+def feed_schema_drift(pages: DataFrame, feed: str = "catalog", order_param: str = "skip"
+                      ) -> DataFrame:
+    """Record keys that appear or vanish in a passing run against the previous passing run.
+
+    Runs are ordered by their first request; keys are the flattened names of
+    ``record_key_order``.  One row per (run_id, column_name) with ``change``
+    'added' or 'removed' and the run compared against.  A new key changes the
+    header of the next published file, so this warns before it is written.
+    """
+    keys = record_key_order(pages, feed, order_param).select("run_id", "column_name")
+    runs = keys.select("run_id").distinct().join(
+        run_outcomes(pages.where(F.col("feed") == feed)).select("run_id", "started_at"), "run_id")
+    # One row per passing run: the ordering window is small by construction.
+    w = Window.orderBy("started_at", "run_id")
+    pairs = runs.select("run_id", F.lag("run_id").over(w).alias("previous_run_id")
+                        ).where(F.col("previous_run_id").isNotNull())
+    now = keys.join(pairs, "run_id").withColumn("_now", F.lit(True))
+    before = (keys.withColumnRenamed("run_id", "previous_run_id").join(pairs, "previous_run_id")
+              .withColumn("_before", F.lit(True)))
+    both = now.join(before, ["run_id", "previous_run_id", "column_name"], "full")
+    change = (F.when(F.col("_before").isNull(), "added")
+              .when(F.col("_now").isNull(), "removed"))
+    return both.select("run_id", "previous_run_id", "column_name", change.alias("change")
+                       ).where(F.col("change").isNotNull())

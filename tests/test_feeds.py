@@ -4,6 +4,7 @@ import json
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.sources import feeds
 from shelfwise.tables import read_table
@@ -177,3 +178,18 @@ def test_run_outcomes(spark, small):
         assert row.n_failed == len([r for _, r in runs if r in failed])
         assert row.first_passing_run == (passing[0] if passing else None)
         assert row.last_run == runs[-1][1]
+
+
+def test_schema_drift_between_runs(spark):
+    rows = [
+        (1, 10, "catalog", "https://f/p?skip=0", "2026-03-01 02:00:00", 200,
+         '{"products": [{"id": 1, "a": 1, "m": {"x": 1}}]}'),
+        (2, 11, "catalog", "https://f/p?skip=0", "2026-03-02 02:00:00", 500, "<html/>"),
+        (3, 12, "catalog", "https://f/p?skip=0", "2026-03-03 02:00:00", 200,
+         '{"products": [{"id": 2, "b": 1, "m": {"x": 1, "y": 2}}]}'),
+    ]
+    df = spark.createDataFrame(rows, "response_id bigint, run_id bigint, feed string, url string, "
+                                     "requested_at string, status int, body string").withColumn(
+        "requested_at", F.to_timestamp("requested_at"))
+    got = sorted(tuple(r) for r in feeds.feed_schema_drift(df).collect())
+    assert got == [(12, 10, "a", "removed"), (12, 10, "b", "added"), (12, 10, "m.y", "added")]
