@@ -28,7 +28,7 @@ def approx_price_quantiles(curated: DataFrame, accuracy: int = 10_000) -> DataFr
     """
     finite = F.col("price").isNotNull() & ~F.isnan("price") & (F.abs("price") < float("inf"))
     q = F.percentile_approx("price", [0.5, 0.9, 0.99], accuracy)
-    return (curated_once(curated).where(finite).groupBy("category")
+    return (curated_once(curated, ("category", "price")).where(finite).groupBy("category")
             .agg(F.count("*").alias("n_rows"), q.alias("q"))
             .select("category", "n_rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))

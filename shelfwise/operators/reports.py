@@ -22,14 +22,21 @@ _NIGHT_SQL = "CAST(timezone('UTC', fetched_at) AS DATE)"
 _CURATED_ONCE_SQL = f"SELECT DISTINCT ON (run_id, page, position) * FROM ({CURATED_PRODUCT_RECORDS_SQL})"
 
 
-def curated_once(curated: DataFrame) -> DataFrame:
-    """Curated rows with exact repeated landings counted once."""
-    return curated.dropDuplicates(list(LANDING_KEY))
+def curated_once(curated: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Curated rows with exact repeated landings counted once, keeping ``columns``.
+
+    Copies of one landing key are identical, so a ``distinct`` over the key
+    and the few needed columns removes them with a hash aggregation that
+    combines map-side, instead of carrying whole rows through a sort.
+    """
+    if not columns:
+        return curated.dropDuplicates(list(LANDING_KEY))
+    return curated.select(*LANDING_KEY, *columns).distinct()
 
 
 def tier_counts_by_category(curated: DataFrame) -> DataFrame:
     """Rows and distinct products per night, cleaned category and price tier."""
-    return (curated_once(curated)
+    return (curated_once(curated, ("fetched_at", "category", "price_tier", "product_id"))
             .groupBy(utc_date("fetched_at").alias("night"), "category", "price_tier")
             .agg(F.count("*").alias("n_rows"),
                  F.countDistinct("product_id").alias("n_products")))
@@ -44,7 +51,7 @@ FROM ({_CURATED_ONCE_SQL}) GROUP BY ALL
 
 def rating_label_counts(curated: DataFrame) -> DataFrame:
     """Rows and mean rating per night and rating label."""
-    return (curated_once(curated)
+    return (curated_once(curated, ("fetched_at", "rating_label", "rating_rate"))
             .groupBy(utc_date("fetched_at").alias("night"), "rating_label")
             .agg(F.count("*").alias("n_rows"), F.avg("rating_rate").alias("avg_rating")))
 
@@ -57,7 +64,8 @@ FROM ({_CURATED_ONCE_SQL}) GROUP BY ALL
 
 def premium_share_trend(curated: DataFrame, nights: int = 7) -> DataFrame:
     """Nightly share of premium rows and its trailing mean over ``nights`` nights present."""
-    per_night = (curated_once(curated).groupBy(utc_date("fetched_at").alias("night"))
+    per_night = (curated_once(curated, ("fetched_at", "price_tier"))
+                 .groupBy(utc_date("fetched_at").alias("night"))
                  .agg(F.count("*").alias("n_rows"),
                       F.avg((F.col("price_tier") == "premium").cast("double")).alias("premium_share")))
     # One row per calendar night: the global window is small by construction.
@@ -139,7 +147,7 @@ def availability_mismatch(records: DataFrame) -> DataFrame:
     return (records.where(bad)
             .select("run_id", "page", "position", F.col("id").alias("product_id"),
                     "availabilityStatus", "stock")
-            .dropDuplicates(list(LANDING_KEY)))
+            .distinct())
 
 
 AVAILABILITY_MISMATCH_SQL = """
@@ -298,7 +306,7 @@ WHERE mad <> 0 AND abs(0.6745 * (price - median_price) / mad) > 3.5
 def category_spelling_variants(records: DataFrame) -> DataFrame:
     """Raw category spellings behind each cleaned category, with row counts."""
     once = (records.where(F.col("category").isNotNull())
-            .select(*LANDING_KEY, "category").dropDuplicates(list(LANDING_KEY)))
+            .select(*LANDING_KEY, "category").distinct())
     return once.groupBy(normalize_category("category").alias("category"),
                         F.col("category").alias("raw_category")).agg(F.count("*").alias("n_rows"))
 

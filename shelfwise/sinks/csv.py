@@ -101,3 +101,12 @@ def write_csv_object(
         raise RuntimeError(f"could not copy {parts[0]} to {target}")
     fs.delete(staging_path, True)
     return target
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False,
+              order_by: Sequence[str] = (), quote_all: bool = False) -> str:
+    """Write ``df`` as CSV: a folder of part files, or with ``single_file`` one
+    object at exactly ``path`` with rows in ``order_by`` order."""
+    if single_file:
+        return write_csv_object(df, df.sparkSession, path, order_by=order_by)
+    return write_csv_folder(df, path, quote_all=quote_all)

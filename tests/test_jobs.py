@@ -363,3 +363,12 @@ def test_warehouse_stock_history_matches_python(spark, small):
             want[(pid, wh, r.object_id, r.record_no)] = (prev, i)
             prev = r.qty_on_hand
     assert got == want
+
+
+def test_write_csv_single_file_keeps_order(spark, scratch_dir):
+    from shelfwise.sinks.csv import write_csv
+
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, v string").withColumn(
+        "_o", F.col("k"))
+    target = write_csv(df, f"{scratch_dir}/out/one.csv", single_file=True, order_by=["_o"])
+    assert open(target, encoding="utf-8").read().splitlines() == ["k,v", "1,a", "2,b", "3,c"]
