@@ -294,3 +294,60 @@ def feed_schema_drift(pages: DataFrame, feed: str = "catalog", order_param: str
               .when(F.col("_now").isNull(), "removed"))
     return both.select("run_id", "previous_run_id", "column_name", change.alias("change")
                        ).where(F.col("change").isNotNull())
+
+
+# Reference SQL (DuckDB): the first failure reason of every feed page.
+_LIST_OF_OBJECTS_SQL = ("coalesce(list_bool_and(list_transform(json_extract({doc}, '{path}'), "
+                        "lambda x: json_type(x) = 'OBJECT')), true)")
+
+PAGE_REASONS_SQL = f"""
+SELECT *, CASE
+  WHEN status >= 400 THEN 'http_error'
+  WHEN body IS NULL THEN 'no_body'
+  WHEN NOT json_valid(body) THEN 'invalid_json'
+  WHEN json_type(body) = 'ARRAY'
+    THEN CASE WHEN {_LIST_OF_OBJECTS_SQL.format(doc='body', path='$[*]')} THEN NULL
+              ELSE 'bad_shape' END
+  WHEN json_type(body) = 'OBJECT' AND json_exists(body, '$.products') THEN
+    CASE json_type(body, '$.products')
+      WHEN 'NULL' THEN 'null_products'
+      WHEN 'OBJECT' THEN NULL
+      WHEN 'ARRAY' THEN CASE WHEN {_LIST_OF_OBJECTS_SQL.format(doc='body', path='$.products[*]')}
+                             THEN NULL ELSE 'bad_shape' END
+      ELSE 'bad_shape' END
+  ELSE 'bad_shape' END AS reason
+FROM feed_pages
+"""
+
+QUARANTINE_FEED_PAGES_SQL = f"""
+SELECT response_id, run_id, feed, url, status, reason FROM ({PAGE_REASONS_SQL})
+WHERE reason IS NOT NULL
+"""
+
+FETCH_RUN_OUTCOMES_SQL = f"""
+WITH runs AS (
+  SELECT run_id, any_value(feed) AS feed, min(requested_at) AS started_at,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS n_failed
+  FROM ({PAGE_REASONS_SQL}) GROUP BY run_id)
+SELECT feed, CAST(timezone('UTC', started_at) AS DATE) AS fetch_day, count(*) AS n_runs,
+       count(*) FILTER (WHERE n_failed > 0) AS n_failed,
+       arg_min(run_id, (started_at, run_id)) FILTER (WHERE n_failed = 0) AS first_passing_run,
+       arg_max(run_id, (started_at, run_id)) AS last_run
+FROM runs GROUP BY ALL
+"""
+
+PAGINATION_COMPLETENESS_SQL = f"""
+WITH p AS (
+  SELECT *, CASE WHEN reason IS NOT NULL THEN 0
+                 WHEN json_type(body) = 'ARRAY' THEN json_array_length(body)
+                 WHEN json_type(body, '$.products') = 'OBJECT' THEN 1
+                 ELSE json_array_length(body, '$.products') END AS n_records,
+            CASE WHEN reason IS NULL AND json_type(body, '$.total') IN ('UBIGINT', 'BIGINT')
+                 THEN CAST(json_extract(body, '$.total') AS BIGINT) END AS total
+  FROM ({PAGE_REASONS_SQL}) WHERE feed = 'catalog')
+SELECT run_id, count(*) AS n_pages, count(*) FILTER (WHERE reason IS NOT NULL) AS n_failed,
+       CAST(sum(n_records) AS BIGINT) AS records_received, max(total) AS total_claimed,
+       coalesce(count(*) FILTER (WHERE reason IS NOT NULL) = 0
+                AND sum(n_records) = max(total), false) AS complete
+FROM p GROUP BY run_id
+"""

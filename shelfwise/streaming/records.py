@@ -16,7 +16,8 @@ from shelfwise.functions.labels import price_tier, rating_label
 from shelfwise.functions.text import normalize_category
 from shelfwise.functions.time import hours_between, ingestion_stamp, utc_date
 from shelfwise.operators.catalog import curate_product_records
-from shelfwise.operators.products import LANDING_KEY
+from shelfwise.operators.products import LANDING_KEY, LATEST_PRODUCT_STATE_SQL
+from shelfwise.operators.reports import TIER_COUNTS_BY_CATEGORY_SQL
 from shelfwise.streaming.common import start, write_batch_partition
 
 
@@ -104,3 +105,23 @@ def stream_tier_counts_by_night(records: DataFrame, target: str, checkpoint: str
 
 def read_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB) for the final results of the streams, once every
+# row has arrived: they equal the batch statements over the whole table.
+STREAM_DEDUP_RECORDS_SQL = """
+SELECT DISTINCT ON (run_id, page, position) run_id, page, position, fetched_at, landed_at, id,
+       title, category, price, rating, stock
+FROM product_records
+"""
+
+STREAM_LATE_ROWS_SQL = """
+SELECT DISTINCT ON (run_id, page, position) run_id, page, position, id AS product_id, fetched_at,
+       landed_at, (epoch_us(landed_at) - epoch_us(fetched_at)) / 3600000000.0 AS delay_hours
+FROM product_records
+WHERE landed_at >= fetched_at + INTERVAL 24 HOUR
+"""
+
+STREAM_LATEST_STATE_SQL = LATEST_PRODUCT_STATE_SQL
+
+STREAM_TIER_COUNTS_BY_NIGHT_SQL = TIER_COUNTS_BY_CATEGORY_SQL

@@ -193,3 +193,14 @@ def test_schema_drift_between_runs(spark):
         "requested_at", F.to_timestamp("requested_at"))
     got = sorted(tuple(r) for r in feeds.feed_schema_drift(df).collect())
     assert got == [(12, 10, "a", "removed"), (12, 10, "b", "added"), (12, 10, "m.y", "added")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_page_queries_match_reference_sql(spark, data_dir, folder):
+    from tests.compare import assert_same
+
+    root = f"{data_dir}/{folder}"
+    pages = read_table(spark, root, "feed_pages")
+    assert_same(feeds.quarantine_feed_pages(pages), feeds.QUARANTINE_FEED_PAGES_SQL, root)
+    assert_same(feeds.fetch_run_outcomes(pages), feeds.FETCH_RUN_OUTCOMES_SQL, root)
+    assert_same(feeds.pagination_completeness(pages), feeds.PAGINATION_COMPLETENESS_SQL, root)

@@ -10,7 +10,7 @@ from shelfwise.streaming import inventory as inv_streams
 from shelfwise.streaming import records as rec_streams
 from shelfwise.streaming.common import read_batches
 from shelfwise.tables import read_table
-from tests.compare import rows_of_spark
+from tests.compare import assert_same, rows_of_spark
 
 AT = "2024-01-02T03:04:05+00:00"
 
@@ -54,14 +54,17 @@ def test_stream_curate_equals_batch_and_restarts(spark, records, scratch_dir):
     assert all(r[0].endswith("+00:00") for r in per_batch)
 
 
-def test_stream_dedup_equals_batch(spark, records, scratch_dir):
+def test_stream_dedup_equals_batch(spark, records, scratch_dir, small):
     base = f"{scratch_dir}/dedup"
     _run(rec_streams.stream_dedup_records, _land(spark, records, "landed_at", f"{base}/in"), base)
     got = spark.read.parquet(f"{base}/out")
     assert _rows(got) == _rows(products.dedup_landed_rows(records))
+    cols = ["run_id", "page", "position", "fetched_at", "landed_at", "id", "title", "category",
+            "price", "rating", "stock"]
+    assert_same(got.select(*cols), rec_streams.STREAM_DEDUP_RECORDS_SQL, small)
 
 
-def test_stream_late_rows(spark, records, scratch_dir):
+def test_stream_late_rows(spark, records, scratch_dir, small):
     base = f"{scratch_dir}/late"
     _run(rec_streams.stream_late_rows, _land(spark, records, "landed_at", f"{base}/in"), base)
     got = spark.read.parquet(f"{base}/out")
@@ -70,6 +73,7 @@ def test_stream_late_rows(spark, records, scratch_dir):
     assert sorted(tuple(r) for r in got.select("run_id", "page", "position").collect()) == sorted(
         tuple(r) for r in late.select("run_id", "page", "position").collect())
     assert got.where("delay_hours < 24").count() == 0
+    assert_same(got, rec_streams.STREAM_LATE_ROWS_SQL, small)
 
 
 def test_stream_latest_state_equals_batch(spark, records, scratch_dir):
