@@ -351,3 +351,38 @@ SELECT run_id, count(*) AS n_pages, count(*) FILTER (WHERE reason IS NOT NULL) A
                 AND sum(n_records) = max(total), false) AS complete
 FROM p GROUP BY run_id
 """
+
+LAND_FEED_RECORDS_SQL = f"""
+WITH p AS (SELECT * FROM ({PAGE_REASONS_SQL}) WHERE feed = 'catalog' AND reason IS NULL),
+r AS (
+  SELECT response_id, run_id,
+         CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]')
+              WHEN json_type(body, '$.products') = 'OBJECT' THEN [json_extract(body, '$.products')]
+              ELSE json_extract(body, '$.products[*]') END AS recs
+  FROM p),
+e AS (SELECT response_id, run_id, generate_subscripts(recs, 1) - 1 AS position,
+             unnest(recs) AS rec FROM r)
+SELECT response_id, run_id, CAST(position AS INTEGER) AS position,
+       CAST(rec->>'id' AS BIGINT) AS id, rec->>'title' AS title,
+       rec->>'description' AS description, rec->>'category' AS category,
+       CAST(rec->>'price' AS DOUBLE) AS price,
+       CAST(rec->>'discountPercentage' AS DOUBLE) AS discountPercentage,
+       CAST(rec->>'rating' AS DOUBLE) AS rating, CAST(rec->>'stock' AS BIGINT) AS stock,
+       CAST(json_extract(rec, '$.tags') AS VARCHAR[]) AS tags, rec->>'brand' AS brand,
+       rec->>'sku' AS sku, CAST(rec->>'weight' AS DOUBLE) AS weight,
+       rec->>'warrantyInformation' AS warrantyInformation,
+       rec->>'shippingInformation' AS shippingInformation,
+       rec->>'availabilityStatus' AS availabilityStatus,
+       CAST(json_extract(rec, '$.reviews') AS STRUCT(rating BIGINT, "comment" VARCHAR,
+            date VARCHAR, reviewerName VARCHAR, reviewerEmail VARCHAR)[]) AS reviews,
+       rec->>'returnPolicy' AS returnPolicy,
+       CAST(rec->>'minimumOrderQuantity' AS BIGINT) AS minimumOrderQuantity,
+       CAST(json_extract(rec, '$.images') AS VARCHAR[]) AS images,
+       rec->>'thumbnail' AS thumbnail,
+       CAST(rec->'dimensions'->>'width' AS DOUBLE) AS dimensions_width,
+       CAST(rec->'dimensions'->>'height' AS DOUBLE) AS dimensions_height,
+       CAST(rec->'dimensions'->>'depth' AS DOUBLE) AS dimensions_depth,
+       rec->'meta'->>'createdAt' AS meta_createdAt, rec->'meta'->>'updatedAt' AS meta_updatedAt,
+       rec->'meta'->>'barcode' AS meta_barcode, rec->'meta'->>'qrCode' AS meta_qrCode
+FROM e
+"""

@@ -204,3 +204,4 @@ def test_page_queries_match_reference_sql(spark, data_dir, folder):
     assert_same(feeds.quarantine_feed_pages(pages), feeds.QUARANTINE_FEED_PAGES_SQL, root)
     assert_same(feeds.fetch_run_outcomes(pages), feeds.FETCH_RUN_OUTCOMES_SQL, root)
     assert_same(feeds.pagination_completeness(pages), feeds.PAGINATION_COMPLETENESS_SQL, root)
+    assert_same(feeds.land_feed_records(pages), feeds.LAND_FEED_RECORDS_SQL, root)
