@@ -214,7 +214,7 @@ def product_history_scd2(records: DataFrame) -> DataFrame:
     )
 
 
-_VERSION_INPUT_SQL = f"""
+NIGHTLY_VERSION_INPUT_SQL = f"""
 SELECT id AS product_id, CAST(timezone('UTC', fetched_at) AS DATE) AS night,
        arg_min(lower(trim(category, {_WS})), (page, position, run_id)) AS category,
        arg_min(price, (page, position, run_id)) AS price,
@@ -226,7 +226,7 @@ GROUP BY ALL
 """
 
 PRODUCT_HISTORY_SCD2_SQL = f"""
-WITH n AS ({_VERSION_INPUT_SQL.format(extra='')}),
+WITH n AS ({NIGHTLY_VERSION_INPUT_SQL.format(extra='')}),
 m AS (
   SELECT *, CASE WHEN lag(category) OVER w IS NULL OR lag(category) OVER w <> category
                    OR lag(price) OVER w <> price THEN 1 ELSE 0 END AS nv

@@ -4,6 +4,7 @@ import pytest
 
 from shelfwise import queries as Q
 from shelfwise.operators import products, quality, reports, reviews
+from shelfwise.plans import catalog_jobs
 from tests.compare import assert_same
 
 CASES = {
@@ -42,6 +43,7 @@ CASES = {
     "column_null_profile": (Q.column_null_profile, quality.COLUMN_NULL_PROFILE_SQL),
     "sku_conflicts": (Q.sku_conflicts, quality.SKU_CONFLICTS_SQL),
     "barcode_conflicts": (Q.barcode_conflicts, quality.BARCODE_CONFLICTS_SQL),
+    "merge_catalog_snapshot": (Q.merge_catalog_snapshot, catalog_jobs.MERGE_CATALOG_SNAPSHOT_SQL),
 }
 
 
