@@ -54,3 +54,23 @@ def duplicate_product_clusters(spark: SparkSession, records: DataFrame) -> DataF
     return (labels.join(sizes, "label").where(F.col("cluster_size") >= 2)
             .select(F.col("id").alias("product_id"), F.col("label").alias("cluster_id"),
                     "cluster_size"))
+
+
+# Reference SQL (DuckDB): clusters by recursive reachability over shared codes.
+DUPLICATE_PRODUCT_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT 'sku:' || sku AS key, id FROM product_records
+  WHERE id IS NOT NULL AND sku IS NOT NULL
+  UNION
+  SELECT DISTINCT 'barcode:' || meta.barcode AS key, id FROM product_records
+  WHERE id IS NOT NULL AND meta.barcode IS NOT NULL),
+edges AS (SELECT DISTINCT a.id AS src, b.id AS dst FROM links a JOIN links b USING (key)),
+reach(src, dst) AS (
+  SELECT src, dst FROM edges
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+comp AS (SELECT src AS product_id, min(dst) AS cluster_id FROM reach GROUP BY src),
+sized AS (SELECT product_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
+          FROM comp)
+SELECT product_id, cluster_id, cluster_size FROM sized WHERE cluster_size >= 2
+"""

@@ -386,3 +386,33 @@ SELECT response_id, run_id, CAST(position AS INTEGER) AS position,
        rec->'meta'->>'barcode' AS meta_barcode, rec->'meta'->>'qrCode' AS meta_qrCode
 FROM e
 """
+
+# Reference SQL (DuckDB): first-seen flattened key order of each passing catalog run.
+FEED_COLUMN_ORDER_SQL = f"""
+WITH p AS (SELECT * FROM ({PAGE_REASONS_SQL}) WHERE feed = 'catalog'),
+ok AS (SELECT * FROM p WHERE run_id NOT IN (SELECT run_id FROM p WHERE reason IS NOT NULL)),
+r AS (
+  SELECT run_id, coalesce(TRY_CAST(regexp_extract(url, '[?&]skip=([0-9]+)', 1) AS BIGINT), 0)
+           AS page_no,
+         CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]')
+              WHEN json_type(body, '$.products') = 'OBJECT' THEN [json_extract(body, '$.products')]
+              ELSE json_extract(body, '$.products[*]') END AS recs
+  FROM ok),
+e AS (SELECT run_id, page_no, generate_subscripts(recs, 1) AS position, unnest(recs) AS rec
+      FROM r),
+k AS (SELECT run_id, page_no, position, rec, generate_subscripts(json_keys(rec), 1) AS k,
+             unnest(json_keys(rec)) AS key FROM e),
+top AS (SELECT run_id, page_no, position, 0 AS grp, k, 0 AS k2, key AS column_name
+        FROM k WHERE json_type(rec, '$."' || key || '"') <> 'OBJECT'),
+obj AS (SELECT run_id, page_no, position, k, key, json_extract(rec, '$."' || key || '"') AS val
+        FROM k WHERE json_type(rec, '$."' || key || '"') = 'OBJECT'),
+nested AS (SELECT run_id, page_no, position, 1 AS grp, k,
+                  generate_subscripts(json_keys(val), 1) AS k2,
+                  key || '.' || unnest(json_keys(val)) AS column_name FROM obj),
+seen AS (SELECT * FROM top UNION ALL SELECT * FROM nested),
+firsts AS (SELECT run_id, column_name, min((page_no, position, grp, k, k2)) AS first_seen
+           FROM seen GROUP BY ALL)
+SELECT run_id, column_name,
+       CAST(row_number() OVER (PARTITION BY run_id ORDER BY first_seen) AS INTEGER) AS ordinal
+FROM firsts
+"""

@@ -224,6 +224,14 @@ def test_clusters_match_union_find(spark, data_dir, folder):
     assert got == _brute_components(records.select("id", "sku", "meta").collect())
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_clusters_match_reference_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    records = read_table(spark, root, "product_records")
+    assert_same(graph.duplicate_product_clusters(spark, records),
+                graph.DUPLICATE_PRODUCT_CLUSTERS_SQL, root)
+
+
 def test_clusters_follow_chains(spark):
     # Made-up codes: 5-4 share a sku, 4-3 a barcode, 3-1 a sku; 9 stands alone.
     rows = [(5, "A", None), (4, "A", "B1"), (3, "C", "B1"), (1, "C", None), (9, "Z", "Q")]
