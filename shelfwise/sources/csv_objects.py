@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.text import WHITESPACE_CLASS, clean_name_expr, strip_ws
+from shelfwise.functions.text import WHITESPACE_CLASS, WHITESPACE_SQL, clean_name_expr, strip_ws
 
 # The tokens pandas reads as missing by default.
 NULL_TOKENS = (
@@ -338,3 +338,120 @@ def load_rows(objects: DataFrame, types: dict[str, str] | None = None,
     if types is None:
         types = infer_batch_types(recs, batch_column_names(objects))
     return typed_rows(recs, types, keep=keep)
+
+
+# Reference SQL (DuckDB).  One CTE tokenises every object the same way:
+# records split on LF outside quotes, CR of CRLF dropped, blank lines skipped,
+# fields split on commas outside quotes and unquoted.
+_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+           "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+_NULL_LIST_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+CSV_RECORDS_SQL = f"""
+WITH o AS (
+  SELECT object_id, object_key, body = '' AS empty,
+         list_filter(
+           list_transform(
+             regexp_extract_all(regexp_replace(body, '^\\x{{FEFF}}', ''),
+                                '((?:"[^"]*"|[^"\\n])*)(?:\\n|$)', 1),
+             lambda r: regexp_replace(r, '\\r$', '')),
+           lambda r: NOT regexp_full_match(r, '{_WS_RE2}*')) AS recs
+  FROM inventory_files),
+f AS (
+  SELECT object_id, object_key, empty,
+         list_transform(recs, lambda r: list_transform(
+           regexp_extract_all(r || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+           lambda v: CASE WHEN length(v) >= 2 AND starts_with(v, '"') AND ends_with(v, '"')
+                          THEN replace(v[2:length(v) - 1], '""', '"') ELSE v END)) AS recs
+  FROM o)
+SELECT object_id, object_key, empty, recs[1] AS header, recs[2:] AS records FROM f
+"""
+
+CSV_CELLS_SQL = f"""
+WITH p AS ({CSV_RECORDS_SQL}),
+r AS (SELECT object_id, header, generate_subscripts(records, 1) AS record_no,
+             unnest(records) AS fields FROM p),
+c AS (SELECT object_id, header, record_no, generate_subscripts(fields, 1) AS field_no,
+             unnest(fields) AS value FROM r)
+SELECT object_id, CAST(record_no AS BIGINT) AS record_no, CAST(field_no AS INTEGER) AS field_no,
+       header[field_no] AS header,
+       CASE WHEN value IN ({_NULL_LIST_SQL}) THEN NULL ELSE value END AS value
+FROM c
+"""
+
+
+def _clean_sql(h: str) -> str:
+    return (f"regexp_replace(regexp_replace(lower(trim({h}, {WHITESPACE_SQL})), '{_WS_RE2}+', '_', "
+            "'g'), '[^\\p{L}\\p{N}_]', '_', 'g')")
+
+
+INVENTORY_HEADER_FIELDS_SQL = f"""
+WITH p AS ({CSV_RECORDS_SQL})
+SELECT object_id, CAST(generate_subscripts(header, 1) AS INTEGER) AS field_no,
+       unnest(header) AS raw_header
+FROM p WHERE header IS NOT NULL
+"""
+
+INVENTORY_HEADER_VARIANTS_SQL = f"""
+SELECT {_clean_sql('raw_header')} AS clean_name, raw_header, count(DISTINCT object_id) AS n_objects
+FROM ({INVENTORY_HEADER_FIELDS_SQL}) GROUP BY ALL
+"""
+
+DETECT_HEADER_COLLISIONS_SQL = f"""
+SELECT object_id, {_clean_sql('raw_header')} AS clean_name, list_sort(list(field_no)) AS field_nos
+FROM ({INVENTORY_HEADER_FIELDS_SQL}) GROUP BY ALL HAVING count(*) >= 2
+"""
+
+QUARANTINE_INVENTORY_ROWS_SQL = f"""
+WITH p AS ({CSV_RECORDS_SQL})
+SELECT object_id, object_key, NULL::BIGINT AS record_no, NULL::INTEGER AS field_count,
+       NULL::INTEGER AS header_count, 'empty_object' AS reason
+FROM p WHERE empty
+UNION ALL
+SELECT object_id, object_key, CAST(record_no AS BIGINT), CAST(len(fields) AS INTEGER),
+       CAST(len(header) AS INTEGER), 'extra_fields'
+FROM (SELECT object_id, object_key, header, generate_subscripts(records, 1) AS record_no,
+             unnest(records) AS fields FROM p WHERE header IS NOT NULL)
+WHERE len(fields) > len(header)
+"""
+
+INVENTORY_LOAD_AUDIT_SQL = f"""
+WITH p AS ({CSV_RECORDS_SQL})
+SELECT object_id, object_key, CAST(coalesce(len(records), 0) AS BIGINT) AS n_records,
+       CAST(coalesce(len(list_filter(records, lambda r: len(r) > len(header))), 0) AS BIGINT)
+         AS n_quarantined,
+       CAST(coalesce(len(records), 0)
+            - coalesce(len(list_filter(records, lambda r: len(r) > len(header))), 0) AS BIGINT)
+         AS n_loaded,
+       empty
+FROM p
+"""
+
+DUPLICATE_INVENTORY_OBJECTS_SQL = """
+SELECT object_id, object_key, min(object_id) OVER (PARTITION BY body) AS first_object_id,
+       count(*) OVER (PARTITION BY body) AS n_copies
+FROM inventory_files WHERE body <> ''
+QUALIFY count(*) OVER (PARTITION BY body) >= 2
+"""
+
+INFER_CSV_COLUMN_TYPES_SQL = f"""
+WITH h AS ({INVENTORY_HEADER_FIELDS_SQL}),
+c AS ({CSV_CELLS_SQL}),
+s AS (SELECT object_id, field_no, count(value) AS n_values,
+             count(*) FILTER (WHERE value IS NOT NULL
+                              AND NOT regexp_full_match(value, '[+-]?[0-9]+')) AS n_not_int,
+             count(*) FILTER (WHERE value IS NOT NULL AND NOT regexp_full_match(
+                   value, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) AS n_not_double,
+             count(*) FILTER (WHERE value IS NOT NULL AND value NOT IN
+                   ('True', 'False', 'TRUE', 'FALSE', 'true', 'false')) AS n_not_bool
+      FROM c GROUP BY ALL),
+n AS (SELECT object_id, coalesce(len(records), 0) AS n_records FROM ({CSV_RECORDS_SQL}))
+SELECT h.object_id, h.field_no, h.raw_header, {_clean_sql('h.raw_header')} AS clean_name,
+       CASE WHEN n.n_records = 0 THEN 'STRING'
+            WHEN coalesce(s.n_values, 0) = 0 THEN 'DOUBLE'
+            WHEN s.n_not_int = 0 THEN 'BIGINT'
+            WHEN s.n_not_double = 0 THEN 'DOUBLE'
+            WHEN s.n_not_bool = 0 THEN 'BOOLEAN'
+            ELSE 'STRING' END AS inferred_type
+FROM h JOIN n USING (object_id) LEFT JOIN s USING (object_id, field_no)
+"""

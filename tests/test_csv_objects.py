@@ -161,3 +161,18 @@ def test_type_drift_flags_text_in_numeric_column(spark):
     got = [(r.object_id, r.clean_name, r.inferred_type, r.usual_type)
            for r in C.inventory_type_drift(objs).collect()]
     assert got == [(3, "qty", "STRING", "BIGINT")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_object_queries_match_reference_sql(spark, data_dir, folder):
+    from tests.compare import assert_same
+
+    root = f"{data_dir}/{folder}"
+    objs = read_table(spark, root, "inventory_files")
+    assert_same(C.csv_cells(objs), C.CSV_CELLS_SQL, root)
+    assert_same(C.inventory_header_variants(objs), C.INVENTORY_HEADER_VARIANTS_SQL, root)
+    assert_same(C.detect_header_collisions(objs), C.DETECT_HEADER_COLLISIONS_SQL, root)
+    assert_same(C.quarantine_inventory_rows(objs), C.QUARANTINE_INVENTORY_ROWS_SQL, root)
+    assert_same(C.inventory_load_audit(objs), C.INVENTORY_LOAD_AUDIT_SQL, root)
+    assert_same(C.duplicate_inventory_objects(objs), C.DUPLICATE_INVENTORY_OBJECTS_SQL, root)
+    assert_same(C.infer_csv_column_types(objs), C.INFER_CSV_COLUMN_TYPES_SQL, root)
