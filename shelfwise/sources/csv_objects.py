@@ -32,6 +32,17 @@ NULL_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# Clean names and types of the warehouse exports.
+INVENTORY_TYPES = {
+    "product_id": "BIGINT",
+    "product_name": "STRING",
+    "unit_price____": "DOUBLE",
+    "category": "STRING",
+    "qty_on_hand": "BIGINT",
+    "warehouse": "STRING",
+    "last_updated": "STRING",
+}
+
 RECORD_PATTERN = '((?:"[^"]*+"|[^"\\n]++)*+)(?:\\n|$)'
 FIELD_PATTERN = '("(?:[^"]++|"")*+"|[^,]*+),'
 BLANK_PATTERN = "^" + WHITESPACE_CLASS + "*$"
@@ -455,3 +466,27 @@ SELECT h.object_id, h.field_no, h.raw_header, {_clean_sql('h.raw_header')} AS cl
             ELSE 'STRING' END AS inferred_type
 FROM h JOIN n USING (object_id) LEFT JOIN s USING (object_id, field_no)
 """
+
+
+def inventory_rows_sql(types: dict[str, str] = INVENTORY_TYPES) -> str:
+    """Reference SQL (DuckDB) for the cleaned, typed rows of accepted records,
+    with object_id, uploaded_at and record_no."""
+    cols = []
+    for name, kind in types.items():
+        v = f"fields[list_position(names, '{name}')]"
+        if kind == "STRING":
+            cols.append(f"trim({v}, {WHITESPACE_SQL}) AS {name}")
+        else:
+            cols.append(f"CAST({v} AS {kind}) AS {name}")
+    return f"""
+WITH p AS ({CSV_RECORDS_SQL}),
+r AS (SELECT object_id, list_transform(header, lambda h: {_clean_sql('h')}) AS names,
+             generate_subscripts(records, 1) AS record_no, unnest(records) AS fields
+      FROM p WHERE header IS NOT NULL),
+a AS (SELECT object_id, names, record_no,
+             list_transform(fields, lambda v: CASE WHEN v IN ({_NULL_LIST_SQL}) THEN NULL
+                                                   ELSE v END) AS fields
+      FROM r WHERE len(fields) <= len(names))
+SELECT a.object_id, f.uploaded_at, CAST(a.record_no AS BIGINT) AS record_no, {", ".join(cols)}
+FROM a JOIN inventory_files f USING (object_id)
+"""

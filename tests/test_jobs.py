@@ -380,3 +380,17 @@ def test_write_csv_single_file_keeps_order(spark, scratch_dir):
         "_o", F.col("k"))
     target = write_csv(df, f"{scratch_dir}/out/one.csv", single_file=True, order_by=["_o"])
     assert open(target, encoding="utf-8").read().splitlines() == ["k,v", "1,a", "2,b", "3,c"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_inventory_reports_match_reference_sql(spark, data_dir, folder):
+    from shelfwise import queries as Q
+    from shelfwise.operators import inventory as I
+
+    root = f"{data_dir}/{folder}"
+    for name, sql in [("latest_stock_by_warehouse", I.LATEST_STOCK_BY_WAREHOUSE_SQL),
+                      ("inventory_value_by_warehouse", I.INVENTORY_VALUE_BY_WAREHOUSE_SQL),
+                      ("category_units_by_warehouse", I.CATEGORY_UNITS_BY_WAREHOUSE_SQL),
+                      ("inventory_catalog_reconcile", I.INVENTORY_CATALOG_RECONCILE_SQL),
+                      ("warehouse_stock_history", I.WAREHOUSE_STOCK_HISTORY_SQL)]:
+        assert_same(getattr(Q, name)(spark, root), sql, root)
