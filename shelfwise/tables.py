@@ -27,7 +27,12 @@ def spread(df: DataFrame) -> DataFrame:
     the rows redistributed round-robin; a scan that is already wide enough
     is returned untouched, so large inputs pay no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the scan as it is.
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
