@@ -53,3 +53,13 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name):
     fn, sql = CASES[name]
     root = f"{data_dir}/{folder}"
     assert_same(fn(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("name", ["tier_counts_by_category", "late_landing_report",
+                                  "reviews_per_day", "catalog_daily_diff", "stock_out_nights"])
+def test_nights_are_utc_whatever_the_session_zone(spark, data_dir, name):
+    far = spark.newSession()
+    far.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    fn, sql = CASES[name]
+    root = f"{data_dir}/sf0.001"
+    assert_same(fn(far, root), sql, root)
