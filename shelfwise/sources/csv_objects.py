@@ -22,7 +22,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwise.functions.text import WHITESPACE_CLASS, WHITESPACE_SQL, clean_name_expr, strip_ws
 
