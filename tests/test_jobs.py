@@ -394,3 +394,18 @@ def test_inventory_reports_match_reference_sql(spark, data_dir, folder):
                       ("inventory_catalog_reconcile", I.INVENTORY_CATALOG_RECONCILE_SQL),
                       ("warehouse_stock_history", I.WAREHOUSE_STOCK_HISTORY_SQL)]:
         assert_same(getattr(Q, name)(spark, root), sql, root)
+
+
+def test_write_feed_records_and_quarantine(spark, small, scratch_dir):
+    from shelfwise.sources.feeds import land_feed_records
+
+    pages = read_table(spark, small, "feed_pages")
+    n = catalog_jobs.write_feed_records(pages, f"{scratch_dir}/records")
+    assert n == spark.read.parquet(f"{scratch_dir}/records").count() == \
+        land_feed_records(pages).count()
+    objects = read_table(spark, small, "inventory_files")
+    inventory_load.write_quarantine(objects, f"{scratch_dir}/quarantine")
+    from shelfwise.sources.csv_objects import quarantine_inventory_rows
+
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == \
+        quarantine_inventory_rows(objects).count()
