@@ -489,3 +489,17 @@ a AS (SELECT object_id, names, record_no,
 SELECT a.object_id, f.uploaded_at, CAST(a.record_no AS BIGINT) AS record_no, {", ".join(cols)}
 FROM a JOIN inventory_files f USING (object_id)
 """
+
+INVENTORY_TYPE_DRIFT_SQL = f"""
+WITH t AS ({INFER_CSV_COLUMN_TYPES_SQL.replace("AS inferred_type", "AS inferred_type, coalesce(s.n_values, 0) AS n_values")}),
+v AS (SELECT * FROM t WHERE n_values > 0),
+c AS (SELECT clean_name, inferred_type, count(*) AS n,
+             max(CASE inferred_type WHEN 'STRING' THEN 3 WHEN 'DOUBLE' THEN 2
+                                    WHEN 'BOOLEAN' THEN 1 ELSE 0 END) AS w
+      FROM v GROUP BY ALL),
+u AS (SELECT clean_name, arg_max(inferred_type, (n, w)) AS usual_type FROM c GROUP BY clean_name)
+SELECT v.object_id, f.object_key, v.field_no, v.clean_name, v.inferred_type, u.usual_type
+FROM v JOIN u USING (clean_name) JOIN inventory_files f USING (object_id)
+WHERE v.inferred_type <> u.usual_type
+  AND NOT (u.usual_type = 'DOUBLE' AND v.inferred_type = 'BIGINT')
+"""

@@ -163,6 +163,15 @@ def test_type_drift_flags_text_in_numeric_column(spark):
     assert got == [(3, "qty", "STRING", "BIGINT")]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_type_drift_matches_reference_sql(spark, data_dir, folder):
+    from tests.compare import assert_same
+
+    root = f"{data_dir}/{folder}"
+    objs = read_table(spark, root, "inventory_files")
+    assert_same(C.inventory_type_drift(objs), C.INVENTORY_TYPE_DRIFT_SQL, root)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_object_queries_match_reference_sql(spark, data_dir, folder):
     from tests.compare import assert_same
@@ -176,3 +185,22 @@ def test_object_queries_match_reference_sql(spark, data_dir, folder):
     assert_same(C.inventory_load_audit(objs), C.INVENTORY_LOAD_AUDIT_SQL, root)
     assert_same(C.duplicate_inventory_objects(objs), C.DUPLICATE_INVENTORY_OBJECTS_SQL, root)
     assert_same(C.infer_csv_column_types(objs), C.INFER_CSV_COLUMN_TYPES_SQL, root)
+
+
+def test_type_drift_sql_on_made_up_objects(spark, scratch_dir):
+    import pandas as pd
+
+    from tests.compare import assert_same
+
+    # Made-up exports: object 3 sends text where the others send whole numbers.
+    pdf = pd.DataFrame({
+        "object_id": [1, 2, 3, 4],
+        "object_key": ["a", "b", "c", "d"],
+        "body": ["id,qty,price\n1,5,2.5\n2,6,3\n", "ID,Qty,Price\n3,7,1.25\n",
+                 "id,qty,price\n4,seven,2\n", "id,qty,price\n5,,\n"],
+    })
+    pdf.to_parquet(f"{scratch_dir}/inventory_files.parquet")
+    objs = read_table(spark, scratch_dir, "inventory_files")
+    assert assert_same(C.inventory_type_drift(objs), C.INVENTORY_TYPE_DRIFT_SQL, scratch_dir) == 1
+    assert_same(C.infer_csv_column_types(objs), C.INFER_CSV_COLUMN_TYPES_SQL, scratch_dir)
+    assert_same(C.csv_cells(objs), C.CSV_CELLS_SQL, scratch_dir)
