@@ -18,7 +18,7 @@ from shelfwise.functions.time import hours_between, ingestion_stamp, utc_date
 from shelfwise.operators.catalog import curate_product_records
 from shelfwise.operators.products import LANDING_KEY, LATEST_PRODUCT_STATE_SQL
 from shelfwise.operators.reports import TIER_COUNTS_BY_CATEGORY_SQL
-from shelfwise.streaming.common import start, write_batch_partition
+from shelfwise.streaming.common import BATCH_COLUMN, read_batches, start, write_batch_partition
 
 
 def stream_curate_product_records(records: DataFrame, target: str, checkpoint: str,
@@ -59,12 +59,13 @@ def stream_late_rows(records: DataFrame, target: str, checkpoint: str, late_hour
 
 def stream_latest_state(records: DataFrame, target: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep each product's latest fetched record in the table at ``target``.
+    """Keep each product's latest fetched record in the upsert log at ``target``.
 
     A landed row replaces the held one only if its (fetched_at, page,
     position) is greater: the state holds ``max`` of that struct per id, so
-    late rows never overwrite newer ones.  Each batch rewrites the table from
-    the complete state.
+    late rows never overwrite newer ones.  Each micro-batch appends only the
+    products whose record changed (update mode), as its own replay-safe
+    partition; ``read_latest_state`` reads the current table.
     """
     keyed = records.where(F.col("id").isNotNull()).select(
         F.col("id").alias("product_id"),
@@ -73,13 +74,23 @@ def stream_latest_state(records: DataFrame, target: str, checkpoint: str,
     latest = keyed.groupBy("product_id").agg(F.max("r").alias("r"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table = batch.select(
-            "product_id", "r.run_id", "r.fetched_at", "r.title",
-            normalize_category("r.category").alias("category"), "r.price", "r.rating", "r.stock",
-            price_tier("r.price").alias("price_tier"), rating_label("r.rating").alias("rating_label"))
-        table.write.mode("overwrite").parquet(target)
+        write_batch_partition(batch, target, batch_id)
 
-    return start(latest, checkpoint, sink=sink, mode="complete", available_now=available_now)
+    return start(latest, checkpoint, sink=sink, mode="update", available_now=available_now)
+
+
+def read_latest_state(spark: SparkSession, target: str) -> DataFrame:
+    """The current latest-record table from the upsert log of ``stream_latest_state``.
+
+    Later entries of a product are never older, so ``max`` of the record
+    struct per product (combined map-side) gives the current row.
+    """
+    log = read_batches(spark, target)
+    best = log.groupBy("product_id").agg(F.max("r").alias("r"))
+    return best.select(
+        "product_id", "r.run_id", "r.fetched_at", "r.title",
+        normalize_category("r.category").alias("category"), "r.price", "r.rating", "r.stock",
+        price_tier("r.price").alias("price_tier"), rating_label("r.rating").alias("rating_label"))
 
 
 def stream_tier_counts_by_night(records: DataFrame, target: str, checkpoint: str,
@@ -87,8 +98,10 @@ def stream_tier_counts_by_night(records: DataFrame, target: str, checkpoint: str
     """Maintain per-night rows and distinct products by category and price tier.
 
     State holds the repeated-landing keys already counted and one counter
-    per (night, category, tier, product); each batch rolls the complete
-    counters up into the table at ``target``, so restarts never double count.
+    per (night, category, tier, product).  Each micro-batch appends the
+    counters it changed (update mode) as its own replay-safe partition;
+    ``read_tier_counts`` rolls the newest counter of every key up, so a
+    restart never double counts.
     """
     curated = curate_product_records(records, "").drop("ingestion_timestamp")
     per_product = (curated.dropDuplicates(list(LANDING_KEY))
@@ -96,15 +109,20 @@ def stream_tier_counts_by_night(records: DataFrame, target: str, checkpoint: str
                             "product_id").agg(F.count("*").alias("n")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rolled = batch.groupBy("night", "category", "price_tier").agg(
-            F.sum("n").alias("n_rows"), F.count("product_id").alias("n_products"))
-        rolled.write.mode("overwrite").parquet(target)
+        write_batch_partition(batch, target, batch_id)
+
+    return start(per_product, checkpoint, sink=sink, mode="update", available_now=available_now)
+
 
-    return start(per_product, checkpoint, sink=sink, mode="complete", available_now=available_now)
+def read_tier_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Rows and distinct products per (night, category, price_tier) from the counter log."""
+    log = spark.read.parquet(target)
+    keys = ["night", "category", "price_tier", "product_id"]
+    newest = log.groupBy(*keys).agg(F.max_by("n", BATCH_COLUMN).alias("n"))
+    return newest.groupBy("night", "category", "price_tier").agg(
+        F.sum("n").alias("n_rows"), F.count("product_id").alias("n_products"))
 
 
-def read_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
 
 
 # Reference SQL (DuckDB) for the final results of the streams, once every

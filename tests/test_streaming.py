@@ -82,7 +82,7 @@ def test_stream_latest_state_equals_batch(spark, records, scratch_dir):
     stream = _land(spark, records.withColumn("_k", -F.unix_micros("landed_at")), "_k",
                    f"{base}/in").drop("_k")
     _run(rec_streams.stream_latest_state, stream, base)
-    got = spark.read.parquet(f"{base}/out")
+    got = rec_streams.read_latest_state(spark, f"{base}/out")
     assert _rows(got) == _rows(products.latest_product_state(records))
 
 
@@ -97,7 +97,7 @@ def test_stream_tier_counts_equals_batch_after_restart(spark, records, scratch_d
     again = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).parquet(
         f"{base}/in")
     _run(rec_streams.stream_tier_counts_by_night, again, base)
-    got = spark.read.parquet(f"{base}/out")
+    got = rec_streams.read_tier_counts(spark, f"{base}/out")
     want = reports.tier_counts_by_category(curate_product_records(records, AT))
     assert _rows(got) == _rows(want)
 
