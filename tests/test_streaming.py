@@ -112,3 +112,21 @@ def test_stream_inventory_equals_batch(spark, small, scratch_dir):
     assert _rows(got, ["ingestion_timestamp"]) == _rows(want, ["ingestion_timestamp"])
     stamps = got.groupBy("object_id").agg(F.countDistinct("ingestion_timestamp").alias("n"))
     assert stamps.where("n > 1").count() == 0
+
+
+def test_streams_on_odd_tables_equal_batch(spark, data_dir, scratch_dir):
+    records = read_table(spark, f"{data_dir}/odd", "product_records")
+    stream = _land(spark, records, "landed_at", f"{scratch_dir}/in", files=5, per_batch=1)
+    _run(rec_streams.stream_dedup_records, stream, f"{scratch_dir}/dedup")
+    assert _rows(spark.read.parquet(f"{scratch_dir}/dedup/out")) == _rows(
+        products.dedup_landed_rows(records))
+    stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).parquet(
+        f"{scratch_dir}/in")
+    _run(rec_streams.stream_latest_state, stream, f"{scratch_dir}/latest")
+    assert _rows(rec_streams.read_latest_state(spark, f"{scratch_dir}/latest/out")) == _rows(
+        products.latest_product_state(records))
+    stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).parquet(
+        f"{scratch_dir}/in")
+    _run(rec_streams.stream_tier_counts_by_night, stream, f"{scratch_dir}/tiers")
+    assert _rows(rec_streams.read_tier_counts(spark, f"{scratch_dir}/tiers/out")) == _rows(
+        reports.tier_counts_by_category(curate_product_records(records, AT)))
