@@ -12,11 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.time import ingestion_stamp
 from shelfwise.operators.catalog import curate_catalog
+from shelfwise.operators.metrics import observe_rows
 from shelfwise.sinks.csv import write_csv_object
 from shelfwise.sources import feeds
 from shelfwise.sources.http import fetch_feed_pages
@@ -101,8 +102,7 @@ def publish_feed(
         return PublishResult(None, None, 0, 0)
     chosen = pages.where(F.col("run_id") == run["run_id"])
     curated, header = published_catalog(chosen, feed, stamp, with_order=True)
-    written = Observation(f"written-{feed}")
-    curated = curated.observe(written, F.count(F.lit(1)).alias("rows"))
+    curated, written = observe_rows(curated)
     target = f"{bucket.rstrip('/')}/{prefix.strip('/')}/{file_name}"
     names = [header[c] for c in curated.columns if c not in ORDER_COLUMNS]
     write_csv_object(curated, spark, target, order_by=list(ORDER_COLUMNS), header=names)

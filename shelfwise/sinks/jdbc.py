@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from shelfwise.operators.metrics import observe_rows
 
 
 def append_jdbc(
@@ -21,8 +22,7 @@ def append_jdbc(
     single transaction at the cost of parallelism.  Credentials travel in
     ``properties`` and never in the URL or the logs.
     """
-    seen = Observation("appended")
-    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    observed, seen = observe_rows(df)
     writer = (observed.write.mode("append").option("batchsize", str(batch_size)))
     if num_partitions is not None:
         writer = writer.option("numPartitions", str(num_partitions))
