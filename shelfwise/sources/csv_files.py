@@ -35,6 +35,23 @@ def _choose(row, i: int) -> str:
     return "STRING"
 
 
+def header_names(raw: list[str | None]) -> list[str]:
+    """Column names from a raw header row: a blank name becomes ``Unnamed: <i>``
+    and a repeated one gets ``.1``, ``.2`` ... in order of appearance."""
+    names: list[str] = []
+    seen: dict[str, int] = {}
+    for i, h in enumerate(raw):
+        name = h if h not in (None, "", "\u0000") else f"Unnamed: {i}"
+        base = name
+        while name in seen:
+            seen[base] += 1
+            name = f"{base}.{seen[base]}"
+        seen.setdefault(base, 0)
+        seen.setdefault(name, 0)
+        names.append(name)
+    return names
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multiline: bool = True) -> DataFrame:
     """Read headed, comma-separated files at ``path``.
@@ -49,15 +66,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
               .option("nullValue", "\u0000"))
-    names = reader.csv(path).columns
-    if not names:
+    first = reader.option("header", "false").csv(path).first()
+    if first is None:
         raise ValueError(f"{path} holds no header")
+    names = header_names(list(first))
     # One spare column catches rows longer than the header, which Spark would
     # otherwise truncate silently.
     overflow = "_overflow"
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in names]
                                + [T.StructField(overflow, T.StringType())])
-    raw = reader.schema(text_schema).option("enforceSchema", "true").csv(path)
+    raw = (reader.option("header", "true").schema(text_schema)
+           .option("enforceSchema", "true").csv(path))
     # A whitespace-only line parses as one blank field followed by missing ones.
     blank = q(names[0]).rlike(BLANK_PATTERN)
     for c in names[1:]:

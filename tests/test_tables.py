@@ -118,3 +118,13 @@ def test_documents_round_trip_through_csv(spark, small, scratch_dir):
     got = {r.doc_id: r.text for r in back.collect()}
     want = {r.doc_id: r.text for r in docs.collect()}
     assert got == {k: (v if v != "" else None) for k, v in want.items()}
+
+
+def test_blank_and_repeated_headers(spark, scratch_dir):
+    from shelfwise.sources.csv_files import header_names
+
+    assert header_names(["a", None, "a", "b", "a", ""]) == [
+        "a", "Unnamed: 1", "a.1", "b", "a.2", "Unnamed: 5"]
+    df = read_csv(spark, _write(scratch_dir, "h.csv", "a,,a\n1,2,3\n"))
+    assert df.columns == ["a", "Unnamed: 1", "a.1"]
+    assert normalize_column_names(df).columns == ["a", "unnamed__1", "a_1"]
