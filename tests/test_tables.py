@@ -128,3 +128,10 @@ def test_blank_and_repeated_headers(spark, scratch_dir):
     df = read_csv(spark, _write(scratch_dir, "h.csv", "a,,a\n1,2,3\n"))
     assert df.columns == ["a", "Unnamed: 1", "a.1"]
     assert normalize_column_names(df).columns == ["a", "unnamed__1", "a_1"]
+
+
+def test_header_only_csv(spark, scratch_dir):
+    df = read_csv(spark, _write(scratch_dir, "e.csv", "First Name,Qty\n"))
+    assert df.count() == 0
+    assert cleanse_table(df, AT).columns == ["first_name", "qty", "ingestion_timestamp"]
+    assert cleanse_table(df, AT, passthrough_empty=True).columns == ["First Name", "Qty"]
