@@ -395,3 +395,47 @@ DUPLICATE_LISTINGS_SQL = """
 SELECT run_id, id AS product_id, count(DISTINCT (page, position)) AS n_listings
 FROM product_records WHERE id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT (page, position)) >= 2
 """
+
+
+def category_price_index(records: DataFrame) -> DataFrame:
+    """Chained nightly price index per cleaned category, from matched products.
+
+    A product is matched on a night when it has a night row (as in the
+    versioned history: finite price above zero, category set, smallest
+    page and position) on that night and on the table night just before,
+    with the same category on both.  Per (category, night): ``n_matched``,
+    ``price_ratio`` the geometric mean of price ratios (a Jevons index), and
+    ``chained_index``, 100 times the product of the ratios of that category
+    up to the night.  Comparing only matched products keeps changes in the
+    assortment out of the index.  Windows see one row per product and night,
+    then one row per category and night.
+    """
+    nights = table_nights(records)
+    rows = nightly_versions_input(records).join(nights, "night")
+    prev = rows.select("product_id", (F.col("night_no") + 1).alias("night_no"),
+                       F.col("category").alias("prev_category"), F.col("price").alias("prev_price"))
+    matched = rows.join(prev, ["product_id", "night_no"]).where(
+        F.col("category") == F.col("prev_category"))
+    per = matched.groupBy("category", "night").agg(
+        F.count("*").alias("n_matched"),
+        F.avg(F.log(F.col("price") / F.col("prev_price"))).alias("log_ratio"))
+    w = Window.partitionBy("category").orderBy("night").rowsBetween(Window.unboundedPreceding, 0)
+    return per.select("category", "night", "n_matched",
+                      F.exp("log_ratio").alias("price_ratio"),
+                      (F.lit(100.0) * F.exp(F.sum("log_ratio").over(w))).alias("chained_index"))
+
+
+CATEGORY_PRICE_INDEX_SQL = f"""
+WITH nights AS (
+  SELECT night, row_number() OVER (ORDER BY night) AS night_no
+  FROM (SELECT DISTINCT CAST(timezone('UTC', fetched_at) AS DATE) AS night FROM product_records)),
+r AS (SELECT n.*, night_no FROM ({NIGHTLY_VERSION_INPUT_SQL.format(extra='')}) n JOIN nights USING (night)),
+m AS (SELECT r.category, r.night, ln(r.price / p.price) AS lr
+      FROM r JOIN r p ON p.product_id = r.product_id AND p.night_no = r.night_no - 1
+      WHERE p.category = r.category),
+g AS (SELECT category, night, count(*) AS n_matched, avg(lr) AS lr FROM m GROUP BY ALL)
+SELECT category, night, n_matched, exp(lr) AS price_ratio,
+       100.0 * exp(sum(lr) OVER (PARTITION BY category ORDER BY night
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS chained_index
+FROM g
+"""

@@ -87,6 +87,11 @@ def product_history_scd2(spark, root):
     return products.product_history_scd2(_records(spark, root))
 
 
+def category_price_index(spark, root):
+    """Chained nightly price index per cleaned category, from matched products."""
+    return products.category_price_index(_records(spark, root))
+
+
 def product_lifecycle(spark, root):
     """First and last listed night, nights listed and disappearances per product."""
     return products.product_lifecycle(_records(spark, root))

@@ -44,6 +44,7 @@ CASES = {
     "sku_conflicts": (Q.sku_conflicts, quality.SKU_CONFLICTS_SQL),
     "barcode_conflicts": (Q.barcode_conflicts, quality.BARCODE_CONFLICTS_SQL),
     "merge_catalog_snapshot": (Q.merge_catalog_snapshot, catalog_jobs.MERGE_CATALOG_SNAPSHOT_SQL),
+    "category_price_index": (Q.category_price_index, products.CATEGORY_PRICE_INDEX_SQL),
 }
 
 
