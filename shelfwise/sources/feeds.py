@@ -416,3 +416,19 @@ SELECT run_id, column_name,
        CAST(row_number() OVER (PARTITION BY run_id ORDER BY first_seen) AS INTEGER) AS ordinal
 FROM firsts
 """
+
+FEED_SCHEMA_DRIFT_SQL = f"""
+WITH k AS (SELECT run_id, column_name FROM ({FEED_COLUMN_ORDER_SQL})),
+runs AS (SELECT run_id, min(requested_at) AS started_at FROM feed_pages
+         WHERE feed = 'catalog' GROUP BY run_id),
+pairs AS (SELECT run_id, lag(run_id) OVER (ORDER BY started_at, run_id) AS previous_run_id
+          FROM (SELECT DISTINCT run_id FROM k) JOIN runs USING (run_id))
+SELECT p.run_id, p.previous_run_id, k.column_name, 'added' AS change
+FROM pairs p JOIN k USING (run_id)
+WHERE p.previous_run_id IS NOT NULL
+  AND k.column_name NOT IN (SELECT column_name FROM k k2 WHERE k2.run_id = p.previous_run_id)
+UNION ALL
+SELECT p.run_id, p.previous_run_id, k.column_name, 'removed' AS change
+FROM pairs p JOIN k ON k.run_id = p.previous_run_id
+WHERE k.column_name NOT IN (SELECT column_name FROM k k2 WHERE k2.run_id = p.run_id)
+"""

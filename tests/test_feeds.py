@@ -206,3 +206,4 @@ def test_page_queries_match_reference_sql(spark, data_dir, folder):
     assert_same(feeds.pagination_completeness(pages), feeds.PAGINATION_COMPLETENESS_SQL, root)
     assert_same(feeds.land_feed_records(pages), feeds.LAND_FEED_RECORDS_SQL, root)
     assert_same(feeds.record_key_order(pages), feeds.FEED_COLUMN_ORDER_SQL, root)
+    assert_same(feeds.feed_schema_drift(pages), feeds.FEED_SCHEMA_DRIFT_SQL, root)
