@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import WHITESPACE_CLASS, WHITESPACE_SQL, clean_name_expr, strip_ws
+from shelfwise.operators.once import with_once
 
 # The tokens pandas reads as missing by default.
 NULL_TOKENS = (
@@ -84,13 +85,14 @@ def parse_objects(objects: DataFrame, keep: Sequence[str] = ("object_id",)) -> D
     ``records`` is an array of field arrays, one per data record in order;
     ``empty`` marks a zero-byte body, which has no header.
     """
-    recs = _records(F.col("body"))
-    parsed = objects.select(*keep, (F.length("body") == 0).alias("empty"), recs.alias("_recs"))
-    return parsed.select(
-        *keep, "empty",
-        F.when(F.size("_recs") > 0, _fields(F.element_at("_recs", 1))).alias("header"),
-        F.transform(F.slice(F.col("_recs"), F.lit(2), F.greatest(F.size("_recs") - 1, F.lit(0))), _fields).alias("records"),
-    )
+    base = objects.select(*keep, (F.length("body") == 0).alias("empty"), "body")
+    parsed = with_once(base, _recs=_records(F.col("body"))).drop("body")
+    rest = F.slice(F.col("_recs"), F.lit(2), F.greatest(F.size("_recs") - 1, F.lit(0)))
+    return with_once(
+        parsed,
+        header=F.when(F.size("_recs") > 0, _fields(F.element_at("_recs", 1))),
+        records=F.transform(rest, _fields),
+    ).drop("_recs")
 
 
 def csv_cells(objects: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.time import utc_date
 from shelfwise.operators.cleaning import flatten_structs
+from shelfwise.operators.once import with_once
 
 S, D, L = T.StringType(), T.DoubleType(), T.LongType()
 
@@ -63,11 +64,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``products`` holding an object or a list of objects), null_products.
     ``shape`` is 'list', 'wrapped_list' or 'wrapped_object' for usable pages.
     """
-    doc = F.expr("try_parse_json(body)")
-    parsed = pages.withColumn("doc", doc)
-    top = F.expr("schema_of_variant(doc)")
-    products = F.expr("variant_get(doc, '$.products')")
-    inner = F.expr("schema_of_variant(variant_get(doc, '$.products'))")
+    parsed = with_once(pages, doc=F.expr("try_parse_json(body)"))
+    parsed = with_once(parsed, _top=F.expr("schema_of_variant(doc)"),
+                       _products=F.expr("variant_get(doc, '$.products')"))
+    parsed = with_once(parsed, _inner=F.expr("schema_of_variant(_products)"),
+                       _null_products=F.expr("is_variant_null(_products)"))
+    top, inner, products = F.col("_top"), F.col("_inner"), F.col("_products")
     is_object = top.startswith("OBJECT<")
     shape = (
         F.when(_list_of_objects(top), "list")
@@ -78,11 +80,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.when(F.col("status") >= 400, "http_error")
         .when(F.col("body").isNull(), "no_body")
         .when(F.col("doc").isNull(), "invalid_json")
-        .when(is_object & products.isNotNull() & F.expr(
-            "is_variant_null(variant_get(doc, '$.products'))"), "null_products")
+        .when(is_object & products.isNotNull() & F.col("_null_products"), "null_products")
         .when(shape.isNull(), "bad_shape")
     )
-    return parsed.withColumn("shape", shape).withColumn("reason", reason)
+    return (parsed.withColumn("shape", shape).withColumn("reason", reason)
+            .drop("_top", "_products", "_inner", "_null_products"))
 
 
 def quarantine_feed_pages(pages: DataFrame) -> DataFrame:
@@ -124,8 +126,8 @@ def flatten_records(records: DataFrame, schema: T.StructType | None = None, sep:
     if schema is None:
         schema = infer_record_schema(records, record_col)
     others = [c for c in records.columns if c != record_col]
-    typed = records.select(*others, F.expr(
-        f"variant_get({record_col}, '$', '{schema.simpleString()}')").alias("_r"))
+    typed = with_once(records, _r=F.expr(
+        f"variant_get({record_col}, '$', '{schema.simpleString()}')")).drop(record_col)
     return flatten_structs(typed.select(*others, "_r.*"), sep)
 
 
