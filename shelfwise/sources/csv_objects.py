@@ -275,42 +275,6 @@ def column_value(name: str) -> Column:
     return F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
 
 
-def infer_batch_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """Inferred type of each clean column over all accepted records of the batch.
-
-    One aggregation pass; only the per-column flags reach the Spark driver.
-    """
-    aggs = []
-    for i, name in enumerate(names):
-        for agg in infer_type_aggs(column_value(name)):
-            aggs.append(agg.alias(f"{agg._jc.toString().split(' AS ')[-1].strip('`')}_{i}"))
-    row = records.agg(F.count("*").alias("n_rec"), *aggs).first()
-    out = {}
-    for i, name in enumerate(names):
-        n_values, n_int, n_dbl, n_bool = (row[f"n_values_{i}"], row[f"n_not_int_{i}"],
-                                          row[f"n_not_double_{i}"], row[f"n_not_bool_{i}"])
-        if row["n_rec"] == 0:
-            out[name] = "STRING"
-        elif n_values == 0:
-            out[name] = "DOUBLE"
-        elif n_int == 0:
-            out[name] = "BIGINT"
-        elif n_dbl == 0:
-            out[name] = "DOUBLE"
-        elif n_bool == 0:
-            out[name] = "BOOLEAN"
-        else:
-            out[name] = "STRING"
-    return out
-
-
-def batch_column_names(objects: DataFrame) -> list[str]:
-    """Clean column names of the batch, in header order (metadata only)."""
-    headers = header_fields(objects)
-    first = headers.groupBy("clean_name").agg(F.min(F.struct("field_no", "object_id")).alias("o"))
-    return [r["clean_name"] for r in first.orderBy("o").collect()]
-
-
 def check_no_collisions(objects: DataFrame) -> None:
     """Stop the load when two header positions of one object clean to the same name."""
     clash = detect_header_collisions(objects).first()
@@ -335,6 +299,55 @@ def typed_rows(records: DataFrame, types: dict[str, str], keep: Sequence[str] =
     return records.select(*keep, *cols)
 
 
+def profile_batch(objects: DataFrame) -> tuple[list[str], dict[str, str], bool]:
+    """Clean column names in header order, their inferred types and whether any
+    object has colliding header names, all from one Spark job.
+
+    Header statistics (per clean name: the most positions one object gives
+    it, and where it is first seen) and value statistics (the type flags of
+    ``infer_type_aggs`` over every accepted record) are aggregated per clean
+    name and collected together; only one row per clean name reaches the
+    Spark driver.
+    """
+    headers = header_fields(objects)
+    per_object = headers.groupBy("object_id", "clean_name").agg(
+        F.count("*").alias("dup"), F.min("field_no").alias("field_no"))
+    head = per_object.groupBy("clean_name").agg(
+        F.max("dup").alias("max_dup"),
+        F.min(F.struct("field_no", "object_id")).alias("first_seen"))
+    recs = data_records(objects)
+    cells = recs.select("names", F.posexplode("fields").alias("p", "value")).select(
+        F.get(F.col("names"), F.col("p")).alias("clean_name"), "value")
+    values = cells.groupBy("clean_name").agg(*infer_type_aggs(F.col("value")))
+    total = recs.agg(F.count("*").alias("n_rec"))
+    stats = head.join(values, "clean_name", "left").select(
+        "*", F.lit(None).cast("bigint").alias("n_rec"))
+    rows = stats.unionByName(total.select(
+        F.lit(None).cast("string").alias("clean_name"), F.lit(None).cast("bigint").alias("max_dup"),
+        F.lit(None).cast(stats.schema["first_seen"].dataType).alias("first_seen"),
+        *[F.lit(None).cast("bigint").alias(c) for c in
+          ("n_values", "n_not_int", "n_not_double", "n_not_bool")], "n_rec")).collect()
+    n_rec = next(r["n_rec"] for r in rows if r["clean_name"] is None and r["n_rec"] is not None)
+    named = sorted((r for r in rows if r["clean_name"] is not None), key=lambda r: r["first_seen"])
+    types = {}
+    for r in named:
+        if n_rec == 0:
+            kind = "STRING"
+        elif not r["n_values"]:
+            kind = "DOUBLE"
+        elif r["n_not_int"] == 0:
+            kind = "BIGINT"
+        elif r["n_not_double"] == 0:
+            kind = "DOUBLE"
+        elif r["n_not_bool"] == 0:
+            kind = "BOOLEAN"
+        else:
+            kind = "STRING"
+        types[r["clean_name"]] = kind
+    collision = any(r["max_dup"] and r["max_dup"] > 1 for r in named)
+    return [r["clean_name"] for r in named], types, collision
+
+
 def load_rows(objects: DataFrame, types: dict[str, str] | None = None,
               keep: Sequence[str] = ()) -> DataFrame:
     """Cleaned, typed rows of every accepted record of every object.
@@ -344,11 +357,14 @@ def load_rows(objects: DataFrame, types: dict[str, str] | None = None,
     (or ``types``); types are inferred over the batch unless given.  Raises
     on a header collision before anything is read for loading.
     """
-    check_no_collisions(objects)
+    if types is None:
+        _, types, collision = profile_batch(objects)
+        if collision:
+            check_no_collisions(objects)
+    else:
+        check_no_collisions(objects)
     object_cols = tuple(dict.fromkeys(("object_id", *[k for k in keep if k != "record_no"])))
     recs = data_records(objects, keep=object_cols)
-    if types is None:
-        types = infer_batch_types(recs, batch_column_names(objects))
     return typed_rows(recs, types, keep=keep)
 
 
