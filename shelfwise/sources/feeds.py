@@ -48,6 +48,15 @@ STORE_RECORD_SCHEMA = _struct(
     ("image", S), ("rating", _struct(("rate", D), ("count", L))),
 )
 
+# A body holds one JSON value and nothing after it: an object or a list must
+# close with its own bracket at the end of the text, a scalar must fill it.
+# (The parser itself stops after the first complete value.)
+WHOLE_VALUE_PATTERN = (
+    "(?s)^[ \\t\\r\\n]*(?:\\{.*\\}|\\[.*\\]"
+    "|\"(?:[^\"\\\\]|\\\\.)*+\"|-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    "|true|false|null)[ \\t\\r\\n]*$"
+)
+
 FAILURE_REASONS = ("http_error", "no_body", "invalid_json", "bad_shape", "null_products")
 
 
@@ -64,7 +73,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``products`` holding an object or a list of objects), null_products.
     ``shape`` is 'list', 'wrapped_list' or 'wrapped_object' for usable pages.
     """
-    parsed = with_once(pages, doc=F.expr("try_parse_json(body)"))
+    parsed = with_once(pages, doc=F.when(F.col("body").rlike(WHOLE_VALUE_PATTERN),
+                                         F.expr("try_parse_json(body)")))
     parsed = with_once(parsed, _top=F.expr("schema_of_variant(doc)"),
                        _products=F.expr("variant_get(doc, '$.products')"))
     parsed = with_once(parsed, _inner=F.expr("schema_of_variant(_products)"),

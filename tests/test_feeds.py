@@ -25,6 +25,10 @@ def _page(rid, body, status=200, run=1, feed="catalog", skip=0):
     ('{"products": []}', 404, "http_error"),
     (None, 200, "no_body"),
     ('{"products": [{"id": 1}', 200, "invalid_json"),
+    ('{"products": [{"id": 1}]} trailing', 200, "invalid_json"),
+    ('[{"id": 1}] 2', 200, "invalid_json"),
+    ('"maintenance" page', 200, "invalid_json"),
+    (' \n[{"id": 1}]\n', 200, None),
     ('{"total": 0}', 200, "bad_shape"),
     ("7", 200, "bad_shape"),
     ('"maintenance"', 200, "bad_shape"),
