@@ -18,7 +18,13 @@ from shelfwise.functions.time import hours_between, ingestion_stamp, utc_date
 from shelfwise.operators.catalog import curate_product_records
 from shelfwise.operators.products import LANDING_KEY, LATEST_PRODUCT_STATE_SQL
 from shelfwise.operators.reports import TIER_COUNTS_BY_CATEGORY_SQL
-from shelfwise.streaming.common import BATCH_COLUMN, read_batches, start, write_batch_partition
+from shelfwise.streaming.common import (
+    BATCH_COLUMN,
+    log_since_snapshot,
+    start,
+    write_batch_partition,
+    write_snapshot,
+)
 
 
 def stream_curate_product_records(records: DataFrame, target: str, checkpoint: str,
@@ -79,14 +85,28 @@ def stream_latest_state(records: DataFrame, target: str, checkpoint: str,
     return start(latest, checkpoint, sink=sink, mode="update", available_now=available_now)
 
 
+def _latest_log(spark: SparkSession, target: str) -> DataFrame:
+    log = log_since_snapshot(spark, target)
+    return log.groupBy("product_id").agg(F.max("r").alias("r"))
+
+
+def compact_latest_state(spark: SparkSession, target: str) -> str | None:
+    """Snapshot the current latest records so readers skip the batches before it."""
+    upto = spark.read.parquet(target).agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return None
+    current = log_since_snapshot(spark, target).where(F.col(BATCH_COLUMN) <= upto)
+    return write_snapshot(spark, target, current.groupBy("product_id").agg(
+        F.max("r").alias("r")), upto)
+
+
 def read_latest_state(spark: SparkSession, target: str) -> DataFrame:
     """The current latest-record table from the upsert log of ``stream_latest_state``.
 
     Later entries of a product are never older, so ``max`` of the record
     struct per product (combined map-side) gives the current row.
     """
-    log = read_batches(spark, target)
-    best = log.groupBy("product_id").agg(F.max("r").alias("r"))
+    best = _latest_log(spark, target)
     return best.select(
         "product_id", "r.run_id", "r.fetched_at", "r.title",
         normalize_category("r.category").alias("category"), "r.price", "r.rating", "r.stock",
@@ -114,11 +134,27 @@ def stream_tier_counts_by_night(records: DataFrame, target: str, checkpoint: str
     return start(per_product, checkpoint, sink=sink, mode="update", available_now=available_now)
 
 
+def _newest_counters(spark: SparkSession, target: str, keys: list[str],
+                     upto: int | None = None) -> DataFrame:
+    log = log_since_snapshot(spark, target)
+    if upto is not None:
+        log = log.where(F.col(BATCH_COLUMN) <= upto)
+    return log.groupBy(*keys).agg(F.max_by("n", BATCH_COLUMN).alias("n"))
+
+
+def compact_tier_counts(spark: SparkSession, target: str) -> str | None:
+    """Snapshot the newest counter of every key so readers skip the batches before it."""
+    upto = spark.read.parquet(target).agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return None
+    keys = ["night", "category", "price_tier", "product_id"]
+    return write_snapshot(spark, target, _newest_counters(spark, target, keys, upto), upto)
+
+
 def read_tier_counts(spark: SparkSession, target: str) -> DataFrame:
     """Rows and distinct products per (night, category, price_tier) from the counter log."""
-    log = spark.read.parquet(target)
     keys = ["night", "category", "price_tier", "product_id"]
-    newest = log.groupBy(*keys).agg(F.max_by("n", BATCH_COLUMN).alias("n"))
+    newest = _newest_counters(spark, target, keys)
     return newest.groupBy("night", "category", "price_tier").agg(
         F.sum("n").alias("n_rows"), F.count("product_id").alias("n_products"))
 

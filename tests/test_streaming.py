@@ -130,3 +130,28 @@ def test_streams_on_odd_tables_equal_batch(spark, data_dir, scratch_dir):
     _run(rec_streams.stream_tier_counts_by_night, stream, f"{scratch_dir}/tiers")
     assert _rows(rec_streams.read_tier_counts(spark, f"{scratch_dir}/tiers/out")) == _rows(
         reports.tier_counts_by_category(curate_product_records(records, AT)))
+
+
+def test_compacted_logs_equal_batch_as_data_keeps_arriving(spark, records, scratch_dir):
+    cut = records.selectExpr("percentile_approx(unix_micros(landed_at), 0.5)").first()[0]
+    first = records.where(F.unix_micros("landed_at") <= cut)
+    later = records.where(F.unix_micros("landed_at") > cut)
+    first.repartitionByRange(3, "landed_at").write.parquet(f"{scratch_dir}/in")
+
+    def stream():
+        return spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).parquet(
+            f"{scratch_dir}/in")
+
+    _run(rec_streams.stream_latest_state, stream(), f"{scratch_dir}/latest")
+    _run(rec_streams.stream_tier_counts_by_night, stream(), f"{scratch_dir}/tiers")
+    assert rec_streams.compact_latest_state(spark, f"{scratch_dir}/latest/out")
+    assert rec_streams.compact_tier_counts(spark, f"{scratch_dir}/tiers/out")
+    assert _rows(rec_streams.read_latest_state(spark, f"{scratch_dir}/latest/out")) == _rows(
+        products.latest_product_state(first))
+    later.repartitionByRange(3, "landed_at").write.mode("append").parquet(f"{scratch_dir}/in")
+    _run(rec_streams.stream_latest_state, stream(), f"{scratch_dir}/latest")
+    _run(rec_streams.stream_tier_counts_by_night, stream(), f"{scratch_dir}/tiers")
+    assert _rows(rec_streams.read_latest_state(spark, f"{scratch_dir}/latest/out")) == _rows(
+        products.latest_product_state(records))
+    assert _rows(rec_streams.read_tier_counts(spark, f"{scratch_dir}/tiers/out")) == _rows(
+        reports.tier_counts_by_category(curate_product_records(records, AT)))
