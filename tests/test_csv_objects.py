@@ -204,3 +204,42 @@ def test_type_drift_sql_on_made_up_objects(spark, scratch_dir):
     assert assert_same(C.inventory_type_drift(objs), C.INVENTORY_TYPE_DRIFT_SQL, scratch_dir) == 1
     assert_same(C.infer_csv_column_types(objs), C.INFER_CSV_COLUMN_TYPES_SQL, scratch_dir)
     assert_same(C.csv_cells(objs), C.CSV_CELLS_SQL, scratch_dir)
+
+
+def test_quoted_blank_line_is_a_record(spark):
+    objs = spark.createDataFrame([(1, "k", 'a,b\r\n""\r\n"  "\r\n   \r\n1,2\r\n')], OBJ_SCHEMA)
+    got = sorted(tuple(r) for r in C.csv_cells(objs).collect())
+    assert got == [(1, 1, 1, "a", None), (1, 2, 1, "a", "  "), (1, 3, 1, "a", "1"),
+                   (1, 3, 2, "b", "2")]
+
+
+def test_random_objects_match_python_csv(spark):
+    import random
+
+    rng = random.Random(20260301)
+    alphabet = ["a", "B", "7", " ", ",", '"', "\n", "é", "-", "NA", "\t", "x y"]
+
+    def field():
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6)))
+
+    rows = []
+    for oid in range(1, 301):
+        width = rng.randint(2, 5)
+        buf = io.StringIO()
+        writer = csv.writer(buf, lineterminator=rng.choice(["\n", "\r\n"]))
+        writer.writerow([f"col {i}" for i in range(width)])
+        for _ in range(rng.randint(0, 6)):
+            row = [field() for _ in range(rng.randint(1, width + 1))]
+            if len(row) == 1 and not row[0].strip():
+                # csv.reader cannot tell this quoted blank field from a blank line.
+                row[0] += "z"
+            writer.writerow(row)
+        body = buf.getvalue()
+        if rng.random() < 0.2:
+            body = "﻿" + body
+        if rng.random() < 0.3:
+            body = body.rstrip("\r\n")
+        rows.append((oid, f"k{oid}", body))
+    objs = spark.createDataFrame(rows, OBJ_SCHEMA)
+    got = sorted([tuple(r) for r in C.csv_cells(objs).collect()], key=repr)
+    assert got == _brute_cells(objs.collect())
