@@ -227,7 +227,7 @@ def barcode_conflicts(spark, root):
 
 def duplicate_product_clusters(spark, root):
     """Product ids linked, directly or through others, by a shared sku or barcode."""
-    return graph.duplicate_product_clusters(spark, _records(spark, root))
+    return graph.duplicate_product_clusters(_records(spark, root))
 
 
 # Feed pages.

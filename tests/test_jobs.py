@@ -220,7 +220,7 @@ def _brute_components(records):
 def test_clusters_match_union_find(spark, data_dir, folder):
     records = read_table(spark, f"{data_dir}/{folder}", "product_records")
     got = {r.product_id: (r.cluster_id, r.cluster_size)
-           for r in graph.duplicate_product_clusters(spark, records).collect()}
+           for r in graph.duplicate_product_clusters(records).collect()}
     assert got == _brute_components(records.select("id", "sku", "meta").collect())
 
 
@@ -228,7 +228,7 @@ def test_clusters_match_union_find(spark, data_dir, folder):
 def test_clusters_match_reference_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     records = read_table(spark, root, "product_records")
-    assert_same(graph.duplicate_product_clusters(spark, records),
+    assert_same(graph.duplicate_product_clusters(records),
                 graph.DUPLICATE_PRODUCT_CLUSTERS_SQL, root)
 
 
@@ -237,7 +237,7 @@ def test_clusters_follow_chains(spark):
     rows = [(5, "A", None), (4, "A", "B1"), (3, "C", "B1"), (1, "C", None), (9, "Z", "Q")]
     df = spark.createDataFrame(rows, "id bigint, sku string, barcode string").select(
         "id", "sku", F.struct(F.col("barcode").alias("barcode")).alias("meta"))
-    got = sorted(tuple(r) for r in graph.duplicate_product_clusters(spark, df).collect())
+    got = sorted(tuple(r) for r in graph.duplicate_product_clusters(df).collect())
     assert got == [(1, 1, 4), (3, 1, 4), (4, 1, 4), (5, 1, 4)]
 
 
