@@ -2,14 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import simhash
+from shelfwise.llm import bpe, language, simhash
 from shelfwise.tables import read_table
 
 
+def held_out() -> Column:
+    """True for the fifth of the documents that no model learns from, by a checksum of the id (null: true)."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its SimHash fingerprint and near-duplicate component."""
     groups = simhash.near_duplicate_groups(read_table(spark, root, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, by dictionaries learnt from the rows that are not held out."""
+    docs = read_table(spark, root, "documents")
+    found = language.identify_languages(docs, language.learn_dictionaries(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token count, and checksums of its token ids and of the text decoded from them.
+
+    The ranks come from the multilingual file in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = read_table(spark, root, "documents").select("doc_id", bpe.encode(ranks)(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(ranks)(F.col("ids")), 256).alias("decoded_sha256"))
