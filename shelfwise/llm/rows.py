@@ -37,3 +37,22 @@ def free_name(name: str, df: DataFrame) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def about(df: DataFrame, rows: int, id_col: str) -> DataFrame:
+    """About ``rows`` rows of ``df`` (all, if it has fewer), picked by a hash of the id, whatever its size."""
+    total = df.count()
+    share = int((1 << 30) * min(1.0, rows / max(total, 1)))
+    return df.where(F.pmod(F.xxhash64(F.col(id_col), F.lit(11)), F.lit(1 << 30)) < share)
+
+
+def slices(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows of at most ``most`` bytes together; a larger row gets a range of its own."""
+    start = held = 0
+    for i, size in enumerate(sizes):
+        if held and held + size > most:
+            yield start, i
+            start, held = i, 0
+        held += size
+    if start < len(sizes):
+        yield start, len(sizes)
