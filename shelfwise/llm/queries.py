@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, language, simhash
+from shelfwise.llm import bpe, decontaminate, html_text, language, neighbours, pii, simhash
 from shelfwise.tables import read_table
 
 
@@ -41,3 +41,31 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ranks)(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return decontaminate.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's personal data: counts by kind, a checksum of the pattern spans, and all spans."""
+    docs = read_table(spark, root, "documents")
+    found = docs.select("doc_id", pii.personal_data(pii.learn(docs))(F.col("text")).alias("f"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    counts = [F.size(F.filter("f.base", lambda s, k=kind: s.kind == k)).cast("bigint").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("f.base"), 256).alias("base_sha256"), listed("f.spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's main text and its length."""
+    texts = html_text.extract_text(read_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
