@@ -19,20 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.rows import per_text, slices
+from shelfwise.llm.rows import per_text, slices, words_of
 
 SHINGLE_WORDS = 5
 #: With windows of at most four times an item's size and four fifths of its shingles, one in 25,000 is missed.
 HASHES = 48
-_WORDS = bytes(c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 _FACTORS = np.random.default_rng(17).integers(1, 1 << 63, (HASHES, 2), np.uint64) | np.uint64(1)
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Lower-cased words; punctuation and white space part them."""
-    return (text or "").lower().encode("utf-8", "replace").translate(_WORDS).split()
-
-
 def _shingles(codes: np.ndarray, words: int) -> np.ndarray:
     """A hash of each run of ``words`` word codes."""
     out = np.zeros(max(0, len(codes) - words + 1), np.uint64)

@@ -7,13 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, decontaminate, html_text, language, neighbours, pii, simhash
+from shelfwise.llm import bpe, decontaminate, html_text, language, neighbours, pii, simhash, toxicity
 from shelfwise.tables import read_table
 
 
+def _remainder() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5
+
+
 def held_out() -> Column:
-    """True for the fifth of the documents that no model learns from, by a checksum of the id (null: true)."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    """True for the fifth of the documents, by a checksum of the id, that shows how well a model does."""
+    return F.coalesce(_remainder() == 0, F.lit(False))
+
+
+def learnable() -> Column:
+    """True for the rows that models learn from: those with an id that are not held out."""
+    return F.coalesce(_remainder() != 0, F.lit(False))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +34,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's language, by dictionaries learnt from the rows that are not held out."""
     docs = read_table(spark, root, "documents")
-    found = language.identify_languages(docs, language.learn_dictionaries(docs.where(~held_out())))
+    found = language.identify_languages(docs, language.learn_dictionaries(docs.where(learnable())))
     return found.select("doc_id", held_out().alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")
 
 
@@ -69,3 +78,11 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every page's main text and its length."""
     texts = html_text.extract_text(read_table(spark, root, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, learnt from labelled documents that are not held out."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity.learn(docs, read_table(spark, root, "labels").where(learnable()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(model)(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

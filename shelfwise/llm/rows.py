@@ -9,6 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: ASCII letters and digits and all bytes of other characters; the rest parts words.
+_WORDS = bytes(c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
+
+
+def words_of(text: str | None) -> list[bytes]:
+    """Lower-cased words; punctuation and white space part them."""
+    return (text or "").lower().encode("utf-8", "replace").translate(_WORDS).split()
+
+
 def text_bytes(texts: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of each text, empty for null, without decoding them."""
     for value in texts.cast(pa.large_binary()):
