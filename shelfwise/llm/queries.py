@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, decontaminate, html_text, language, neighbours, pii, simhash, toxicity
+from shelfwise.llm import bpe, decontaminate, html_text, language, neighbours, pii, repeats, simhash, toxicity
 from shelfwise.tables import read_table
 
 
@@ -86,3 +86,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.learn(docs, read_table(spark, root, "labels").where(learnable()))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(model)(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur more than once: sizes and a checksum of what is left."""
+    left = repeats.without_repeats(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
