@@ -70,7 +70,10 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
-    counts = [F.size(F.filter("f.base", lambda s, k=kind: s.kind == k)).cast("bigint").alias(f"n_{kind}") for kind in pii.KINDS]
+    def number(kind: str) -> Column:
+        return F.size(F.filter("f.base", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = map(number, pii.KINDS)
     return found.select("doc_id", *counts, F.sha2(listed("f.base"), 256).alias("base_sha256"), listed("f.spans").alias("spans"))
 
 
