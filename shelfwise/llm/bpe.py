@@ -18,15 +18,16 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from shelfwise.llm.rows import per_text
+from shelfwise.llm.rows import per_text, slices
 
 #: Texts are first split into these pieces; no token crosses them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NEVER = 1 << 60
 #: Words and pieces kept in each table of a worker; a full table starts anew.
-_KEPT = 600_000
+_KEPT = 200_000
 #: Longer words and pieces are encoded each time they come.
 _SHORT = 48
 #: Bytes of one piece after which the certain tokens leave.
@@ -251,7 +252,10 @@ def encode(ranks: bytes):
         words = vocabulary(ranks)
 
         def of_batch(texts: pa.Array) -> pa.Array:
-            found = [np.array(ids, np.int32) for ids in words.encode_all([t or "" for t in texts.to_pylist()])]
+            found: list[np.ndarray] = []
+            for a, b in slices(pc.binary_length(texts).fill_null(0).to_pylist(), 2_000_000):
+                some = [t or "" for t in texts[a:b].to_pylist()]
+                found += [np.array(ids, np.int32) for ids in words.encode_all(some)]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             return pa.ListArray.from_arrays(ends, np.concatenate([*found, np.zeros(0, np.int32)]))
 
