@@ -157,11 +157,14 @@ def _compare(rows: pa.RecordBatch | pa.Table, length: int) -> pa.RecordBatch:
                            names=["row", "begin", "end"])
 
 
-def repeated_spans(docs: DataFrame, text_col: str = "text", length: int = 200) -> DataFrame:
-    """(row, begin, end): bytes of ``docs`` covered by a window that occurs elsewhere too; spans may overlap.
+def _numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows with a number of their own, and id and text as one column, so that all joins share one shuffle of the texts."""
+    return docs.select(F.monotonically_increasing_id().alias("row"),
+                       F.struct(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).alias("doc"))
 
-    ``row`` is the row's monotonically increasing id, so ``docs`` must read a stored table.
-    """
+
+def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
+    """(row, begin, end): bytes covered by a window that occurs elsewhere too; spans may overlap."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[list[int]] = [[], [], [], [], [], []]
@@ -171,19 +174,33 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", length: int = 200) -
                         column.append(value)
             yield pa.record_batch([pa.array(c, pa.int64()) for c in out], names=["row", "at", "windows", "key", "inside", "said"])
 
-    folder = f"{checkpoint_dir(docs.sparkSession)}/pieces-{uuid.uuid4().hex}"
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
-    texts.mapInArrow(cut, "row bigint, at bigint, windows bigint, key bigint, inside bigint, said bigint").write.parquet(folder)
-    found = docs.sparkSession.read.parquet(folder)
+    spark = rows.sparkSession
+    folder = f"{checkpoint_dir(spark)}/pieces-{uuid.uuid4().hex}"
+    rows.select("row", F.col("doc.text").alias("text")).mapInArrow(
+        cut, "row bigint, at bigint, windows bigint, key bigint, inside bigint, said bigint").write.parquet(f"{folder}/all")
+    found = spark.read.parquet(f"{folder}/all")
+    # Most keys come once and hold nothing repeated; only small rows are shuffled to find the others.
+    keys = found.groupBy("key").agg(F.count("*").alias("n"), F.max("inside").alias("inside")).where(
+        (F.col("n") > 1) | (F.col("inside") > 0)).select("key")
+    found.join(keys, "key", "left_semi").write.parquet(f"{folder}/met")
+    found = spark.read.parquet(f"{folder}/met")
     distinct = found.groupBy("key", "said").agg(
         F.count("*").alias("copies"), F.max("inside").alias("inside"), F.min(F.struct("row", "at", "windows")).alias("place"))
     kinds = distinct.groupBy("key").agg(F.count("*").alias("kinds"))
     whole = distinct.where(F.col("copies") > 1).select("key", "said")
     everywhere = found.join(whole, ["key", "said"]).select("row", F.col("at").alias("begin"), (F.col("at") + F.col("windows") + length - 1).alias("end"))
     unsettled = distinct.join(kinds, "key").where((F.col("kinds") > 1) | (F.col("inside") > 0)).select("key", "place.*")
-    # Positions count bytes, so the text is cut as binary.
-    joined = unsettled.join(texts, "row").select(
-        "key", "row", "at", F.expr(f"substring(cast(text as binary), cast(at + 1 as int), cast(windows + {length - 1} as int))").alias("piece"))
+
+    def texts_of(docs: pa.Array, places: pa.Array) -> pa.Array:
+        out = [[text[p["at"]:p["at"] + p["windows"] + length - 1] for p in own]
+               for text, own in zip(text_bytes(docs.field("text")), places.to_pylist())]
+        return pa.array(out, pa.list_(pa.binary()))
+
+    texts_of.__annotations__ = {"docs": pa.Array, "places": pa.Array, "return": pa.Array}
+    places = unsettled.groupBy("row").agg(F.collect_list(F.struct("key", "at", "windows")).alias("places"))
+    joined = rows.join(places, "row").select("row", "places", F.arrow_udf(texts_of, "array<binary>")("doc", "places").alias("texts")).select(
+        "row", F.explode(F.arrays_zip("places", "texts")).alias("p")).select(
+        "p.places.key", "row", "p.places.at", F.col("p.texts").alias("piece"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -212,24 +229,26 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     removed runs.  Null texts are empty; repeated rows repeat each other;
     other columns are ignored.  ``docs`` must read a stored table.
     """
-    spans = repeated_spans(docs, text_col, length).groupBy("row").agg(
-        F.collect_set(F.struct("begin", "end")).alias("spans"))
-
-    def run(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, own in zip(text_bytes(texts), spans.to_pylist()):
-            kept, done, runs = [], 0, 0
-            last = -1
+    rows = _numbered(docs, id_col, text_col)
+    spans = repeated_spans(rows, length).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+
+    def run(docs: pa.Array, spans: pa.Array) -> pa.Array:
+        columns: tuple[list, ...] = ([], [], [], [])
+        for text, own in zip(text_bytes(docs.field("text")), spans.to_pylist()):
+            parts, done, runs = [], 0, 0
             for begin, end in sorted((s["begin"], s["end"]) for s in own or ()):
-                if begin > last:
+                if begin > done or not runs:
                     runs += 1
-                    kept.append(text[done:begin])
-                done = last = max(last, end)
-            kept = b"".join([*kept, text[done:]])
-            out.append({"kept": kept, "n_bytes": len(text), "n_removed": len(text) - len(kept), "n_spans": runs})
-        return pa.array(out, pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
-
-    run.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    cut = F.arrow_udf(run, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
-    return rows.join(spans, "row", "left").select("doc_id", cut("text", "spans").alias("r")).select("doc_id", "r.*")
+                    parts.append(text[done:begin])
+                done = max(done, end)
+            kept = b"".join([*parts, text[done:]])
+            for column, value in zip(columns, (kept, len(text), len(text) - len(kept), runs)):
+                column.append(value)
+        return pa.StructArray.from_arrays(
+            [docs.field("doc_id"), pa.array(columns[0], pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])],
+            names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+
+    run.__annotations__ = {"docs": pa.Array, "spans": pa.Array, "return": pa.Array}
+    id_type = rows.schema["doc"].dataType["doc_id"].dataType.simpleString()
+    cut = F.arrow_udf(run, f"struct<doc_id: {id_type}, kept: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>")
+    return rows.join(spans, "row", "left").select(cut("doc", "spans").alias("r")).select("r.*")
