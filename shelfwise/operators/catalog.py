@@ -33,6 +33,7 @@ from shelfwise.operators.cleaning import (
     flatten_structs,
     q,
 )
+from shelfwise.sources.feeds import CATALOG_FEED, FEEDS, STORE_FEED, FeedSpec
 
 # Columns the curated catalog never carries (exact, case-sensitive names).
 CATALOG_DROP_COLUMNS = (
@@ -75,30 +76,18 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
 
 
-def harmonize_products(df: DataFrame, sep: str = "_") -> DataFrame:
-    """Rename feed fields to the catalog's names, keeping column positions.
+def harmonize_products(df: DataFrame, feed: FeedSpec = CATALOG_FEED, sep: str = "_") -> DataFrame:
+    """Give a feed's flattened fields the catalog's names, in place.
 
-    ``id`` becomes ``product_id``.  A scalar ``rating`` becomes
-    ``rating_rate``; otherwise the nested ``rating<sep>rate`` does, and only
-    then ``rating<sep>count`` becomes ``rating_count``.  Independently
-    ``stock`` becomes ``rating_count``.  Renames apply all at once on exact
-    names; two columns ending up as ``rating_count`` raise.
+    ``feed.columns`` says which field becomes which column; fields it doesn't
+    name keep theirs.  Names are exact.  Two fields that end up as one column raise.
     """
-    cols = df.columns
-    rename = {"id": "product_id"}
-    if "rating" in cols:
-        rename["rating"] = "rating_rate"
-    elif f"rating{sep}rate" in cols:
-        rename[f"rating{sep}rate"] = "rating_rate"
-        if f"rating{sep}count" in cols:
-            rename[f"rating{sep}count"] = "rating_count"
-    if "stock" in cols:
-        rename["stock"] = "rating_count"
-    new = [rename.get(c, c) for c in cols]
-    dupes = sorted({n for n in new if new.count(n) > 1})
-    if dupes:
-        raise ValueError(f"feed fields collide after renaming: {dupes}")
-    return df.select(*[q(old).alias(n) for old, n in zip(cols, new)])
+    names = {field.replace(".", sep): column for field, column in feed.columns.items()}
+    renamed = df.select(*[q(c).alias(names.get(c, c)) for c in df.columns])
+    repeated = sorted({c for c in renamed.columns if renamed.columns.count(c) > 1})
+    if repeated:
+        raise ValueError(f"several fields of the feed become {repeated}")
+    return renamed
 
 
 def check_catalog_columns(df: DataFrame) -> None:
@@ -120,8 +109,9 @@ def curate_catalog(
     sep: str = "_",
     drop: tuple[str, ...] = CATALOG_DROP_COLUMNS,
     include_children: bool = False,
+    feed: FeedSpec = CATALOG_FEED,
 ) -> DataFrame:
-    """Curate feed records of either shape into the catalog.
+    """Curate the records of a feed, as its specification names them, into the catalog.
 
     Output: the surviving input columns in their order (category cleaned in
     place), then ``price_tier``, ``rating_label`` and ``ingestion_timestamp``.
@@ -130,7 +120,7 @@ def curate_catalog(
     ``dimensions`` are kept unless ``include_children`` is set.
     """
     stamp = at if isinstance(at, str) else ingestion_stamp(at)
-    flat = harmonize_products(flatten_structs(df, sep), sep)
+    flat = harmonize_products(flatten_structs(df, sep), feed, sep)
     pruned = drop_columns(flat, drop, include_children=include_children, sep=sep)
     check_catalog_columns(pruned)
     kept = drop_incomplete(pruned, REQUIRED_COLUMNS)
@@ -154,7 +144,7 @@ def curate_product_records(records: DataFrame, at: datetime | str | None = None)
 
 def curate_store_records(records: DataFrame, at: datetime | str | None = None) -> DataFrame:
     """Curate landed nested-rating store records (one row per kept record)."""
-    return curate_catalog(records, at)
+    return curate_catalog(records, at, feed=STORE_FEED)
 
 
 def curate_all_feeds(
@@ -171,7 +161,7 @@ def curate_all_feeds(
     stamp = at if isinstance(at, str) else ingestion_stamp(at)
     parts = []
     for source, records in (("catalog", product_records), ("store", store_records)):
-        curated = curate_catalog(records, stamp)
+        curated = curate_catalog(records, stamp, feed=FEEDS[source])
         parts.append(curated.select(F.lit(source).alias("source"),
                                     *[q(c) for c in SHARED_COLUMNS]))
     return parts[0].unionByName(parts[1])

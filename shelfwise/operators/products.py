@@ -167,9 +167,9 @@ WINDOW w AS (PARTITION BY product_id ORDER BY night ROWS BETWEEN 6 PRECEDING AND
 """
 
 
-def nightly_versions_input(records: DataFrame, require_rating: bool = False) -> DataFrame:
-    """(product_id, night, category, price[, rating]) from the id's row of that night
-    with a finite price above zero and a category, smallest (page, position) first."""
+def nightly_listings(records: DataFrame, require_rating: bool = False) -> DataFrame:
+    """(product_id, night, r): the id's row of that night with a finite price above
+    zero and a category, as a struct whose smallest (page, position) comes first."""
     cond = F.col("id").isNotNull() & finite_positive(F.col("price")) & F.col("category").isNotNull()
     if require_rating:
         cond = cond & F.col("rating").isNotNull() & ~F.isnan("rating")
@@ -177,13 +177,17 @@ def nightly_versions_input(records: DataFrame, require_rating: bool = False) ->
               normalize_category("category").alias("category"), F.col("price")]
     if require_rating:
         fields.append(F.col("rating"))
-    picked = (
+    return (
         records.where(cond)
         .groupBy(F.col("id").alias("product_id"), utc_date("fetched_at").alias("night"))
         .agg(F.min(F.struct(*fields)).alias("r"))
     )
+
+
+def nightly_versions_input(records: DataFrame, require_rating: bool = False) -> DataFrame:
+    """(product_id, night, category, price[, rating]) of ``nightly_listings``."""
     cols = ["product_id", "night", "r.category", "r.price"] + (["r.rating"] if require_rating else [])
-    return picked.select(*cols)
+    return nightly_listings(records, require_rating).select(*cols)
 
 
 def product_history_scd2(records: DataFrame) -> DataFrame:

@@ -14,19 +14,19 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.time import ingestion_stamp
 from shelfwise.operators.catalog import curate_catalog
 from shelfwise.operators.metrics import observe_rows
 from shelfwise.sinks.csv import write_csv_object
 from shelfwise.sources import feeds
+from shelfwise.sources.feeds import FEEDS
 from shelfwise.sources.http import fetch_feed_pages
 
 DEFAULT_PREFIX = "products/processed"
 DEFAULT_FILE_NAME = "catalog.csv"
 
-ORDER_PARAM = {"catalog": "skip", "store": "page"}
-FEED_SCHEMA = {"catalog": feeds.CATALOG_RECORD_SCHEMA, "store": feeds.STORE_RECORD_SCHEMA}
 ORDER_COLUMNS = ("_page_no", "position")
 RENAMED_LEAVES = ("rating_rate", "rating_count")
 
@@ -39,20 +39,41 @@ class PublishResult:
     rows_written: int
 
 
-def _run_pages(pages: DataFrame, feed: str) -> DataFrame:
-    """Pages of the latest passing run of ``feed`` (none when no run passed).
+def latest_passing_run(pages: DataFrame, feed: str) -> int | None:
+    """The run that started last among those of ``feed`` whose pages all pass.
 
-    The run id is resolved once, as one value, so the later passes read only
-    that run's pages through a filter the scan can apply.
+    Runs are ordered by their small columns and tried from the newest on, so
+    only the bodies of the newest runs are parsed, however long the history.
     """
-    run = feeds.latest_passing_run(pages, feed).first()
-    run_id = run["run_id"] if run is not None else None
-    return pages.where((F.col("feed") == feed) & (F.col("run_id") == F.lit(run_id)))
+    mine = pages.where(F.col("feed") == feed)
+    runs = mine.groupBy("run_id").agg(F.min("requested_at").alias("started_at")).orderBy(
+        F.desc("started_at"), F.desc("run_id"))
+    for run in runs.toLocalIterator():
+        if failures(mine.where(F.col("run_id") == run["run_id"])).first() is None:
+            return run["run_id"]
+    return None
+
+
+def failures(pages: DataFrame) -> DataFrame:
+    """(url, status, reason) of the pages that can't yield records."""
+    return feeds.quarantine_feed_pages(pages).select("url", "status", "reason")
+
+
+def _unknown_fields(names: list[str], feed: str) -> dict[str, str]:
+    """Column -> dotted name of the record fields that the feed's specification doesn't have."""
+    def leaves(schema, above=""):
+        for f in schema.fields:
+            if isinstance(f.dataType, T.StructType):
+                yield from leaves(f.dataType, f"{above}{f.name}.")
+            else:
+                yield above + f.name
+    known = {*leaves(FEEDS[feed].schema), *FEEDS[feed].schema.names}
+    return {n.replace(".", "_"): n for n in names if n not in known}
 
 
 def _first_seen_names(run_pages: DataFrame, feed: str) -> list[str]:
     """Dotted key names of the run in first-seen order (metadata only)."""
-    order = feeds.record_key_order(run_pages, feed, ORDER_PARAM[feed]).orderBy("ordinal")
+    order = feeds.record_key_order(run_pages, feed, FEEDS[feed].page_param).orderBy("ordinal")
     return [r["column_name"] for r in order.select("column_name").collect()]
 
 
@@ -62,16 +83,32 @@ def published_catalog(pages: DataFrame, feed: str = "catalog", at: datetime | st
 
     Returns (rows, header) where header maps each flattened column to the
     name written in the file.  With ``with_order`` the rows keep
-    ``_page_no`` and ``position`` for sorting.
+    ``_page_no`` and ``position`` for sorting.  Fields of the feed's
+    specification that no record has are null; fields it doesn't know are
+    kept as text.  Without a passing run, or with one that lists no product,
+    the catalog is empty.
     """
-    run_pages = _run_pages(pages, feed).withColumn("_page_no",
-                                                   feeds.url_number(ORDER_PARAM[feed]))
-    flat = feeds.flatten_records(
-        feeds.unwrap_records(run_pages, keep=("_page_no",)), FEED_SCHEMA[feed])
-    dotted = {n.replace(".", "_"): n for n in _first_seen_names(run_pages, feed)}
-    fields = [c for c in dotted if c in flat.columns]
-    shaped = flat.select(*ORDER_COLUMNS, *fields)
-    curated = curate_catalog(shaped, at)
+    run_id = F.lit(latest_passing_run(pages, feed)).cast("bigint")
+    chosen = pages.where((F.col("feed") == feed) & (F.col("run_id") == run_id))
+    return _catalog_of(chosen, feed, at, with_order, absent_too=True)
+
+
+def _catalog_of(run_pages: DataFrame, feed: str, at: datetime | str | None,
+                with_order: bool, absent_too: bool) -> tuple[DataFrame, dict[str, str]]:
+    """``published_catalog`` of one run; ``absent_too`` adds known fields that no record has, as null."""
+    run_pages = run_pages.withColumn("_page_no",
+                                                   feeds.url_number(FEEDS[feed].page_param))
+    seen = _first_seen_names(run_pages, feed)
+    records = feeds.unwrap_records(run_pages, keep=("_page_no",))
+    unknown = _unknown_fields(seen, feed)
+    for column, name in unknown.items():
+        path = "$" + "".join(f"['{part}']" for part in name.replace("'", "").split("."))
+        records = records.withColumn(column, F.try_variant_get("record", path, "string"))
+    flat = feeds.flatten_records(records, FEEDS[feed].schema)
+    dotted = {n.replace(".", "_"): n for n in seen}
+    absent = [c for c in flat.columns if c not in dotted and c not in ORDER_COLUMNS] if absent_too or not seen else []
+    shaped = flat.select(*ORDER_COLUMNS, *[F.col(f"`{c}`") for c in [*(c for c in dotted if c in flat.columns), *absent]])
+    curated = curate_catalog(shaped, at, feed=FEEDS[feed])
     if not with_order:
         curated = curated.drop(*ORDER_COLUMNS)
     header = {c: (dotted[c] if c in dotted and c not in RENAMED_LEAVES else c)
@@ -97,17 +134,17 @@ def publish_feed(
     the run, and the rows fetched and written (observed during the write).
     """
     stamp = at if isinstance(at, str) else ingestion_stamp(at)
-    run = feeds.latest_passing_run(pages, feed).first()
-    if run is None:
+    run_id = latest_passing_run(pages, feed)
+    if run_id is None:
         return PublishResult(None, None, 0, 0)
-    chosen = pages.where(F.col("run_id") == run["run_id"])
-    curated, header = published_catalog(chosen, feed, stamp, with_order=True)
+    chosen = pages.where((F.col("feed") == feed) & (F.col("run_id") == run_id))
+    curated, header = _catalog_of(chosen, feed, stamp, with_order=True, absent_too=False)
     curated, written = observe_rows(curated)
     target = f"{bucket.rstrip('/')}/{prefix.strip('/')}/{file_name}"
     names = [header[c] for c in curated.columns if c not in ORDER_COLUMNS]
     write_csv_object(curated, spark, target, order_by=list(ORDER_COLUMNS), header=names)
-    fetched = feeds.unwrap_records(chosen.where(F.col("feed") == feed)).count()
-    return PublishResult(target, run["run_id"], int(fetched), int(written.get["rows"]))
+    fetched = feeds.unwrap_records(chosen).count()
+    return PublishResult(target, run_id, int(fetched), int(written.get["rows"]))
 
 
 def publish_catalog_feed(spark: SparkSession, pages: DataFrame, bucket: str,
@@ -141,7 +178,8 @@ def fetch_and_publish(
     The responses are written to ``landing_path`` (a feed-pages table, one
     row per request) before anything parses them, so no URL is requested
     twice even if Spark recomputes a stage.  A failed run is landed for the
-    record but publishes nothing; the previous object stays.
+    record, publishes nothing and raises with the first page that failed and
+    why; the previous object stays.
     """
     started = datetime.now(timezone.utc)
     run_id = int(started.timestamp() * 1_000_000)
@@ -154,4 +192,7 @@ def fetch_and_publish(
         F.coalesce("status", F.lit(599)).alias("status"), "content_type", "body", "error")
     landed.write.mode("append").parquet(landing_path)
     pages = spark.read.parquet(landing_path).where(F.col("run_id") == run_id)
+    failed = failures(pages).first()
+    if failed is not None:
+        raise RuntimeError(f"{failed['url']} failed: {failed['reason']} (status {failed['status']})")
     return publish_feed(spark, pages, bucket, feed, prefix, file_name, at)

@@ -26,7 +26,7 @@ from shelfwise.operators import (
 )
 from shelfwise.plans import catalog_jobs, inventory_load, publish
 from shelfwise.sources import csv_objects, feeds, targets
-from shelfwise.tables import read_table, spread
+from shelfwise.tables import read_table
 
 
 def curate_product_records(spark: SparkSession, root: str) -> DataFrame:
@@ -233,7 +233,7 @@ def duplicate_product_clusters(spark, root):
 # Feed pages.
 
 def _pages(spark, root):
-    return spread(read_table(spark, root, "feed_pages"))
+    return read_table(spark, root, "feed_pages")
 
 
 def quarantine_feed_pages(spark, root):
@@ -279,7 +279,7 @@ def publish_store_feed(spark, root):
 # Inventory objects.
 
 def _objects(spark, root):
-    return spread(read_table(spark, root, "inventory_files"))
+    return read_table(spark, root, "inventory_files")
 
 
 def csv_cells(spark, root):
@@ -382,7 +382,8 @@ def export_curated_csv(spark, root):
 
 def merge_catalog_snapshot(spark, root):
     """The current-catalog table after merging every night in order, in one pass."""
-    return catalog_jobs.merge_catalog_snapshot(_records(spark, root))
+    target = f"{checkpoint_dir(spark)}/current_catalog-{uuid.uuid4().hex}"
+    return catalog_jobs.merge_catalog_snapshot(spark, _records(spark, root), target)
 
 
 # Approximate, similarity and learned queries.

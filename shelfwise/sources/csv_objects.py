@@ -5,15 +5,17 @@ body is split into records and fields inside the JVM with two regular
 expressions, so parsing runs in whole-stage code on every executor, one
 object per row, with no shuffle:
 
-* a record is a run of quoted blocks (``"..."``, which may hold commas,
-  newlines and doubled quotes) and unquoted text up to LF, or CRLF, outside
-  quotes;
-* a field is a quoted block or unquoted text up to the next comma.
+* a field that begins with a quote is quoted up to the closing one and may
+  hold commas, newlines and doubled quotes; any other field runs to the next
+  comma or line end, and a quote inside it is ordinary text;
+* a record is fields parted by commas up to LF or CRLF.
 
 Possessive quantifiers keep the regex engine from recursing per character,
 so long quoted texts do not exhaust its stack.  The first non-blank record
 is the header; whitespace-only lines are skipped; a leading byte-order mark
 is removed.  A field equal to one of pandas' default null tokens is null.
+A quote that is never closed swallows the rest of its object; that record is
+quarantined and never loaded.
 """
 
 from __future__ import annotations
@@ -43,12 +45,17 @@ INVENTORY_TYPES = {
     "last_updated": "STRING",
 }
 
-RECORD_PATTERN = '((?:"[^"]*+"|[^"\\n]++)*+)(?:\\n|$)'
-FIELD_PATTERN = '("(?:[^"]++|"")*+"|[^,]*+),'
+_QUOTED = '"(?:[^"]++|"")*+'
+_FIELD = '(?:' + _QUOTED + '(?:"[^,\\n]*+|\\z)|(?!")[^,\\n]*+)'
+_RECORD = _FIELD + "(?:," + _FIELD + ")*+"
+RECORD_PATTERN = "(" + _RECORD + ")(?:\\n|\\z)"
+# Fields follow a comma; one is put before the first.
+FIELD_PATTERN = ",(" + _FIELD + ")"
+UNCLOSED_PATTERN = "^(?:" + _FIELD + ",)*+" + _QUOTED + "\\z"
 BLANK_PATTERN = "^" + WHITESPACE_CLASS + "*$"
 # Blank lines, then the first record.
 HEADER_PATTERN = ("^(?:" + WHITESPACE_CLASS.replace("\\n", "") + "*\\n)*+"
-                  + '((?:"[^"]*+"|[^"\\n]++)*+)')
+                  + "(" + _RECORD + ")")
 
 BIGINT_PATTERN = "^[+-]?[0-9]+$"
 DOUBLE_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
@@ -65,14 +72,15 @@ def _records(body: Column) -> Column:
 
 def _fields(record: Column) -> Column:
     """Unquoted fields of one record (a trailing comma gives a final empty field)."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, _unquote_field)
 
 
 def _unquote_field(f: Column) -> Column:
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(f)
+    """A quoted field's text, followed by whatever stands after its closing quote."""
+    parts = "(?s)^" + _QUOTED.replace('"', '"(', 1) + ')"?(.*)$'
+    inner = F.replace(F.regexp_extract(f, parts, 1), F.lit('""'), F.lit('"'))
+    return F.when(f.startswith('"'), F.concat(inner, F.regexp_extract(f, parts, 2))).otherwise(f)
 
 
 def _nullify(value: Column) -> Column:
@@ -80,10 +88,11 @@ def _nullify(value: Column) -> Column:
 
 
 def parse_objects(objects: DataFrame, keep: Sequence[str] = ("object_id",)) -> DataFrame:
-    """Per object: ``keep`` columns, ``empty``, ``header`` (raw names) and ``records``.
+    """Per object: ``keep`` columns, ``empty``, ``unclosed``, ``header`` (raw names) and ``records``.
 
     ``records`` is an array of field arrays, one per data record in order;
-    ``empty`` marks a zero-byte body, which has no header.
+    ``empty`` marks a zero-byte body, which has no header, and ``unclosed``
+    one whose last record has a quote that is never closed.
     """
     base = objects.select(*keep, (F.length("body") == 0).alias("empty"), "body")
     parsed = with_once(base, _recs=_records(F.col("body"))).drop("body")
@@ -92,9 +101,16 @@ def parse_objects(objects: DataFrame, keep: Sequence[str] = ("object_id",)) -> D
         parsed,
         header=F.when(F.size("_recs") > 0, _fields(F.element_at("_recs", 1))),
         records=F.transform(rest, _fields),
+        unclosed=F.coalesce(F.get("_recs", F.size("_recs") - 1).rlike(UNCLOSED_PATTERN), F.lit(False)),
     ).drop("_recs")
 
 
+def _accepted(position: Column, fields: Column) -> Column:
+    """Whether a data record, by its 0-based position, is whole and no longer than the header."""
+    cut_off = F.col("unclosed") & (position == F.size("records") - 1)
+    return ~cut_off & (F.size(fields) <= F.size("header"))
+
+
 def csv_cells(objects: DataFrame) -> DataFrame:
     """One row per field of every data record, with the raw header of its position."""
     parsed = parse_objects(objects)
@@ -212,26 +228,27 @@ def detect_header_collisions(objects: DataFrame) -> DataFrame:
 
 
 def quarantine_inventory_rows(objects: DataFrame) -> DataFrame:
-    """Zero-byte objects and records with more fields than their header."""
+    """Zero-byte objects, records with more fields than their header, and records cut off by an unclosed quote."""
     parsed = parse_objects(objects, keep=("object_id", "object_key"))
     empty = parsed.where("empty").select(
         "object_id", "object_key", F.lit(None).cast("bigint").alias("record_no"),
         F.lit(None).cast("int").alias("field_count"), F.lit(None).cast("int").alias("header_count"),
         F.lit("empty_object").alias("reason"))
     recs = parsed.where(F.col("header").isNotNull()).select(
-        "object_id", "object_key", F.size("header").alias("header_count"),
-        F.posexplode("records").alias("r", "fields"))
-    extra = recs.where(F.size("fields") > F.col("header_count")).select(
+        "object_id", "object_key", F.size("header").alias("header_count"), "unclosed",
+        F.size("records").alias("n"), F.posexplode("records").alias("r", "fields"))
+    cut_off = F.col("unclosed") & (F.col("r") == F.col("n") - 1)
+    extra = recs.where(cut_off | (F.size("fields") > F.col("header_count"))).select(
         "object_id", "object_key", (F.col("r") + 1).cast("bigint").alias("record_no"),
         F.size("fields").cast("int").alias("field_count"),
-        F.col("header_count").cast("int").alias("header_count"), F.lit("extra_fields").alias("reason"))
+        F.col("header_count").cast("int").alias("header_count"), F.when(cut_off, "unclosed_quote").otherwise("extra_fields").alias("reason"))
     return empty.unionByName(extra)
 
 
 def inventory_load_audit(objects: DataFrame) -> DataFrame:
     """Per object: data records, quarantined records, rows loaded, and emptiness."""
     parsed = parse_objects(objects, keep=("object_id", "object_key"))
-    n_extra = F.size(F.filter("records", lambda r: F.size(r) > F.size(F.col("header"))))
+    n_extra = F.size(F.filter("records", lambda r, i: ~_accepted(i, r)))
     return parsed.select(
         "object_id", "object_key",
         F.size("records").cast("bigint").alias("n_records"),
@@ -263,8 +280,10 @@ def data_records(objects: DataFrame, keep: Sequence[str] = ("object_id",)) -> Da
     """
     parsed = parse_objects(objects, keep=keep).where(F.col("header").isNotNull())
     names = F.transform("header", clean_name_expr)
-    recs = parsed.select(*keep, names.alias("names"), F.posexplode("records").alias("r", "fields"))
-    return recs.where(F.size("fields") <= F.size("names")).select(
+    accepted = F.filter(F.transform("records", lambda r, i: F.when(_accepted(i, r), F.struct(i.alias("r"), r.alias("fields")))),
+                        lambda r: r.isNotNull())
+    recs = parsed.select(*keep, names.alias("names"), F.inline(accepted))
+    return recs.select(
         *keep, (F.col("r") + 1).cast("bigint").alias("record_no"), "names",
         F.transform("fields", _nullify).alias("fields"))
 
@@ -294,7 +313,7 @@ def typed_rows(records: DataFrame, types: dict[str, str], keep: Sequence[str] =
             c = F.lower(v) == "true"
             c = F.when(v.isNotNull(), c)
         else:
-            c = v.cast(kind.lower())
+            c = v.try_cast(kind.lower())
         cols.append(c.alias(name))
     return records.select(*keep, *cols)
 

@@ -12,6 +12,8 @@ is split by page across the cluster with no shuffle.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,20 +50,35 @@ STORE_RECORD_SCHEMA = _struct(
     ("image", S), ("rating", _struct(("rate", D), ("count", L))),
 )
 
-# A body holds one JSON value and nothing after it: an object or a list must
-# close with its own bracket at the end of the text, a scalar must fill it.
-# (The parser itself stops after the first complete value.)
-WHOLE_VALUE_PATTERN = (
-    "(?s)^[ \\t\\r\\n]*(?:\\{.*\\}|\\[.*\\]"
-    "|\"(?:[^\"\\\\]|\\\\.)*+\"|-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-    "|true|false|null)[ \\t\\r\\n]*$"
-)
+@dataclass(frozen=True)
+class FeedSpec:
+    """What sets one product feed apart."""
+
+    #: Fields of a record, nested objects as structs.
+    schema: T.StructType
+    #: Field (nested: parent.child) -> column of the curated catalog.
+    columns: Mapping[str, str]
+    #: URL parameter that orders a run's pages.
+    page_param: str
+
+
+CATALOG_FEED = FeedSpec(CATALOG_RECORD_SCHEMA, {
+    "id": "product_id", "rating": "rating_rate", "stock": "rating_count"}, "skip")
+STORE_FEED = FeedSpec(STORE_RECORD_SCHEMA, {
+    "id": "product_id", "rating.rate": "rating_rate", "rating.count": "rating_count"}, "page")
+FEEDS = {"catalog": CATALOG_FEED, "store": STORE_FEED}
+
+# The parser stops after the first complete value.  Put into a list before a
+# final zero, a body is one whole value exactly if the list has two elements.
+WHOLE_VALUE = "try_parse_json(concat('[', body, '\\n,0]'))"
 
 FAILURE_REASONS = ("http_error", "no_body", "invalid_json", "bad_shape", "null_products")
 
 
-def _list_of_objects(schema: Column) -> Column:
-    return schema.startswith("ARRAY<OBJECT<") | (schema == "ARRAY<VOID>")
+def _list_of_objects(value: str) -> Column:
+    """Whether a VARIANT is a list whose every element is an object; an empty list is one."""
+    return F.coalesce(F.expr(
+        f"forall(try_variant_get({value}, '$', 'array<variant>'), x -> coalesce(schema_of_variant(x), '') LIKE 'OBJECT<%')"), F.lit(False))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -73,18 +90,20 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ``products`` holding an object or a list of objects), null_products.
     ``shape`` is 'list', 'wrapped_list' or 'wrapped_object' for usable pages.
     """
-    parsed = with_once(pages, doc=F.when(F.col("body").rlike(WHOLE_VALUE_PATTERN),
-                                         F.expr("try_parse_json(body)")))
+    parsed = with_once(pages, _listed=F.expr(WHOLE_VALUE))
+    parsed = with_once(parsed, doc=F.expr(
+        "CASE WHEN size(variant_get(_listed, '$', 'array<variant>')) = 2 THEN variant_get(_listed, '$[0]') END")).drop("_listed")
     parsed = with_once(parsed, _top=F.expr("schema_of_variant(doc)"),
                        _products=F.expr("variant_get(doc, '$.products')"))
-    parsed = with_once(parsed, _inner=F.expr("schema_of_variant(_products)"),
+    parsed = with_once(parsed, _inner=F.expr("schema_of_variant(_products)"), _list=_list_of_objects("doc"),
+                       _inner_list=_list_of_objects("_products"),
                        _null_products=F.expr("is_variant_null(_products)"))
     top, inner, products = F.col("_top"), F.col("_inner"), F.col("_products")
     is_object = top.startswith("OBJECT<")
     shape = (
-        F.when(_list_of_objects(top), "list")
+        F.when(F.col("_list"), "list")
         .when(is_object & products.isNotNull() & inner.startswith("OBJECT<"), "wrapped_object")
-        .when(is_object & products.isNotNull() & _list_of_objects(inner), "wrapped_list")
+        .when(is_object & products.isNotNull() & F.col("_inner_list"), "wrapped_list")
     )
     reason = (
         F.when(F.col("status") >= 400, "http_error")
@@ -94,7 +113,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(shape.isNull(), "bad_shape")
     )
     return (parsed.withColumn("shape", shape).withColumn("reason", reason)
-            .drop("_top", "_products", "_inner", "_null_products"))
+            .drop("_top", "_products", "_inner", "_list", "_inner_list", "_null_products"))
 
 
 def quarantine_feed_pages(pages: DataFrame) -> DataFrame:

@@ -17,22 +17,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     pushdown available to every job built on top.
     """
     return spark.read.parquet(table_path(root, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table of heavy rows (whole documents) over the cluster's cores.
-
-    A few large Parquet files can scan as fewer partitions than there are
-    cores, which would leave parsing to a handful of tasks.  Only then are
-    the rows redistributed round-robin; a scan that is already wide enough
-    is returned untouched, so large inputs pay no extra shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (such as Spark Connect) keep the scan as it is.
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores)

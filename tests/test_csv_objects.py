@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 
 import pytest
@@ -243,3 +244,35 @@ def test_random_objects_match_python_csv(spark):
     objs = spark.createDataFrame(rows, OBJ_SCHEMA)
     got = sorted([tuple(r) for r in C.csv_cells(objs).collect()], key=repr)
     assert got == _brute_cells(objs.collect())
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_bare_quotes_match_python_csv(spark, seed):
+    """Made-up objects whose quotes stand anywhere: in plain fields, after closing quotes, doubled."""
+    rng = random.Random(seed)
+    bodies = []
+    for i in range(250):
+        lines = ["a,b,c"]
+        for _ in range(rng.randrange(1, 5)):
+            fields = []
+            for _ in range(3):
+                plain = "".join(rng.choices(['x', '12"', ' ruler', '""', ' ', "é"], k=rng.randrange(1, 4)))
+                inner = "".join(rng.choices(["y", ",", "\n", '""', " "], k=rng.randrange(0, 5)))
+                fields.append(rng.choice([plain.lstrip('"') or "p", f'"{inner}"', f'"{inner}"{rng.choice(["t", " u", "v" + chr(34) + "w"])}']))
+            lines.append(",".join(fields))
+        bodies.append((i, "k", rng.choice(["\n", "\r\n"]).join(lines)))
+    objs = spark.createDataFrame(bodies, OBJ_SCHEMA)
+    assert sorted([tuple(r) for r in C.csv_cells(objs).collect()], key=repr) == _brute_cells(objs.collect())
+
+
+def test_unclosed_quote_is_quarantined(spark):
+    objs = spark.createDataFrame([(1, "k", 'a,b\n1,2\n3,"never closed\n5,6\n')], OBJ_SCHEMA)
+    assert [(r.reason, r.record_no) for r in C.quarantine_inventory_rows(objs).collect()] == [("unclosed_quote", 2)]
+    assert [(r.n_records, r.n_quarantined, r.n_loaded) for r in C.inventory_load_audit(objs).collect()] == [(2, 1, 1)]
+    assert [r.record_no for r in C.data_records(objs).collect()] == [1]
+
+
+def test_bad_cell_becomes_null_and_keeps_its_row(spark):
+    objs = spark.createDataFrame([(1, "k", "product id,qty on-hand\n1,five\n99999999999999999999,2\n3,4\n")], OBJ_SCHEMA)
+    rows = C.load_rows(objs, types={"product_id": "BIGINT", "qty_on_hand": "BIGINT"})
+    assert [tuple(r) for r in rows.collect()] == [(1, None), (None, 2), (3, 4)]

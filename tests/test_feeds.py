@@ -3,6 +3,8 @@
 import json
 from collections import defaultdict
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,3 +213,27 @@ def test_page_queries_match_reference_sql(spark, data_dir, folder):
     assert_same(feeds.land_feed_records(pages), feeds.LAND_FEED_RECORDS_SQL, root)
     assert_same(feeds.record_key_order(pages), feeds.FEED_COLUMN_ORDER_SQL, root)
     assert_same(feeds.feed_schema_drift(pages), feeds.FEED_SCHEMA_DRIFT_SQL, root)
+
+
+@pytest.mark.parametrize("body,reason", [
+    ("[null]", "bad_shape"), ('[{"id":1},null]', "bad_shape"), ('{"products":[null]}', "bad_shape"),
+    ('{"products":[{"id":1},2]}', "bad_shape"), ("[]", None), ("[{}]", None), ('{"products":[]}', None),
+    ('[{"id":1}] [{"id":2}]', "invalid_json"), ("[[1]] , [[2]]", "invalid_json"), ("1,2", "invalid_json"),
+    ("", "invalid_json"), (" ", "invalid_json"), ('[{"id":1}', "invalid_json"), ('[{"id":1}]]', "invalid_json"),
+    (' [{"id":1}]\n', None), ("7", "bad_shape"), ('"text"', "bad_shape")])
+def test_whole_text_is_validated(spark, body, reason):
+    pages = spark.createDataFrame([(1, 1, "catalog", "u", 200, body)],
+                                  "response_id bigint, run_id bigint, feed string, url string, status int, body string")
+    assert feeds.parse_pages(pages).first()["reason"] == reason
+
+
+def test_publishing_an_empty_run_gives_an_empty_catalog(spark):
+    """Made-up runs: one without products, and none that passes."""
+    from shelfwise.plans.publish import published_catalog
+
+    schema = "response_id bigint, run_id bigint, feed string, url string, requested_at timestamp, status int, body string"
+    when = datetime(2026, 3, 1)
+    empty = spark.createDataFrame([(1, 1, "catalog", "u?skip=0", when, 200, '{"products": []}')], schema)
+    for pages in (empty, empty.where("false")):
+        rows, header = published_catalog(pages)
+        assert rows.count() == 0 and {"product_id", "price", "category", "rating_rate", "brand"} <= set(rows.columns)
