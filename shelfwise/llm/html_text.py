@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.checkpoints import checkpoint_dir
 from shelfwise.llm.rows import per_text
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -163,12 +164,14 @@ def templates(pages: DataFrame) -> DataFrame:
         return lambda html: pa.array([_tokens(h) for h in html.to_pylist()], kind)
 
     tokens = per_text(start, "array<struct<path: string, times: int, said: bigint>>")
+    checkpoint_dir(pages.sparkSession)
+    # A few small rows per host, read twice below: kept, so that pages are parsed once.
     each = pages.select(host(F.col("url")).alias("host"), F.xxhash64("url", "html").alias("page"), tokens(F.col("html")).alias("tokens")).where(
         F.col("host").isNotNull()).select("host", "page", F.explode("tokens").alias("t"))
     vectors = each.groupBy("host", F.col("t.path").alias("path")).agg(
         F.count("*").alias("pages"), F.max("t.times").alias("times"),
         F.sum(F.xxhash64("page", "t.times").cast("decimal(38,0)")).alias("vector"),
-        F.min("t.said").alias("low"), F.max("t.said").alias("high"), F.approx_count_distinct("t.said").alias("texts"))
+        F.min("t.said").alias("low"), F.max("t.said").alias("high"), F.approx_count_distinct("t.said").alias("texts")).checkpoint()
     classes = vectors.groupBy("host", "vector").agg(
         F.max("pages").alias("pages"), F.max("times").alias("times"),
         F.collect_list(F.struct("path", ((F.col("low") == F.col("high")) & (F.col("high") > 0)).alias("same"))).alias("members"))
