@@ -23,7 +23,7 @@ from shelfwise.llm.rows import per_text, slices, words_of
 WINDOW, STRIDE = 40, 20
 _HIDDEN, _INPUTS, _GRAM = 8, 4, 4
 #: Words a task keeps the inputs of.
-_KEPT = 400_000
+_KEPT = 150_000
 
 
 class Inputs(dict):
