@@ -24,17 +24,24 @@ def text_bytes(texts: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+_PART_BYTES = 4_000_000
+
+
 def per_text(function: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[[Column], Column]:
     """A column function over whole texts, evaluated on Arrow batches.
 
     ``function()`` is called once per task and returns what maps one batch of
-    texts to one batch of results; models are unpacked there once.
+    texts to one batch of results; models are unpacked there once.  Large
+    batches are handed over in parts of about ``_PART_BYTES``, which bounds what
+    a worker holds besides the batch itself.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of_batch = function()
         for batch in batches:
-            yield of_batch(batch)
+            rows = max(1, len(batch) * _PART_BYTES // max(batch.nbytes, 1))
+            yield pa.concat_arrays([of_batch(batch.slice(i, rows)) for i in range(0, max(len(batch), 1), rows)])
+            pa.default_memory_pool().release_unused()
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, returnType=returns)
