@@ -24,7 +24,7 @@ from shelfwise.operators import (
     reviews,
     similarity,
 )
-from shelfwise.plans import catalog_jobs, inventory_load, publish
+from shelfwise.plans import catalog_jobs, inventory_load, publish, table_load
 from shelfwise.sources import csv_objects, feeds, targets
 from shelfwise.tables import read_table
 
@@ -367,6 +367,12 @@ def inventory_catalog_reconcile(spark, root):
     return inventory.inventory_catalog_reconcile(_latest_stock(spark, root), _latest(spark, root))
 
 
+def inventory_price_vs_catalog(spark, root):
+    """Every unit price in the exports beside the catalog price in force at upload."""
+    rows = inventory_load.inventory_rows(_objects(spark, root), keep=("object_id", "uploaded_at", "record_no"))
+    return inventory.inventory_price_vs_catalog(rows, _records(spark, root))
+
+
 def resolve_db_targets(spark, root):
     """Host, port, table and address each configured target connects to."""
     return targets.resolve_db_targets(read_table(spark, root, "db_targets"))
@@ -380,6 +386,20 @@ def export_curated_csv(spark, root):
     return catalog_jobs.export_curated_csv(spark, _records(spark, root), path)
 
 
+def load_curated_export(spark, root):
+    """The table that a load of the exported catalog files fills."""
+    base = f"{checkpoint_dir(spark)}/load_curated_export-{uuid.uuid4().hex}"
+    exported = catalog_jobs.export_curated_csv(spark, _records(spark, root), f"{base}/export")
+    table_load.load_curated_export(spark, f"{base}/export", exported.schema, base)
+    return spark.read.parquet(f"{base}/etl_output")
+
+
+def catalog_change_feed(spark, root):
+    """Per night, the products inserted, updated or deleted since the night before."""
+    path = f"{checkpoint_dir(spark)}/catalog_changes-{uuid.uuid4().hex}"
+    return catalog_jobs.write_catalog_changes(spark, _records(spark, root), path)
+
+
 def merge_catalog_snapshot(spark, root):
     """The current-catalog table after merging every night in order, in one pass."""
     target = f"{checkpoint_dir(spark)}/current_catalog-{uuid.uuid4().hex}"

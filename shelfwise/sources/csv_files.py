@@ -10,6 +10,9 @@ driver.  A caller that knows the schema passes it and skips the extra pass.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,8 @@ from shelfwise.sources.csv_objects import BLANK_PATTERN, NULL_TOKENS, infer_type
 _TYPES = {"BIGINT": T.LongType(), "DOUBLE": T.DoubleType(), "BOOLEAN": T.BooleanType(),
           "STRING": T.StringType()}
 
+_OVERFLOW = "_overflow"
+
 
 def _choose(row, i: int) -> str:
     if row["_n"] == 0:
@@ -52,44 +57,64 @@ def header_names(raw: list[str | None]) -> list[str]:
     return names
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multiline: bool = True) -> DataFrame:
-    """Read headed, comma-separated files at ``path``.
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path`` in groups of equal first lines; one group with ``path`` itself if there is only one."""
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header")
+    if groups.count() < 2:
+        return [[path]]
+    return [[unquote(f) for f in r["files"]] for r in groups.collect()]
 
-    Quoted fields may hold commas, doubled quotes and (with ``multiline``)
-    newlines; short rows are padded with nulls; whitespace-only lines are
-    skipped.  ``multiline`` stops Spark from splitting a file, so a caller
-    with one huge file and no embedded newlines should pass ``False``.
-    """
+
+def _read_texts(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
+    """Files with one header as text columns, missing values as null, and whether a row is too long."""
     reader = (spark.read.option("header", "true").option("escape", '"')
               .option("multiLine", str(multiline).lower()).option("mode", "PERMISSIVE")
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
               .option("nullValue", "\u0000"))
-    first = reader.option("header", "false").csv(path).first()
+    first = reader.option("header", "false").csv(paths).first()
     if first is None:
-        raise ValueError(f"{path} holds no header")
+        raise ValueError(f"{paths[0]} holds no header")
     names = header_names(list(first))
     # One spare column catches rows longer than the header, which Spark would
     # otherwise truncate silently.
-    overflow = "_overflow"
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in names]
-                               + [T.StructField(overflow, T.StringType())])
+                               + [T.StructField(_OVERFLOW, T.StringType())])
     raw = (reader.option("header", "true").schema(text_schema)
-           .option("enforceSchema", "true").csv(path))
+           .option("enforceSchema", "true").csv(paths))
     # A whitespace-only line parses as one blank field followed by missing ones.
     blank = q(names[0]).rlike(BLANK_PATTERN)
     for c in names[1:]:
         blank = blank & q(c).isNull()
-    texts = raw.where(~blank).select(
+    return raw.where(~blank).select(
         *[F.when(q(c).isin(*NULL_TOKENS), None).otherwise(q(c)).alias(c) for c in names],
-        q(overflow).isNotNull().alias(overflow))
+        q(_OVERFLOW).isNotNull().alias(_OVERFLOW))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             multiline: bool = True) -> DataFrame:
+    """Read headed, comma-separated files at ``path``.
+
+    Quoted fields may hold commas, doubled quotes and (with ``multiline``)
+    newlines; short rows are padded with nulls; whitespace-only lines are
+    skipped.  Values go to columns by header name, so files may order their
+    columns differently; a column that a file lacks is null in its rows.
+    ``schema`` names columns as the headers do.  ``multiline`` stops Spark
+    from splitting a file, so a caller with one huge file and no embedded
+    newlines should pass ``False``.
+    """
+    parts = [_read_texts(spark, files, multiline) for files in _files_by_header(spark, path)]
+    texts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    names = [c for c in texts.columns if c != _OVERFLOW]
+    overflow = _OVERFLOW
     if schema is not None:
         long_row = texts.where(overflow).select(F.lit(1)).first()
         if long_row is not None:
             raise ValueError(f"{path} has a row with more fields than its header")
-        return texts.select(*[q(c).cast(f.dataType).alias(f.name)
-                              for c, f in zip(names, schema.fields)])
+        return texts.select(*[q(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     aggs = [F.count("*").alias("_n"), F.count_if(overflow).alias("_long")]
     for i, c in enumerate(names):
         for a in infer_type_aggs(q(c)):

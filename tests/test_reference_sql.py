@@ -3,7 +3,7 @@
 import pytest
 
 from shelfwise import queries as Q
-from shelfwise.operators import products, quality, reports, reviews
+from shelfwise.operators import inventory, products, quality, reports, reviews
 from shelfwise.plans import catalog_jobs
 from tests.compare import assert_same
 
@@ -44,6 +44,8 @@ CASES = {
     "sku_conflicts": (Q.sku_conflicts, quality.SKU_CONFLICTS_SQL),
     "barcode_conflicts": (Q.barcode_conflicts, quality.BARCODE_CONFLICTS_SQL),
     "merge_catalog_snapshot": (Q.merge_catalog_snapshot, catalog_jobs.MERGE_CATALOG_SNAPSHOT_SQL),
+    "catalog_change_feed": (Q.catalog_change_feed, catalog_jobs.CATALOG_CHANGES_SQL),
+    "inventory_price_vs_catalog": (Q.inventory_price_vs_catalog, inventory.INVENTORY_PRICE_VS_CATALOG_SQL),
     "category_price_index": (Q.category_price_index, products.CATEGORY_PRICE_INDEX_SQL),
 }
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import products, reports
+from shelfwise.operators import inventory, products, reports
 from shelfwise.operators.catalog import curate_product_records
 from shelfwise.plans.inventory_load import INVENTORY_TYPES, inventory_rows
 from shelfwise.streaming import inventory as inv_streams
@@ -155,3 +155,16 @@ def test_compacted_logs_equal_batch_as_data_keeps_arriving(spark, records, scrat
         products.latest_product_state(records))
     assert _rows(rec_streams.read_tier_counts(spark, f"{scratch_dir}/tiers/out")) == _rows(
         reports.tier_counts_by_category(curate_product_records(records, AT)))
+
+
+def test_stream_inventory_value_ignores_the_order_of_arrival(spark, small, scratch_dir):
+    objects = read_table(spark, small, "inventory_files")
+    for order in ("object_id", "body"):
+        base = f"{scratch_dir}/value-{order}"
+        _run(inv_streams.stream_inventory_value, _land(spark, objects, order, f"{base}/in", files=6, per_batch=3), base)
+        assert_same(inv_streams.read_inventory_value(spark, f"{base}/out"), inventory.CURRENT_INVENTORY_VALUE_SQL, small)
+    # Late files land after a snapshot; the restarted stream goes on from it.
+    inv_streams.compact_inventory_value(spark, f"{base}/out")
+    objects.write.mode("append").parquet(f"{base}/in")
+    _run(inv_streams.stream_inventory_value, spark.readStream.schema(objects.schema).parquet(f"{base}/in"), base)
+    assert_same(inv_streams.read_inventory_value(spark, f"{base}/out"), inventory.CURRENT_INVENTORY_VALUE_SQL, small)

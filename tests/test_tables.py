@@ -1,12 +1,14 @@
 """Reading CSV files and cleansing any table, then loading it."""
 
+import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import cleanse_table, normalize_column_names, trim_strings
-from shelfwise.plans.table_load import load_csv_to_table
+from shelfwise.plans.catalog_jobs import export_curated_csv
+from shelfwise.plans.table_load import load_csv_to_table, load_curated_export
 from shelfwise.sinks.csv import write_csv_folder
 from shelfwise.sources.csv_files import read_csv
 from shelfwise.sources.targets import DbTarget
@@ -135,3 +137,24 @@ def test_header_only_csv(spark, scratch_dir):
     assert df.count() == 0
     assert cleanse_table(df, AT).columns == ["first_name", "qty", "ingestion_timestamp"]
     assert cleanse_table(df, AT, passthrough_empty=True).columns == ["First Name", "Qty"]
+
+
+def test_files_are_read_by_header_name(spark, scratch_dir):
+    folder = f"{scratch_dir}/two exports"
+    os.makedirs(folder)
+    _write(folder, "a.csv", "id,name\n1,x\n")
+    _write(folder, "b.csv", "name,id\ny,2\n")
+    assert sorted(map(tuple, read_csv(spark, folder).select("id", "name").collect())) == [(1, "x"), (2, "y")]
+
+
+def test_exported_catalog_loads_into_a_table(spark, small, scratch_dir):
+    records = read_table(spark, small, "product_records")
+    exported = export_curated_csv(spark, records, f"{scratch_dir}/export", AT)
+    loads = [load_curated_export(spark, f"{scratch_dir}/export", exported.schema, scratch_dir, at=AT) for _ in range(2)]
+    table = spark.read.parquet(f"{scratch_dir}/etl_output")
+    assert loads == [exported.count()] * 2 and table.count() == sum(loads)
+    assert "discountpercentage" in table.columns
+    numbers = ["product_id", "price", "rating_count"]
+    want = exported.select(*numbers, "fetched_at", "meta_barcode")
+    got = table.distinct().select(*numbers, F.col("fetched_at").cast("timestamp"), "meta_barcode")
+    assert got.exceptAll(want).count() == 0 and want.distinct().exceptAll(got.distinct()).count() == 0
