@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 from functools import lru_cache
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -188,10 +190,14 @@ class Vocabulary:
         split = _splitter().findall
         words = [None if "  " in text else (" " + text).split(" ")[1:] for text in texts]
         known = self.words
-        new = {w for own in words if own for w in own[1:]}.difference(known)
+        used: set[str] = set()
+        for own in words:
+            if own:
+                used.update(own[1:])
+        new = used.difference(known)
         if len(known) + len(new) > _KEPT:
             # What this batch needs is looked up or encoded again.
-            new.update(w for own in words if own for w in own[1:])
+            new = used
             known.clear()
         short = {w: split(" " + w) for w in new if len(w) <= _SHORT}
         pieces = {p for own in short.values() for p in own}.difference(self.pieces)
@@ -207,13 +213,11 @@ class Vocabulary:
             if own:
                 for piece in split(own[0]):
                     out += self._piece(piece)
-                for word in own[1:]:
-                    ids = known.get(word)
-                    if ids is None:
-                        for piece in split(" " + word):
-                            out += self._piece(piece)
-                    else:
-                        out += ids
+                ids = list(map(known.get, own[1:]))
+                if None in ids:
+                    ids = [[t for piece in split(" " + word) for t in self._piece(piece)] if i is None else i
+                           for word, i in zip(own[1:], ids)]
+                out.extend(chain.from_iterable(ids))
             else:
                 for piece in split(text):
                     out += self._piece(piece)
@@ -253,9 +257,16 @@ def encode(ranks: bytes):
 
         def of_batch(texts: pa.Array) -> pa.Array:
             found: list[np.ndarray] = []
-            for a, b in slices(pc.binary_length(texts).fill_null(0).to_pylist(), 2_000_000):
-                some = [t or "" for t in texts[a:b].to_pylist()]
-                found += [np.array(ids, np.int32) for ids in words.encode_all(some)]
+            # Encoding makes no reference cycles, and searching its large tables for them is slow.
+            searched = gc.isenabled()
+            gc.disable()
+            try:
+                for a, b in slices(pc.binary_length(texts).fill_null(0).to_pylist(), 2_000_000):
+                    some = [t or "" for t in texts[a:b].to_pylist()]
+                    found += [np.array(ids, np.int32) for ids in words.encode_all(some)]
+            finally:
+                if searched:
+                    gc.enable()
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             return pa.ListArray.from_arrays(ends, np.concatenate([*found, np.zeros(0, np.int32)]))
 
