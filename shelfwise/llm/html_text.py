@@ -33,15 +33,24 @@ _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|"
     r"gdpr|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|"
     r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: What readers or other articles say, which may itself be marked up as articles.
+_OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies)(?:$|[\s_-])", re.IGNORECASE)
 #: A template needs pages that say so many different things, and its tokens this share of the pages.
 _LEAST_PAGES, _SHARE = 5, 0.9
 
 
 class _Element:
-    __slots__ = ("tag", "path", "furniture", "parts", "article")
+    __slots__ = ("tag", "path", "at", "above", "furniture", "hidden", "others", "article", "size", "parts")
 
-    def __init__(self, tag: str, path: str, furniture: bool, article: bool) -> None:
+    def __init__(self, tag: str, path: str, at: int, above: int, furniture: bool = False, hidden: bool = False,
+                 others: bool = False, article: bool = False) -> None:
         self.tag, self.path, self.furniture, self.article = tag, path, furniture, article
+        #: Places of the element and of the one around it in the page's list; references would make a cycle.
+        self.at, self.above = at, above
+        #: Inside an element that never holds an article; inside one for readers' or other articles' words.
+        self.hidden, self.others = hidden, others
+        #: Characters of text, without those of hidden elements.
+        self.size = 0
         #: Strings, elements, and None where a block begins or ends.
         self.parts: list = []
 
@@ -51,10 +60,25 @@ class _Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = _Element("", "", False, False)
+        self.root = _Element("", "", 0, 0)
         self.open = [self.root]
+        self.elements = [self.root]
         self.feed(html)
         self.close()
+        for element in reversed(self.elements[1:]):
+            self.elements[element.above].size += element.size
+        self._keep_wrappers()
+
+    def _keep_wrappers(self) -> None:
+        """Elements that are or hold the article are no furniture, whatever their names."""
+        kept = [e for e in self.elements if e.furniture and not e.hidden and e.size > (0.9 if e.others else 0.5) * self.root.size]
+        for is_main in (True, False):
+            found = [e for e in self.elements if e.article and not e.hidden and not e.others and (e.tag != "article") == is_main]
+            kept += [max(found, key=lambda e: e.size)] if found else []
+        for element in kept:
+            while element.at:
+                element.furniture = False
+                element = self.elements[element.above]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "p" or tag == "li":
@@ -67,12 +91,15 @@ class _Page(HTMLParser):
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
         names = " ".join(named.values())
         article = tag in ("article", "main") or named.get("role") == "main"
+        hidden = above.hidden or tag in _FURNITURE and tag != "form"
         furniture = tag in _FURNITURE or tag == "header" and not any(e.article for e in self.open) or (
             bool(names) and tag not in ("html", "body", "main") and bool(_FURNITURE_NAMES.search(names)))
+        others = above.others or furniture and bool(_OTHERS_NAMES.search(names))
         path = f"{above.path}/{tag}{'.' + names if names else ''}" if tag in _STRUCTURE else above.path
-        element = _Element(tag, path, furniture, article and not furniture)
+        element = _Element(tag, path, len(self.elements), above.at, furniture, hidden, others, article)
         above.parts.append(element)
         self.open.append(element)
+        self.elements.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _VOID:
@@ -89,6 +116,8 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag not in ("script", "style"):
             self.open[-1].parts.append(data)
+            if not self.open[-1].hidden:
+                self.open[-1].size += len(data.strip())
 
 
 def _walk(top: _Element, skip) -> tuple[list[_Element], str]:

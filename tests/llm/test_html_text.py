@@ -16,6 +16,16 @@ def test_page():
     assert main_text("<div><i>" * 5_000 + "deep") == "deep"
 
 
+def test_names_and_forms_around_an_article_do_not_drop_it():
+    story = "<h1>Tides</h1><p>The harbour fills twice a day.</p>"
+    for page in ('<div class="content has-sidebar"><article>%s</article><div class="sidebar">more</div></div>',
+                 '<article class="post category-social">%s<div class="share">tell others</div></article>',
+                 '<main><article class="post comments-open">%s</article></main>',
+                 '<form><div class="page with-menu">%s</div><nav>a menu</nav></form>',
+                 '<form><main>%s</main></form><section class="comments"><article>me too</article></section>'):
+        assert main_text(f"<body>{page % story}</body>") == "Tides The harbour fills twice a day."
+
+
 def test_unchanging_elements_of_a_host_are_left_out(spark):
     rows = [(i, f"https://H.example/{i}", PAGE % f'<div class="box">join us today</div><div class="lead">news {i}</div>') for i in range(8)]
     rows += [(20, "http://few.example/", PAGE % '<div class="box">join us today</div>'), (21, None, "<p>x</p>"), (None, "nohost", None), (None, "nohost", None)]
