@@ -80,6 +80,19 @@ class _Page(HTMLParser):
                 element.furniture = False
                 element = self.elements[element.above]
 
+    def said(self) -> list[int]:
+        """A hash of what each element says, made from those of the elements in it; 0 if it says nothing."""
+        hashes = [0] * len(self.elements)
+        for element in reversed(self.elements):
+            texts = []
+            for part in element.parts:
+                if isinstance(part, str):
+                    texts += [w.encode("utf-8", "replace") for w in [" ".join(part.split())] if w]
+                elif part and hashes[part.at]:
+                    texts.append(hashes[part.at].to_bytes(8))
+            hashes[element.at] = xxhash.xxh64_intdigest(b"\0".join(texts)) >> 1 if texts else 0
+        return hashes
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "p" or tag == "li":
             self._end(tag, _STRUCTURE)
@@ -137,34 +150,32 @@ def _walk(top: _Element, skip) -> tuple[list[_Element], str]:
 
 
 def _tokens(html: str | None) -> list[dict]:
-    """The page's structural elements: path, how often it occurs, and a hash of what the first says (0: nothing).
+    """The page and its structural elements: each path with each hash of what is said there (0: nothing).
 
-    Only articles and elements with a name of their own are hashed.
+    A path's first row has how often it occurs on the page, its other rows 0.
     """
-    found: dict[str, dict] = {}
-    if html:
-        for element in _walk(_Page(html).root, lambda e: False)[0]:
-            if element.tag in _STRUCTURE and element.tag != "body":
-                known = found.setdefault(element.path, {"path": element.path, "times": 0, "said": 0})
-                if not known["times"] and (element.article or "." in element.path.rsplit("/", 1)[-1]):
-                    text = _walk(element, lambda e: False)[1].encode("utf-8", "replace")
-                    known["said"] = xxhash.xxh64_intdigest(text) >> 1 if text else 0
-                known["times"] += 1
+    page = _Page(html or "")
+    said, found, first = page.said(), {}, {}
+    for element in page.elements:
+        if element.tag in _STRUCTURE or element is page.root:
+            row = found.setdefault((element.path, said[element.at]), {"path": element.path, "said": said[element.at], "times": 0})
+            first.setdefault(element.path, row)["times"] += 1
     return list(found.values())
 
 
-def main_text(html: str | None, furniture: frozenset[str] = frozenset()) -> str:
+def main_text(html: str | None, furniture: frozenset[tuple[str, int]] = frozenset()) -> str:
     """The article's text: blocks in page order joined by a space, white space collapsed.
 
     ``furniture`` has the paths of template elements that say the same on
-    every page.  A page without an article or main element is read from its
+    every page, with a hash of what they say.  A page without an article or main element is read from its
     body; a null or empty page gives an empty text.
     """
     if not html:
         return ""
+    page = _Page(html)
+    root, said = page.root, page.said() if furniture else []
     def skip(e: _Element) -> bool:
-        return e.furniture or e.path in furniture and e.tag in _STRUCTURE
-    root = _Page(html).root
+        return e.furniture or bool(said) and e.tag in _STRUCTURE and (e.path, said[e.at]) in furniture
     tops: list[_Element] = []
     todo = [root]
     while todo:
@@ -183,34 +194,29 @@ def host(url: Column) -> Column:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """One row per host with a template: host, slots and furniture (arrays of element paths).
+    """One row per host with a template: host and furniture, an array of element paths and hashes of what they say.
 
-    ``pages`` has url and html.  Pages are reduced to sums per host and path
-    before the shuffle, so a host with most of the pages costs no more than others.
+    ``pages`` has url and html.  Pages are reduced to counts per host, path and
+    text, so a host with most of the pages costs no more than others.
     """
     def start():
-        kind = pa.list_(pa.struct([("path", pa.string()), ("times", pa.int32()), ("said", pa.int64())]))
+        kind = pa.list_(pa.struct([("path", pa.string()), ("said", pa.int64()), ("times", pa.int32())]))
         return lambda html: pa.array([_tokens(h) for h in html.to_pylist()], kind)
 
-    tokens = per_text(start, "array<struct<path: string, times: int, said: bigint>>")
+    tokens = per_text(start, "array<struct<path: string, said: bigint, times: int>>")
     checkpoint_dir(pages.sparkSession)
-    # A few small rows per host, read twice below: kept, so that pages are parsed once.
-    each = pages.select(host(F.col("url")).alias("host"), F.xxhash64("url", "html").alias("page"), tokens(F.col("html")).alias("tokens")).where(
-        F.col("host").isNotNull()).select("host", "page", F.explode("tokens").alias("t"))
-    vectors = each.groupBy("host", F.col("t.path").alias("path")).agg(
-        F.count("*").alias("pages"), F.max("t.times").alias("times"),
-        F.sum(F.xxhash64("page", "t.times").cast("decimal(38,0)")).alias("vector"),
-        F.min("t.said").alias("low"), F.max("t.said").alias("high"), F.approx_count_distinct("t.said").alias("texts")).checkpoint()
-    classes = vectors.groupBy("host", "vector").agg(
-        F.max("pages").alias("pages"), F.max("times").alias("times"),
-        F.collect_list(F.struct("path", ((F.col("low") == F.col("high")) & (F.col("high") > 0)).alias("same"))).alias("members"))
-    whole = vectors.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max("texts").alias("texts"))
-    valid = classes.join(whole, "host").where(
-        (F.col("times") == 1) & (F.col("texts") >= _LEAST_PAGES) & (F.col("pages") >= _SHARE * F.col("all_pages")))
-    nested = valid.groupBy("host").agg(F.array_sort(F.flatten(F.collect_list("members"))).alias("members"))
-    def paths(same: bool) -> Column:
-        return F.transform(F.filter("members", lambda m: m.same == F.lit(same)), lambda m: m.path)
-    return nested.select("host", paths(False).alias("slots"), paths(True).alias("furniture"))
+    each = pages.select(host(F.col("url")).alias("host"), tokens(F.col("html")).alias("tokens")).where(
+        F.col("host").isNotNull()).select("host", F.inline("tokens"))
+    # Read three times below: kept, so that pages are parsed once.
+    texts = each.groupBy("host", "path", "said").agg(
+        F.count("*").alias("on"), F.count_if(F.col("times") > 0).alias("pages")).checkpoint()
+    paths = texts.groupBy("host", "path").agg(F.sum("pages").alias("pages"))
+    whole = texts.where("path = ''").groupBy("host").agg(F.sum("on").alias("all_pages"), F.count("*").alias("texts")).where(
+        F.col("texts") >= _LEAST_PAGES)
+    same = texts.where((F.col("said") != 0) & (F.col("on") >= _SHARE * _LEAST_PAGES)).drop("pages").join(paths, ["host", "path"]).where(
+        F.col("on") == F.col("pages"))
+    return same.join(whole, "host").where(F.col("pages") >= _SHARE * F.col("all_pages")).groupBy("host").agg(
+        F.collect_list(F.struct("path", "said")).alias("furniture"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -220,7 +226,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     elements alone.  Repeated rows stay repeated.
     """
     def run(html: pa.Array, furniture: pa.Array) -> pa.Array:
-        return pa.array([main_text(h, frozenset(f or ())) for h, f in zip(html.to_pylist(), furniture.to_pylist())], pa.string())
+        return pa.array([main_text(h, frozenset((e["path"], e["said"]) for e in f or ()))
+                         for h, f in zip(html.to_pylist(), furniture.to_pylist())], pa.string())
 
     run.__annotations__ = {"html": pa.Array, "furniture": pa.Array, "return": pa.Array}
     known = templates(pages).select("host", "furniture")

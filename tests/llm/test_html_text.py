@@ -40,3 +40,10 @@ def test_copies_of_one_article_keep_their_text(spark):
     df = spark.createDataFrame([(i, "http://h.example/a", PAGE % '<div class="lead">news</div>') for i in range(9)], "page_id bigint, url string, html string")
     assert {r.text for r in extract_text(df).collect()} == {"One & two Three four five news six <b>"}
     assert extract_text(df.limit(0)).count() == 0
+
+
+def test_unchanging_elements_without_names_are_left_out(spark):
+    page = ("<body><article><p>Tides of day %d.</p><div>Read us every morning.</div><div>Wind %d</div><section><ul><li>Our shop</ul></section>"
+            "</article></body>")
+    df = spark.createDataFrame([(i, "http://h.example/", page % (i, i)) for i in range(8)], "page_id bigint, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(df).collect()} == {i: f"Tides of day {i}. Wind {i}" for i in range(8)}
