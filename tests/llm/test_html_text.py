@@ -47,3 +47,16 @@ def test_unchanging_elements_without_names_are_left_out(spark):
             "</article></body>")
     df = spark.createDataFrame([(i, "http://h.example/", page % (i, i)) for i in range(8)], "page_id bigint, url string, html string")
     assert {r.page_id: r.text for r in extract_text(df).collect()} == {i: f"Tides of day {i}. Wind {i}" for i in range(8)}
+
+
+def test_article_is_read_from_its_slot_whatever_the_names(spark):
+    def page(i):
+        links = "".join(f'<a href="/{i}{k}">Go to place {i * k}</a> ' for k in range(9))
+        cards = "".join(f"<article>Teaser {i + k}</article>" for k in range(2))
+        said = "".join(f'<div class="r">Reader {i}{k} liked it a lot.</div>' for k in range(i % 4 + 2))
+        return (f'<body><div class="top">{links}</div><div class="wrap"><div class="rail">Weather {i}</div><div class="story"><header><h1>Tide {i}</h1></header>'
+                f'<p>{f"The harbour of town {i} fills twice a day. " * 9}</p></div><div class="cards">{cards}</div><div class="reactions">{said}</div></div></body>')
+
+    df = spark.createDataFrame([(i, "http://h.example/", page(i)) for i in range(12)], "page_id bigint, url string, html string")
+    want = {i: " ".join([f"Tide {i}"] + [f"The harbour of town {i} fills twice a day."] * 9) for i in range(12)}
+    assert {r.page_id: r.text for r in extract_text(df).collect()} == want
