@@ -21,6 +21,8 @@ UNDETERMINED = "und"
 #: ASCII letters and all bytes of other characters stay; the rest parts words.
 _LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 _LEVEL = 6
+#: Below what unseen clean texts in a learnt language score, short or long; most long texts in other languages score less.
+MIN_MARGIN = 0.02
 RESULT = "lang string, score double, accepted boolean"
 
 
@@ -49,7 +51,7 @@ def learn_dictionaries(labelled: DataFrame, lang_col: str = "lang", text_col: st
     return {lang: b"\n".join(texts) for lang, texts in sorted(found.items()) if any(texts)}
 
 
-def language(dictionaries: Mapping[str, bytes], min_margin: float = 0.002, block_bytes: int = 4096):
+def language(dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN, block_bytes: int = 4096):
     """Column function: struct of the nearest language, its score and whether it is accepted.
 
     Whole texts are compressed, in blocks of ``block_bytes`` so that a long

@@ -33,6 +33,15 @@ def test_unseen_texts(spark, dictionaries):
     assert all(got[i].lang == lang and got[i].accepted and 0 < got[i].score <= 1 for i, _, lang, _ in rows)
 
 
+def test_texts_in_an_unlearnt_language_are_rejected(spark, dictionaries):
+    """Invented words of a language without a dictionary, which shares a sound with each learnt one."""
+    rng = random.Random(3)
+    sounds = ["wy", "szcz", "ow", "prz", "nie", "ja", "zd", "rok", "tu", "gę", "er", "ba", "da"]
+    rows = [(i, " ".join("".join(rng.choices(sounds, k=rng.randint(1, 3))) for _ in range(n))) for i, n in enumerate([12, 40, 200] * 20)]
+    got = language.identify_languages(spark.createDataFrame(rows, "doc_id bigint, text string"), dictionaries).collect()
+    assert sum(r.accepted for r in got) <= len(rows) // 10
+
+
 def test_odd_rows(spark, dictionaries):
     rows = [(1, None), (2, ""), (3, " 12 -- \n"), (4, "…€"), (None, "bablo"), (5, "é"), (5, "é")]
     got = language.identify_languages(spark.createDataFrame(rows, "doc_id bigint, text string"), dictionaries)
