@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,3 +73,20 @@ def slices(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
         held += size
     if start < len(sizes):
         yield start, len(sizes)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Rows sorted by ``key`` in tables of about ``rows`` rows that never cut a group in two."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            table = pa.Table.from_batches(held)
+            last = pc.index(table.column(key), table.column(key)[-1]).as_py()
+            if last:
+                yield table.slice(0, last)
+            held, size = table.slice(last).to_batches(), table.num_rows - last
+    if size:
+        yield pa.Table.from_batches(held)
