@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import codecs
 import gc
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from os.path import commonprefix
@@ -23,15 +24,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from shelfwise.llm.rows import per_text, slices
+from shelfwise.llm.rows import WordTable, id_bytes, per_text
 
 #: Texts are first split into these pieces; no token crosses them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NEVER = 1 << 60
-#: Words and pieces kept in each table of a worker; a full table starts anew.
-_KEPT = 200_000
-#: Longer words and pieces are encoded each time they come.
-_SHORT = 48
+#: Letters of the words and pieces kept in each table of a worker.
+_KEPT = 6_000_000
 #: Bytes of one piece after which the certain tokens leave.
 _SPAN = 65_536
 
@@ -57,8 +56,8 @@ class Vocabulary:
         self.spines: dict[int, tuple[list, list]] = {}
         #: By token: whether it can follow another.
         self.follows: dict[int, dict[int, bool]] = {}
-        self.pieces: dict[str, tuple[int, ...]] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.pieces = WordTable(self._pieces, _KEPT)
+        self.words = WordTable(self._words, _KEPT)
 
     def _spines(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
         """How merging builds a token: its first part over time, and its last, each with the rank that ends it.
@@ -152,21 +151,31 @@ class Vocabulary:
                 states, last = states[done:], last[done:]
         return out + self._path(last, len(last) - 1)
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new short pieces in alphabetical order, reading what neighbours share only once."""
+    def _pieces(self, pieces: set[str]) -> Iterator[tuple[str, bytes]]:
+        """Encode pieces in alphabetical order, reading what neighbours share only once."""
         states, last, before = [0], [-1], b""
         for text, piece in sorted((p.encode("utf-8", "replace"), p) for p in pieces):
             whole = self.ids.get(text)
             if whole is not None:
-                self.pieces[piece] = (whole,)
-                continue
-            same, most = 0, min(len(text), len(before))
-            while same < most and text[same] == before[same]:
-                same += 1
-            del states[same + 1:], last[same + 1:]
-            self._read(text[same:], states, last)
-            self.pieces[piece] = tuple(self._path(last, len(text)))
-            before = text
+                yield piece, id_bytes((whole,))
+            elif len(text) > _SPAN:
+                yield piece, id_bytes(self.piece(text))
+            else:
+                same, most = 0, min(len(text), len(before))
+                while same < most and text[same] == before[same]:
+                    same += 1
+                del states[same + 1:], last[same + 1:]
+                self._read(text[same:], states, last)
+                yield piece, id_bytes(self._path(last, len(text)))
+                before = text
+
+    def _words(self, words: set[str]) -> Iterator[tuple[str, bytes]]:
+        split = _splitter().findall
+        parted = {w: split(w) for w in words}
+        self.pieces.need({p for own in parted.values() for p in own})
+        ids = self.pieces.__getitem__
+        for word, own in parted.items():
+            yield word, ids(own[0]) if len(own) == 1 else b"".join(map(ids, own))
 
     def _path(self, last: list[int], end: int) -> list[int]:
         """The tokens up to a place, read back from the token that ends there."""
@@ -178,54 +187,23 @@ class Vocabulary:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a whole text."""
-        return self.encode_all([text])[0]
+        return self.encode_all(pa.array([text], pa.string()))[0].as_py()
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of whole texts.
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of whole texts; null is empty.
 
-        A single space always begins a piece, so most texts are looked up by
-        the words between spaces; those with two spaces in a row are split as
-        a whole.
+        A single space always begins a piece, so most texts are looked up word
+        by word; those with two spaces in a row are split as a whole.
         """
-        split = _splitter().findall
-        words = [None if "  " in text else (" " + text).split(" ")[1:] for text in texts]
-        known = self.words
-        used: set[str] = set()
-        for own in words:
-            if own:
-                used.update(own[1:])
-        new = used.difference(known)
-        if len(known) + len(new) > _KEPT:
-            # What this batch needs is looked up or encoded again.
-            new = used
-            known.clear()
-        short = {w: split(" " + w) for w in new if len(w) <= _SHORT}
-        pieces = {p for own in short.values() for p in own}.difference(self.pieces)
-        if len(self.pieces) + len(pieces) > _KEPT:
-            pieces = {p for own in short.values() for p in own}
-            self.pieces.clear()
-        self._learn(pieces)
-        for word, own in short.items():
-            known[word] = self.pieces[own[0]] if len(own) == 1 else tuple(t for p in own for t in self.pieces[p])
-        found = []
-        for text, own in zip(texts, words):
-            out: list[int] = []
-            if own:
-                for piece in split(own[0]):
-                    out += self._piece(piece)
-                ids = list(map(known.get, own[1:]))
-                if None in ids:
-                    ids = [[t for piece in split(" " + word) for t in self._piece(piece)] if i is None else i
-                           for word, i in zip(own[1:], ids)]
-                out.extend(chain.from_iterable(ids))
-            else:
-                for piece in split(text):
-                    out += self._piece(piece)
-            found.append(out)
-        return found
-
-    def _piece(self, piece: str) -> tuple[int, ...] | list[int]:
-        return self.pieces.get(piece) or self.piece(piece.encode("utf-8", "replace"))
+        texts = texts.fill_null("")
+        odd = pc.match_substring_regex(texts, "  |\\x00")
+        whole = {}
+        for i in np.flatnonzero(odd):
+            pieces = _splitter().findall(texts[i].as_py())
+            self.pieces.need(set(pieces))
+            whole[i] = b"".join(map(self.pieces.__getitem__, pieces))
+        words = pc.split_pattern(pc.replace_substring(pc.if_else(odd, "", texts), " ", "\0 "), "\0")
+        return self.words.ids(words, whole)
 
     def decode(self, ids: list[int], chunk: int = 65_536) -> str:
         """The text of token ids, decoded as a stream; bytes that are no UTF-8 become U+FFFD."""
@@ -256,19 +234,14 @@ def encode(ranks: bytes):
         words = vocabulary(ranks)
 
         def of_batch(texts: pa.Array) -> pa.Array:
-            found: list[np.ndarray] = []
             # Encoding makes no reference cycles, and searching its large tables for them is slow.
             searched = gc.isenabled()
             gc.disable()
             try:
-                for a, b in slices(pc.binary_length(texts).fill_null(0).to_pylist(), 2_000_000):
-                    some = [t or "" for t in texts[a:b].to_pylist()]
-                    found += [np.array(ids, np.int32) for ids in words.encode_all(some)]
+                return words.encode_all(texts)
             finally:
                 if searched:
                     gc.enable()
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            return pa.ListArray.from_arrays(ends, np.concatenate([*found, np.zeros(0, np.int32)]))
 
         return of_batch
 

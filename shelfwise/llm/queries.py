@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, decontaminate, html_text, language, neighbours, pii, repeats, simhash, toxicity
+from shelfwise.checkpoints import checkpoint_dir
+from shelfwise.llm import bpe, decontaminate, html_text, language, neighbours, pii, repeats, simhash, token_files, toxicity
 from shelfwise.tables import read_table
 
 
@@ -95,3 +97,16 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the 200-byte strings that occur more than once: sizes and a checksum of what is left."""
     left = repeats.without_repeats(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's ids as read back from compressed token files: where they start, how many, their checksum.
+
+    The tokenizer is the word BPE in the folder that TOKENIZER_DIR names; id 2
+    ends each document.  The files stay in the checkpoint folder.
+    """
+    tokenizer = token_files.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    path = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    encoded = read_table(spark, root, "documents").select("doc_id", F.array_append(token_files.tokens(tokenizer)(F.col("text")), 2).alias("ids"))
+    token_files.write_token_files(encoded, path)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), "ids_crc32")

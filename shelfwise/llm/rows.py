@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from types import MappingProxyType
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -90,3 +93,46 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iter
             held, size = table.slice(last).to_batches(), table.num_rows - last
     if size:
         yield pa.Table.from_batches(held)
+
+
+class WordTable(dict):
+    """Token ids of words that keep coming, as bytes of 32-bit numbers; other words are forgotten.
+
+    Words live in two generations.  When the younger is full it becomes the
+    older, from which words that come again move over.  ``letters`` bounds the
+    length of all words of one generation, each counted with 16 letters more.
+    """
+
+    def __init__(self, encode: Callable[[set[str]], Iterable[tuple[str, bytes]]], letters: int) -> None:
+        self.encode, self.letters = encode, letters
+        self.older: dict[str, bytes] = {}
+        self.held = 0
+
+    def need(self, words: set[str]) -> None:
+        """Make sure that all of ``words`` are in the table; ``words`` is used up."""
+        if self.held > self.letters:
+            self.older, self.held = dict(self), 0
+            self.clear()
+        words.difference_update(self)
+        self.held += sum(map(len, words)) + 16 * len(words)
+        again = words.intersection(self.older)
+        self.update(zip(again, map(self.older.__getitem__, again)))
+        words -= again
+        if words:
+            self.update(self.encode(words))
+
+    def ids(self, words: pa.ListArray, own: Mapping[int, bytes] = MappingProxyType({})) -> pa.ListArray:
+        """For each list of words, the ids of all its words; ``own`` has those of some rows' first word instead."""
+        listed = words.flatten().dictionary_encode()
+        known = listed.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.need(set(known))
+        ids = pa.array([*map(self.__getitem__, known), *own.values()], pa.large_binary())
+        ends = np.cumsum(np.r_[0, words.value_lengths()])
+        word = listed.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        word[ends[list(own)]] = np.arange(len(known), len(ids))
+        _, offsets, joined = ids.take(pa.array(word)).buffers()
+        return pa.ListArray.from_arrays((np.frombuffer(offsets, np.int64)[ends] // 4).astype(np.int32), np.frombuffer(joined, np.int32))
+
+
+def id_bytes(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
