@@ -30,7 +30,7 @@ from shelfwise.llm.rows import WordTable, id_bytes, per_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NEVER = 1 << 60
 #: Letters of the words and pieces kept in each table of a worker.
-_KEPT = 6_000_000
+_KEPT = 2_000_000
 #: Bytes of one piece after which the certain tokens leave.
 _SPAN = 65_536
 
