@@ -30,7 +30,7 @@ from shelfwise.checkpoints import checkpoint_dir
 from shelfwise.llm.rows import WordTable, id_bytes, per_text, slices
 
 #: Letters of the words kept in each table of a worker.
-_KEPT = 5_000_000
+_KEPT = 2_500_000
 #: All ASCII punctuation but the apostrophe, which may belong to a word.
 _PUNCTUATION = punctuation.replace("'", "")
 
