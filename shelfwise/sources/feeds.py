@@ -2,11 +2,13 @@
 
 A feed page is one HTTP response.  Catalog feeds wrap their records as
 ``{"products": [...], "total", "skip", "limit"}``; store feeds send a bare
-list.  Each body is parsed exactly once, into a VARIANT with
-``try_parse_json``; the page's shape, its failure reason and its records are
-all read from that value inside the JVM.  Records become rows with
-``posexplode`` and typed columns with one ``variant_get`` cast, so the work
-is split by page across the cluster with no shuffle.
+list.  A body is parsed into a VARIANT with ``try_parse_json``; the page's
+shape, its failure reason and its records are all read from that value inside
+the JVM.  A VARIANT can't hold more than 128 MiB or an object that repeats a
+key, so a body that gives none is read record by record instead (``bodies``)
+before it counts as invalid.  Records become rows with ``posexplode`` and typed
+columns with one ``variant_get`` cast, so the work is split by page across the
+cluster with no shuffle.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import types as T
 from shelfwise.functions.time import utc_date
 from shelfwise.operators.cleaning import flatten_structs
 from shelfwise.operators.once import with_once
+from shelfwise.sources.bodies import record_fields, record_texts
 
 S, D, L = T.StringType(), T.DoubleType(), T.LongType()
 
@@ -69,8 +72,10 @@ STORE_FEED = FeedSpec(STORE_RECORD_SCHEMA, {
 FEEDS = {"catalog": CATALOG_FEED, "store": STORE_FEED}
 
 # The parser stops after the first complete value.  Put into a list before a
-# final zero, a body is one whole value exactly if the list has two elements.
-WHOLE_VALUE = "try_parse_json(concat('[', body, '\\n,0]'))"
+# closing mark, a body is one whole value exactly if the list has two elements
+# and the second is the mark.
+_MARK = "end of the response body"
+WHOLE_VALUE = f"try_parse_json(concat('[', body, '\\n,\"{_MARK}\"]'))"
 
 FAILURE_REASONS = ("http_error", "no_body", "invalid_json", "bad_shape", "null_products")
 
@@ -82,17 +87,23 @@ def _list_of_objects(value: str) -> Column:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body), ``shape`` and ``reason`` to every page.
+    """Add ``doc`` (the parsed body), ``cut``, ``shape`` and ``reason`` to every page.
 
     ``reason`` is the first failure that applies, null for a usable page:
     http_error (status 400 or more), no_body, invalid_json (not one JSON
     value), bad_shape (neither a list of objects nor an object with key
     ``products`` holding an object or a list of objects), null_products.
     ``shape`` is 'list', 'wrapped_list' or 'wrapped_object' for usable pages.
+    For pages read record by record, ``cut.records`` has the records as JSON
+    texts, and ``doc`` only what stands beside them.
     """
     parsed = with_once(pages, _listed=F.expr(WHOLE_VALUE))
     parsed = with_once(parsed, doc=F.expr(
-        "CASE WHEN size(variant_get(_listed, '$', 'array<variant>')) = 2 THEN variant_get(_listed, '$[0]') END")).drop("_listed")
+        f"CASE WHEN size(variant_get(_listed, '$', 'array<variant>')) = 2 AND try_variant_get(_listed, '$[1]', 'string') = '{_MARK}' "
+        "THEN variant_get(_listed, '$[0]') END")).drop("_listed")
+    unread = F.col("doc").isNull() & (F.coalesce("status", F.lit(0)) < 400)
+    parsed = parsed.withColumn("cut", record_texts()(F.when(unread, F.col("body"))))
+    parsed = with_once(parsed, doc=F.coalesce("doc", F.try_parse_json("cut.other")))
     parsed = with_once(parsed, _top=F.expr("schema_of_variant(doc)"),
                        _products=F.expr("variant_get(doc, '$.products')"))
     parsed = with_once(parsed, _inner=F.expr("schema_of_variant(_products)"), _list=_list_of_objects("doc"),
@@ -101,14 +112,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     top, inner, products = F.col("_top"), F.col("_inner"), F.col("_products")
     is_object = top.startswith("OBJECT<")
     shape = (
-        F.when(F.col("_list"), "list")
+        F.when(F.col("cut").isNotNull(), F.col("cut.shape"))
+        .when(F.col("_list"), "list")
         .when(is_object & products.isNotNull() & inner.startswith("OBJECT<"), "wrapped_object")
         .when(is_object & products.isNotNull() & F.col("_inner_list"), "wrapped_list")
     )
     reason = (
         F.when(F.col("status") >= 400, "http_error")
         .when(F.col("body").isNull(), "no_body")
-        .when(F.col("doc").isNull(), "invalid_json")
+        .when(F.col("cut").isNotNull(), F.col("cut.reason"))
         .when(is_object & products.isNotNull() & F.col("_null_products"), "null_products")
         .when(shape.isNull(), "bad_shape")
     )
@@ -125,7 +137,8 @@ def quarantine_feed_pages(pages: DataFrame) -> DataFrame:
 def record_variants(parsed: DataFrame) -> Column:
     """The page's records as ARRAY<VARIANT>; a lone wrapped object is one record."""
     return (
-        F.when(F.col("shape") == "list", F.expr("variant_get(doc, '$', 'array<variant>')"))
+        F.when(F.col("cut.records").isNotNull(), F.transform("cut.records", F.parse_json))
+        .when(F.col("shape") == "list", F.expr("variant_get(doc, '$', 'array<variant>')"))
         .when(F.col("shape") == "wrapped_list",
               F.expr("variant_get(doc, '$.products', 'array<variant>')"))
         .when(F.col("shape") == "wrapped_object",
@@ -209,7 +222,7 @@ def pagination_completeness(pages: DataFrame, feed: str = "catalog") -> DataFram
     total = F.expr("try_variant_get(doc, '$.total', 'bigint')")
     numeric_total = F.expr("schema_of_variant(variant_get(doc, '$.total'))").isin(
         "BIGINT", "INT", "SMALLINT", "TINYINT") | F.expr(
-        "schema_of_variant(variant_get(doc, '$.total'))").startswith("DECIMAL")
+        "schema_of_variant(variant_get(doc, '$.total'))").rlike("DECIMAL|DOUBLE|FLOAT")
     per_run = parsed.groupBy("run_id").agg(
         F.count("*").alias("n_pages"),
         F.count_if(~ok).alias("n_failed"),
@@ -242,37 +255,20 @@ def record_key_order(pages: DataFrame, feed: str = "catalog", order_param: str =
     records are taken by the url's ``order_param`` then position; within a
     record, top-level keys holding scalars, lists or null come first in
     document order, then leaves of nested objects as ``parent.child``.  A
-    name takes the place where it is first seen.  Key order is read from
-    the raw text (``json_object_keys`` keeps document order), as the parsed
-    VARIANT sorts keys.
+    name takes the place where it is first seen.  Each page is reduced to its
+    distinct names before anything is shuffled.
     """
-    mine = parse_pages(pages.where(F.col("feed") == feed))
-    failed_runs = mine.where(F.col("reason").isNotNull()).select("run_id").distinct()
-    ok = mine.join(failed_runs, "run_id", "left_anti")
-    texts = (
-        F.when(F.col("shape") == "list", F.from_json("body", "array<string>"))
-        .when(F.col("shape") == "wrapped_list",
-              F.from_json(F.get_json_object("body", "$.products"), "array<string>"))
-        .when(F.col("shape") == "wrapped_object", F.array(F.get_json_object("body", "$.products")))
-    )
-    recs = ok.select("run_id", url_number(order_param).alias("page_no"),
-                     F.posexplode(texts).alias("position", "rec"))
-    fields = recs.select("run_id", "page_no", "position",
-                         F.posexplode(F.from_json("rec", "map<string,string>")).alias("k", "key", "value"))
-    is_obj = F.coalesce(F.json_object_keys("value").isNotNull(), F.lit(False))
-    top = fields.where(~is_obj).select(
-        "run_id", "page_no", "position", F.lit(0).alias("grp"), "k", F.lit(0).alias("k2"),
-        F.col("key").alias("column_name"))
-    nested = fields.where(is_obj).select(
-        "run_id", "page_no", "position", "k", "key",
-        F.posexplode(F.json_object_keys("value")).alias("k2", "child"),
-    ).select("run_id", "page_no", "position", F.lit(1).alias("grp"), "k", "k2",
-             F.concat_ws(".", "key", "child").alias("column_name"))
-    seen = top.unionByName(nested)
-    first = seen.groupBy("run_id", "column_name").agg(
-        F.min(F.struct("page_no", "position", "grp", "k", "k2")).alias("first_seen"))
-    w = Window.partitionBy("run_id").orderBy("first_seen")
-    return first.select("run_id", "column_name", F.row_number().over(w).cast("int").alias("ordinal"))
+    read = pages.where(F.col("feed") == feed).select(
+        "run_id", url_number(order_param).alias("page_no"),
+        record_fields(values=False)(F.when(F.coalesce("status", F.lit(0)) < 400, F.col("body"))).alias("read"))
+    # A page that can't yield records gives one row without a name.
+    failed = F.col("read").isNull() | F.col("read.reason").isNotNull()
+    names = F.when(failed, F.array(F.lit(None).cast("struct<name: string, position: int, place: int, kinds: int>"))).otherwise(F.col("read.keys"))
+    first = read.select("run_id", "page_no", F.explode(names).alias("key")).groupBy("run_id", F.col("key.name").alias("column_name")).agg(
+        F.min(F.struct("page_no", "key.position", "key.place")).alias("first_seen"))
+    of_run = Window.partitionBy("run_id")
+    return first.withColumn("complete", F.count_if(F.col("column_name").isNull()).over(of_run) == 0).where("complete").select(
+        "run_id", "column_name", F.row_number().over(of_run.orderBy("first_seen")).cast("int").alias("ordinal"))
 
 
 def _variant_schema_to_ddl(text: str) -> str:

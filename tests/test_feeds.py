@@ -227,6 +227,18 @@ def test_whole_text_is_validated(spark, body, reason):
     assert feeds.parse_pages(pages).first()["reason"] == reason
 
 
+@pytest.mark.parametrize("body, records", [
+    # Made-up bodies that a parser of whole documents refuses or misreads.
+    ('[{"id":1,"id":2,"title":"a"}]', [(2, "a")]), ('{"products":[{"title":"b","id":1,"title":"c"}],"total":1}', [(1, "c")]),
+    ('{"products":{"id":3,"id":4}}', [(4, None)]), ('[{"id":1}],0]', None), ('[{"id":1,"id":2}] x', None), ('1,0]', None)])
+def test_repeated_keys_and_trailing_text(spark, body, records):
+    pages = spark.createDataFrame([(1, 1, "catalog", "u", 200, body)],
+                                  "response_id bigint, run_id bigint, feed string, url string, status int, body string")
+    reason = feeds.parse_pages(pages).first()["reason"]
+    assert reason == (None if records else "invalid_json")
+    assert [(r["id"], r["title"]) for r in feeds.land_feed_records(pages).collect()] == (records or [])
+
+
 def test_publishing_an_empty_run_gives_an_empty_catalog(spark):
     """Made-up runs: one without products, and none that passes."""
     from shelfwise.plans.publish import published_catalog
