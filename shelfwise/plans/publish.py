@@ -14,11 +14,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfwise.functions.time import ingestion_stamp
 from shelfwise.operators.catalog import curate_catalog
-from shelfwise.operators.metrics import observe_rows
+from shelfwise.plans.run_files import stage_runs, write_runs
 from shelfwise.sinks.csv import write_csv_object
 from shelfwise.sources import feeds
 from shelfwise.sources.feeds import FEEDS
@@ -28,7 +26,6 @@ DEFAULT_PREFIX = "products/processed"
 DEFAULT_FILE_NAME = "catalog.csv"
 
 ORDER_COLUMNS = ("_page_no", "position")
-RENAMED_LEAVES = ("rating_rate", "rating_count")
 
 
 @dataclass
@@ -59,61 +56,20 @@ def failures(pages: DataFrame) -> DataFrame:
     return feeds.quarantine_feed_pages(pages).select("url", "status", "reason")
 
 
-def _unknown_fields(names: list[str], feed: str) -> dict[str, str]:
-    """Column -> dotted name of the record fields that the feed's specification doesn't have."""
-    def leaves(schema, above=""):
-        for f in schema.fields:
-            if isinstance(f.dataType, T.StructType):
-                yield from leaves(f.dataType, f"{above}{f.name}.")
-            else:
-                yield above + f.name
-    known = {*leaves(FEEDS[feed].schema), *FEEDS[feed].schema.names}
-    return {n.replace(".", "_"): n for n in names if n not in known}
-
-
-def _first_seen_names(run_pages: DataFrame, feed: str) -> list[str]:
-    """Dotted key names of the run in first-seen order (metadata only)."""
-    order = feeds.record_key_order(run_pages, feed, FEEDS[feed].page_param).orderBy("ordinal")
-    return [r["column_name"] for r in order.select("column_name").collect()]
-
-
 def published_catalog(pages: DataFrame, feed: str = "catalog", at: datetime | str | None = None,
-                      with_order: bool = False) -> tuple[DataFrame, dict[str, str]]:
-    """Curated rows of the latest passing run of ``feed`` and their CSV header names.
-
-    Returns (rows, header) where header maps each flattened column to the
-    name written in the file.  With ``with_order`` the rows keep
-    ``_page_no`` and ``position`` for sorting.  Fields of the feed's
-    specification that no record has are null; fields it doesn't know are
-    kept as text.  Without a passing run, or with one that lists no product,
-    the catalog is empty.
+                      with_order: bool = False) -> DataFrame:
+    """Curated rows of the latest passing run of ``feed``, with the fields of the feed's specification as typed columns.
+
+    With ``with_order`` the rows keep ``_page_no`` and ``position`` for
+    sorting.  Fields that no record has are null.  Without a passing run, or
+    with one that lists no product, the catalog is empty.
     """
     run_id = F.lit(latest_passing_run(pages, feed)).cast("bigint")
-    chosen = pages.where((F.col("feed") == feed) & (F.col("run_id") == run_id))
-    return _catalog_of(chosen, feed, at, with_order, absent_too=True)
-
-
-def _catalog_of(run_pages: DataFrame, feed: str, at: datetime | str | None,
-                with_order: bool, absent_too: bool) -> tuple[DataFrame, dict[str, str]]:
-    """``published_catalog`` of one run; ``absent_too`` adds known fields that no record has, as null."""
-    run_pages = run_pages.withColumn("_page_no",
-                                                   feeds.url_number(FEEDS[feed].page_param))
-    seen = _first_seen_names(run_pages, feed)
-    records = feeds.unwrap_records(run_pages, keep=("_page_no",))
-    unknown = _unknown_fields(seen, feed)
-    for column, name in unknown.items():
-        path = "$" + "".join(f"['{part}']" for part in name.replace("'", "").split("."))
-        records = records.withColumn(column, F.try_variant_get("record", path, "string"))
-    flat = feeds.flatten_records(records, FEEDS[feed].schema)
-    dotted = {n.replace(".", "_"): n for n in seen}
-    absent = [c for c in flat.columns if c not in dotted and c not in ORDER_COLUMNS] if absent_too or not seen else []
-    shaped = flat.select(*ORDER_COLUMNS, *[F.col(f"`{c}`") for c in [*(c for c in dotted if c in flat.columns), *absent]])
-    curated = curate_catalog(shaped, at, feed=FEEDS[feed])
-    if not with_order:
-        curated = curated.drop(*ORDER_COLUMNS)
-    header = {c: (dotted[c] if c in dotted and c not in RENAMED_LEAVES else c)
-              for c in curated.columns}
-    return curated, header
+    chosen = pages.where((F.col("feed") == feed) & (F.col("run_id") == run_id)).withColumn(
+        "_page_no", feeds.url_number(FEEDS[feed].page_param))
+    records = feeds.flatten_records(feeds.unwrap_records(chosen, keep=("_page_no",)), FEEDS[feed].schema)
+    curated = curate_catalog(records, at, feed=FEEDS[feed])
+    return curated if with_order else curated.drop(*ORDER_COLUMNS)
 
 
 def publish_feed(
@@ -128,23 +84,26 @@ def publish_feed(
     """Write the latest passing run's curated catalog to ``<bucket>/<prefix>/<file_name>``.
 
     ``bucket`` is a file-system root such as ``s3a://bucket`` or a local
-    folder.  Each page is parsed once, within the write.  When no run passed
-    nothing is written and the previous object stays; only the target object
-    is replaced, never other files under the prefix.  Returns the object URI,
-    the run, and the rows fetched and written (observed during the write).
+    folder.  The file has every key that the run's records carry, whatever its
+    name.  When no run passed nothing is written and the previous object stays;
+    only the target object is replaced, never other files under the prefix.  A
+    run without products gives a file with the specified columns and no rows; a
+    run whose records all lack a needed field raises.  Returns the object URI,
+    the run, and the rows fetched and written.
     """
-    stamp = at if isinstance(at, str) else ingestion_stamp(at)
     run_id = latest_passing_run(pages, feed)
     if run_id is None:
         return PublishResult(None, None, 0, 0)
-    chosen = pages.where((F.col("feed") == feed) & (F.col("run_id") == run_id))
-    curated, header = _catalog_of(chosen, feed, stamp, with_order=True, absent_too=False)
-    curated, written = observe_rows(curated)
-    target = f"{bucket.rstrip('/')}/{prefix.strip('/')}/{file_name}"
-    names = [header[c] for c in curated.columns if c not in ORDER_COLUMNS]
-    write_csv_object(curated, spark, target, order_by=list(ORDER_COLUMNS), header=names)
-    fetched = feeds.unwrap_records(chosen).count()
-    return PublishResult(target, run_id, int(fetched), int(written.get["rows"]))
+    path = f"{prefix.strip('/')}/{file_name}"
+    target = f"{bucket.rstrip('/')}/{path}"
+    chosen = pages.where(F.col("run_id") == run_id)
+    report = write_runs(stage_runs(chosen, feed), feed, bucket, lambda run: path, at).first()
+    if not report["published"]:
+        rows = published_catalog(chosen, feed, at)
+        if not rows.isEmpty() or feeds.unwrap_records(chosen).take(1):
+            raise ValueError(f"run {run_id} lacks a field that every catalog row needs")
+        write_csv_object(rows, spark, target)
+    return PublishResult(target, run_id, report["rows_read"] or 0, report["rows_written"] or 0)
 
 
 def publish_catalog_feed(spark: SparkSession, pages: DataFrame, bucket: str,

@@ -24,7 +24,7 @@ from shelfwise.operators import (
     reviews,
     similarity,
 )
-from shelfwise.plans import catalog_jobs, inventory_load, publish, table_load
+from shelfwise.plans import catalog_jobs, inventory_load, publish, run_files, table_load
 from shelfwise.sources import csv_objects, feeds, targets
 from shelfwise.tables import read_table
 
@@ -268,12 +268,17 @@ def feed_schema_drift(spark, root):
 
 def publish_catalog_feed(spark, root):
     """Curated rows the catalog publisher writes: the latest fully passing catalog run."""
-    return publish.published_catalog(_pages(spark, root), "catalog")[0]
+    return publish.published_catalog(_pages(spark, root), "catalog")
+
+
+def archive_catalog_runs(spark, root):
+    """What was published of every catalog run, each as a CSV file of its own in the checkpoint folder, or why it failed."""
+    return run_files.archive_runs(spark, _pages(spark, root), f"{checkpoint_dir(spark)}/archive-{uuid.uuid4().hex}")
 
 
 def publish_store_feed(spark, root):
     """Curated rows the store publisher writes: the latest fully passing store run."""
-    return publish.published_catalog(_pages(spark, root), "store")[0]
+    return publish.published_catalog(_pages(spark, root), "store")
 
 
 # Inventory objects.

@@ -247,5 +247,5 @@ def test_publishing_an_empty_run_gives_an_empty_catalog(spark):
     when = datetime(2026, 3, 1)
     empty = spark.createDataFrame([(1, 1, "catalog", "u?skip=0", when, 200, '{"products": []}')], schema)
     for pages in (empty, empty.where("false")):
-        rows, header = published_catalog(pages)
+        rows = published_catalog(pages)
         assert rows.count() == 0 and {"product_id", "price", "category", "rating_rate", "brand"} <= set(rows.columns)

@@ -109,7 +109,7 @@ def test_publish_writes_one_object_in_feed_order(spark, small, scratch_dir):
     assert "dimensions.width" in header and header[-1] == "ingestion_timestamp"
     back = spark.read.csv(res.uri, header=True, multiLine=True, escape='"')
     assert back.count() == res.rows_written
-    rows, _ = publish.published_catalog(pages, "catalog", AT, with_order=True)
+    rows = publish.published_catalog(pages, "catalog", AT, with_order=True)
     expected = [r.product_id for r in rows.orderBy("_page_no", "position").collect()]
     assert [int(r[0]) for r in back.select("product_id").collect()] == expected
     # Publishing again replaces only the object.
