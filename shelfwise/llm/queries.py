@@ -107,6 +107,6 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     """
     tokenizer = token_files.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     path = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
-    encoded = read_table(spark, root, "documents").select("doc_id", F.array_append(token_files.tokens(tokenizer)(F.col("text")), 2).alias("ids"))
+    encoded = read_table(spark, root, "documents").select("doc_id", token_files.tokens(tokenizer, end_id=2)(F.col("text")).alias("ids"))
     token_files.write_token_files(encoded, path)
-    return token_files.read_token_files(spark, path).select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), "ids_crc32")
+    return token_files.read_token_files(spark, path, with_ids=False).withColumnRenamed("n_ids", "n_tokens")

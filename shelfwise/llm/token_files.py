@@ -50,7 +50,11 @@ def read_tokenizer(path: str) -> str:
 
 
 class Words:
-    """Encodes texts word by word, for tokenizers that part words at white space and punctuation."""
+    """Encodes texts word by word.
+
+    It is made for tokenizers that part words at white space and punctuation,
+    and that merge a word of the letters a to z as it stands.
+    """
 
     def __init__(self, content: str) -> None:
         # Spark runs a task for each core; the library need not start threads of its own.
@@ -59,23 +63,33 @@ class Words:
 
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
+        #: Whether case makes no difference.
+        self.lowers = self.tokenizer.encode("ABC").ids == self.tokenizer.encode("abc").ids
         self.bare = WordTable(self._encode, _KEPT)
         self.words = WordTable(self._punctuated, _KEPT)
 
     def _encode(self, words: set[str]) -> Iterator[tuple[str, bytes]]:
-        listed = list(words)
-        return zip(listed, (id_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)))
+        merge = self.tokenizer.model.tokenize
+        others = []
+        for word in words:
+            if word.isascii() and word.isalpha() and word.islower():
+                # Such words skip the steps before merging, which take longer than that.
+                yield word, id_bytes([token.id for token in merge(word)])
+            else:
+                others.append(word)
+        yield from zip(others, (id_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)))
 
     def _punctuated(self, words: set[str]) -> Iterator[tuple[str, bytes]]:
         """Encode a word apart from the punctuation around it, if what is left begins and ends with a letter or digit."""
         parted = {}
         for word in words:
-            bare = word.strip(_PUNCTUATION)
+            same = word.lower() if self.lowers and word.isascii() else word
+            bare = same.strip(_PUNCTUATION)
             if len(bare) < len(word) and bare[:1].isalnum() and bare[-1].isalnum():
-                at = word.index(bare)
-                parted[word] = word[:at], bare, word[at + len(bare):]
+                at = same.index(bare)
+                parted[word] = same[:at], bare, same[at + len(bare):]
             else:
-                parted[word] = word,
+                parted[word] = same,
         self.bare.need({part for parts in parted.values() for part in parts})
         ids = self.bare.__getitem__
         return ((word, b"".join(map(ids, parts))) for word, parts in parted.items())
@@ -92,13 +106,37 @@ def _words(content: str) -> Words:
     return Words(content)
 
 
-def tokens(content: str) -> Callable[[Column], Column]:
-    """Column function: array of the ids of a whole text; empty for null.
+def tokens(content: str, end_id: int | None = None) -> Callable[[Column], Column]:
+    """Column function: array of the ids of a whole text, none for null, then ``end_id`` if given.
 
     ``content`` is that of a tokenizer file; see ``Words`` for which kind.  No
     special tokens are added, and their strings in a text are ordinary text.
     """
-    return per_text(lambda: _words(content).encode, "array<int>")
+    def start():
+        words = _words(content)
+
+        def ended(texts: pa.Array) -> pa.ListArray:
+            found = words.encode(texts)
+            ends, ids = np.asarray(found.offsets), np.asarray(found.values)
+            return pa.ListArray.from_arrays(ends + np.arange(len(ends), dtype=np.int32), np.insert(ids, ends[1:], end_id))
+
+        return words.encode if end_id is None else ended
+
+    return per_text(start, "array<int>")
+
+
+def _packed(ids: pa.Array) -> pa.Array:
+    """Each row's ids as bytes, two for each if that is enough and else four, after one byte that tells; null is empty."""
+    out = []
+    for own in ids:
+        numbers = np.asarray(own.values) if own.is_valid else np.zeros(0, np.int32)
+        wide = len(numbers) and numbers.max() >= 1 << 16
+        out.append((b"\4" if wide else b"\2") + numbers.astype("<u4" if wide else "<u2").tobytes())
+    return pa.array(out, pa.binary())
+
+
+def _unpacked(packed: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(own, f"<u{own[0]}", offset=1).astype("<u4") for own in packed.to_pylist()]
 
 
 class Coder:
@@ -163,19 +201,18 @@ def shared_frequencies(counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _counts(stored: DataFrame, ids_col: str) -> np.ndarray:
+def _counts(stored: DataFrame) -> np.ndarray:
     """How often each id occurs; the result has one row per id of the vocabulary."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
+        total = np.zeros(1, np.int64)
         for batch in batches:
-            own = np.bincount(batch.column(0).flatten())
-            longer, shorter = (own, total) if len(own) > len(total) else (total, own)
-            total = longer.astype(np.int64)
-            total[:len(shorter)] += shorter
+            own = np.bincount(np.concatenate(_unpacked(batch.column(0))), minlength=len(total))
+            own[:len(total)] += total
+            total = own
         found = np.flatnonzero(total)
         yield pa.record_batch([pa.array(found), pa.array(total[found])], names=["id", "n"])
 
-    rows = stored.select(ids_col).mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    rows = stored.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()
     out = np.zeros(max((r.id for r in rows), default=-1) + 1, np.int64)
     for r in rows:
         out[r.id] = r.n
@@ -193,9 +230,10 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", ids_co
     spark = docs.sparkSession
     staged = f"{checkpoint_dir(spark)}/ids-{uuid.uuid4().hex}"
     # The ids are worked out once: they are counted, put in order and coded from here.
-    docs.select(F.col(id_col).alias("doc_id"), F.coalesce(ids_col, F.array().cast("array<int>")).alias("ids")).write.parquet(staged)
+    _packed.__annotations__ = {"ids": pa.Array, "return": pa.Array}
+    docs.select(F.col(id_col).alias("doc_id"), F.arrow_udf(_packed, "binary")(ids_col).alias("ids")).write.parquet(staged)
     stored = spark.read.parquet(staged)
-    frequencies = shared_frequencies(_counts(stored, "ids"))
+    frequencies = shared_frequencies(_counts(stored))
     spark.createDataFrame([(i, int(n)) for i, n in enumerate(frequencies)], "id int, frequency int").coalesce(1).write.parquet(f"{path}/frequencies")
     id_type = stored.schema["doc_id"].dataType.simpleString()
 
@@ -203,11 +241,12 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", ids_co
         coder = Coder(frequencies)
         before = 0
         for batch in batches:
-            lengths = np.asarray(batch.column("ids").value_lengths())
+            listed = _unpacked(batch.column("ids"))
+            lengths = np.array([len(own) for own in listed])
             for a, b in slices(lengths.tolist(), _ROW_IDS):
-                ids = np.asarray(batch.column("ids")[a:b].flatten()).astype("<u4")
+                ids = np.concatenate(listed[a:b])
                 words, places, numbers = coder.encode(ids)
-                sums = [zlib.crc32(own.tobytes()) for own in np.split(ids, np.cumsum(lengths[a:b])[:-1])]
+                sums = [zlib.crc32(own.tobytes()) for own in listed[a:b]]
                 yield pa.record_batch(
                     [batch.column("shard")[a:a + 1], pa.array([before]), pa.array([len(ids)]),
                      pa.ListArray.from_arrays([0, b - a], batch.column("doc_id")[a:b]), pa.array([lengths[a:b].tolist()], pa.list_(pa.int32())),
@@ -222,12 +261,13 @@ def write_token_files(docs: DataFrame, path: str, id_col: str = "doc_id", ids_co
               "places array<int>, numbers binary, words binary").write.parquet(f"{path}/blocks")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, ids, ids_crc32) of every document in the files.
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """(doc_id, start, n_ids, ids_crc32, ids) of every document in the files.
 
     ``start`` counts the ids of all documents before it; ``ids_crc32`` is the
     checksum of its ids as little-endian 32-bit numbers.  Ids that don't have
-    the checksum they were written with are an error.
+    the checksum they were written with are an error.  Without ``with_ids`` all
+    is decoded and checked just so, but the ids themselves are not returned.
     """
     rows = spark.read.parquet(f"{path}/blocks")
     stored = {r.id: r.frequency for r in spark.read.parquet(f"{path}/frequencies").collect()}
@@ -248,10 +288,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 sums = [zlib.crc32(ids[end - n:end].tobytes()) for n, end in zip(lengths, ends)]
                 if sums != row["checksums"].as_py():
                     raise ValueError(f"damaged token file: {path}, shard {row['shard']}, id {row['before']}")
-                yield pa.record_batch(
-                    [row["doc_ids"].values, pa.array(ends - lengths + row["first"].as_py()),
-                     pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), ids[:ends[-1]].astype(np.int32)), pa.array(sums, pa.int64())],
-                    names=["doc_id", "start", "ids", "ids_crc32"])
+                columns = {"doc_id": row["doc_ids"].values, "start": ends - lengths + row["first"].as_py(), "n_ids": lengths.astype(np.int64), "ids_crc32": pa.array(sums, pa.int64())}
+                if with_ids:
+                    columns["ids"] = pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), ids[:ends[-1]].astype(np.int32))
+                yield pa.RecordBatch.from_pydict(columns)
 
     return rows.join(F.broadcast(shards), "shard").withColumn("first", F.col("before") + F.col("earlier")).mapInArrow(
-        unpack, f"doc_id {id_type}, start bigint, ids array<int>, ids_crc32 bigint")
+        unpack, f"doc_id {id_type}, start bigint, n_ids bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids)
