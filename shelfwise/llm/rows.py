@@ -31,6 +31,11 @@ def text_bytes(texts: pa.Array) -> Iterator[bytes]:
 _PART_BYTES = 4_000_000
 
 
+def in_parts(of_batch: Callable[[pa.Array], pa.Array], batch: pa.Array) -> pa.Array:
+    rows = max(1, len(batch) * _PART_BYTES // max(batch.nbytes, 1))
+    return pa.concat_arrays([of_batch(batch.slice(i, rows)) for i in range(0, max(len(batch), 1), rows)])
+
+
 def per_text(function: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[[Column], Column]:
     """A column function over whole texts, evaluated on Arrow batches.
 
@@ -43,8 +48,7 @@ def per_text(function: Callable[[], Callable[[pa.Array], pa.Array]], returns: st
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of_batch = function()
         for batch in batches:
-            rows = max(1, len(batch) * _PART_BYTES // max(batch.nbytes, 1))
-            yield pa.concat_arrays([of_batch(batch.slice(i, rows)) for i in range(0, max(len(batch), 1), rows)])
+            yield in_parts(of_batch, batch)
             pa.default_memory_pool().release_unused()
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.checkpoints import checkpoint_dir
-from shelfwise.llm.rows import WordTable, id_bytes, per_text, slices
+from shelfwise.llm.rows import WordTable, id_bytes, in_parts, slices
 
 #: Letters of the words kept in each table of a worker.
 _KEPT = 2_500_000
@@ -112,17 +112,17 @@ def tokens(content: str, end_id: int | None = None) -> Callable[[Column], Column
     ``content`` is that of a tokenizer file; see ``Words`` for which kind.  No
     special tokens are added, and their strings in a text are ordinary text.
     """
-    def start():
-        words = _words(content)
+    def run(texts: pa.Array) -> pa.Array:
+        return in_parts(_words(content).encode if end_id is None else ended, texts)
 
-        def ended(texts: pa.Array) -> pa.ListArray:
-            found = words.encode(texts)
-            ends, ids = np.asarray(found.offsets), np.asarray(found.values)
-            return pa.ListArray.from_arrays(ends + np.arange(len(ends), dtype=np.int32), np.insert(ids, ends[1:], end_id))
+    def ended(texts: pa.Array) -> pa.ListArray:
+        found = _words(content).encode(texts)
+        ends, ids = np.asarray(found.offsets), np.asarray(found.values)
+        return pa.ListArray.from_arrays(ends + np.arange(len(ends), dtype=np.int32), np.insert(ids, ends[1:], end_id))
 
-        return words.encode if end_id is None else ended
-
-    return per_text(start, "array<int>")
+    # A function of one array at a time shares its worker with the one that packs the ids.
+    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "array<int>")
 
 
 def _packed(ids: pa.Array) -> pa.Array:
