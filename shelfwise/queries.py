@@ -246,6 +246,13 @@ def land_feed_records(spark, root):
     return feeds.land_feed_records(_pages(spark, root))
 
 
+def page_records_over_limit(spark, root):
+    """Every record of whole-catalog responses of any size, read back from the table of whole records."""
+    path = f"{checkpoint_dir(spark)}/whole-records-{uuid.uuid4().hex}"
+    catalog_jobs.write_whole_records(read_table(spark, root, "catalog_dumps"), path)
+    return catalog_jobs.catalog_fields(spark.read.parquet(path))
+
+
 def pagination_completeness(spark, root):
     """Per run: pages, failed pages, records received and the total the feed claims."""
     return feeds.pagination_completeness(_pages(spark, root))
@@ -328,7 +335,7 @@ def load_inventory_files(spark, root):
 
 
 def resume_inventory_load(spark, root):
-    """Rows of a resumable load that belong to committed batches only."""
+    """All rows that a restartable load has put into its target in the checkpoint folder."""
     target = f"{checkpoint_dir(spark)}/resume_inventory_load-{uuid.uuid4().hex}"
     inventory_load.resume_inventory_load(spark, _objects(spark, root), target)
     return inventory_load.read_loaded(spark, target)

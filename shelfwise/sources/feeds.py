@@ -75,7 +75,7 @@ FEEDS = {"catalog": CATALOG_FEED, "store": STORE_FEED}
 # closing mark, a body is one whole value exactly if the list has two elements
 # and the second is the mark.
 _MARK = "end of the response body"
-WHOLE_VALUE = f"try_parse_json(concat('[', body, '\\n,\"{_MARK}\"]'))"
+WHOLE_VALUE = f"try_parse_json(CASE WHEN octet_length(body) < {1 << 27} THEN concat('[', body, '\\n,\"{_MARK}\"]') END)"
 
 FAILURE_REASONS = ("http_error", "no_body", "invalid_json", "bad_shape", "null_products")
 

@@ -71,27 +71,56 @@ def test_resolve_db_targets(spark, small):
     assert "db_user" not in out.columns
 
 
-def test_resume_load_is_exactly_once(spark, small, scratch_dir):
+def test_resume_load_is_exactly_once(spark, small, scratch_dir, monkeypatch):
+    """Stop a load before each of its writes and moves in turn; the target always holds whole objects."""
+    from pyspark.sql import DataFrameWriter
+
     objects = read_table(spark, small, "inventory_files")
     target = f"{scratch_dir}/inventory"
-    expected = inventory_load.inventory_rows(objects, AT, types=inventory_load.INVENTORY_TYPES,
-                                             keep=("object_id",))
-    # A run that stopped after writing rows but before recording them.
-    ids = [r.object_id for r in objects.select("object_id").orderBy("object_id").collect()]
-    first = objects.where(F.col("object_id").isin(ids[: len(ids) // 2]))
-    partial = inventory_load.inventory_rows(first, AT, types=inventory_load.INVENTORY_TYPES,
-                                            keep=("object_id",)).withColumn("load_id", F.lit("x"))
-    partial.write.mode("append").parquet(f"{target}/data")
-    # A run that finished a third of the objects.
-    inventory_load.resume_inventory_load(spark, objects.where(
-        F.col("object_id").isin(ids[: len(ids) // 3])), target, AT)
-    inventory_load.resume_inventory_load(spark, objects, target, AT)
-    again = inventory_load.resume_inventory_load(spark, objects, target, AT)
-    assert again == 0
-    got = inventory_load.read_loaded(spark, target)
-    cols = expected.columns
-    assert sorted(map(tuple, got.select(*cols).collect()), key=repr) == sorted(
-        map(tuple, expected.collect()), key=repr)
+    expected = {}
+    for r in inventory_load.inventory_rows(objects, AT, keep=("object_id",)).drop("ingestion_timestamp").collect():
+        expected.setdefault(r.object_id, []).append(repr(tuple(r)))
+    n = objects.count()
+    write, moves = DataFrameWriter.parquet, []
+
+    for stop in range(1, 12):
+        calls = []
+
+        def counted(self, path, *args, **more):
+            calls.append(path)
+            if len(calls) == stop:
+                raise KeyboardInterrupt
+            return write(self, path, *args, **more)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+        try:
+            inventory_load.resume_inventory_load(spark, objects, target, f"run {stop}", objects_per_group=-(-n // 4))
+            finished = True
+        except KeyboardInterrupt:
+            finished = False
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        if inventory_load._groups(spark, target):
+            got = {}
+            for r in inventory_load.read_loaded(spark, target).drop("ingestion_timestamp").collect():
+                got.setdefault(r.object_id, []).append(repr(tuple(r)))
+            assert all(sorted(rows) == sorted(expected[i]) for i, rows in got.items())
+            moves.append(len(got))
+        if finished:
+            break
+    assert finished and len(set(moves)) > 2 and got.keys() == expected.keys()
+    assert inventory_load.resume_inventory_load(spark, objects, target, AT) == 0
+    loaded = inventory_load.read_loaded(spark, target, "objects")
+    assert loaded.count() == loaded.distinct().count() == n
+    assert inventory_load.read_loaded(spark, target).groupBy("object_id").agg(F.countDistinct("ingestion_timestamp").alias("n")).where("n > 1").count() == 0
+    from shelfwise.sources.csv_objects import quarantine_inventory_rows
+    assert inventory_load.read_loaded(spark, target, "rejected").count() == quarantine_inventory_rows(objects).count()
+
+
+def test_resume_load_of_nothing(spark, small, scratch_dir):
+    none = read_table(spark, small, "inventory_files").limit(0)
+    for _ in range(2):
+        assert inventory_load.resume_inventory_load(spark, none, f"{scratch_dir}/none") == 0
+        assert inventory_load.read_loaded(spark, f"{scratch_dir}/none").count() == 0
 
 
 def test_publish_writes_one_object_in_feed_order(spark, small, scratch_dir):
