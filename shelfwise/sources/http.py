@@ -2,6 +2,8 @@
 
 Each URL is requested once, inside a ``mapInArrow`` task, with a timeout;
 the partition count of the URL table bounds how many requests run at once.
+A task hands over each response before it requests the next one, so it never
+holds more than one body.
 The result should be written (landed) before anything else reads it: Spark
 may recompute a plan, and a re-run would request every URL again.
 """
@@ -21,43 +23,35 @@ Transport = Callable[[str, float], tuple[int | None, str | None, str | None]]
 
 
 def urllib_transport(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
-    """GET ``url`` with the standard library; HTTP errors keep their status and body."""
+    """GET ``url`` with the standard library; HTTP errors keep their status and body.
+
+    A body is decoded by the charset that its response names, else as UTF-8;
+    one that doesn't fit is an error of its request.
+    """
     import urllib.error
     import urllib.request
 
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            raw = resp.read()
-            status = getattr(resp, "status", None) or 200
-            ctype = resp.headers.get("Content-Type") if resp.headers else None
+            status, headers, raw = getattr(resp, "status", None) or 200, resp.headers, resp.read()
     except urllib.error.HTTPError as err:
-        raw = err.read() or b""
-        status = err.code
-        ctype = err.headers.get("Content-Type") if err.headers else None
-    return status, ctype, raw.decode("utf-8", errors="replace")
+        status, headers, raw = err.code, err.headers, err.read() or b""
+    charset = headers.get_content_charset() if headers else None
+    return status, headers.get("Content-Type") if headers else None, raw.decode(charset or "utf-8")
 
 
 def _fetch_batches(batches: Iterator[pa.RecordBatch], timeout: float,
                    transport: Transport) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("url", pa.string()), ("requested_at", pa.timestamp("us", tz="UTC")), ("status", pa.int32()),
+                        ("content_type", pa.string()), ("body", pa.string()), ("error", pa.string())])
     for batch in batches:
-        urls = batch.column("url").to_pylist()
-        out = {k: [] for k in ("url", "requested_at", "status", "content_type", "body", "error")}
-        for url in urls:
-            out["url"].append(url)
-            out["requested_at"].append(datetime.now(timezone.utc))
+        for url in batch.column("url").to_pylist():
+            requested_at = datetime.now(timezone.utc)
             try:
-                status, ctype, body = transport(url, timeout)
-                err = None
+                answer = (*transport(url, timeout), None)
             except Exception as exc:  # a failed request becomes a row, not a failed job
-                status, ctype, body, err = None, None, None, f"{type(exc).__name__}: {exc}"
-            out["status"].append(status)
-            out["content_type"].append(ctype)
-            out["body"].append(body)
-            out["error"].append(err)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-            ("url", pa.string()), ("requested_at", pa.timestamp("us", tz="UTC")),
-            ("status", pa.int32()), ("content_type", pa.string()), ("body", pa.string()),
-            ("error", pa.string())]))
+                answer = None, None, None, f"{type(exc).__name__}: {exc}"
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (url, requested_at, *answer)))], schema)
 
 
 def fetch_feed_pages(urls: DataFrame, timeout: float = 30.0,

@@ -40,6 +40,31 @@ def test_jdbc_append_twice_doubles_rows(spark, small):
         F.col("product_id").isNull()).count()
 
 
+def test_rows_of_repeated_tasks_arrive_once(spark):
+    """Task 0 was run twice and both runs reached the database; made-up rows."""
+    from shelfwise.sinks.jdbc import move_rows
+
+    url = _derby_url()
+    staged = spark.createDataFrame([("a", 0, 11), ("b", 0, 11), ("b", 0, 12), ("a", 0, 12), ("a", 1, 5), (None, 1, 5)],
+                                   "`Odd name` string, load_part int, load_attempt bigint")
+    staged.write.jdbc(url, "goods_load", properties=DERBY)
+    staged.select("Odd name").limit(0).write.jdbc(url, "goods", properties=DERBY)
+    assert move_rows(spark, url, "goods_load", "goods", ["Odd name"], DERBY) == 4
+    assert sorted(str(r[0]) for r in spark.read.jdbc(url, "goods", properties=DERBY).collect()) == ["None", "a", "a", "b"]
+    with pytest.raises(Exception, match="(?i)goods_load"):
+        spark.read.jdbc(url, "goods_load", properties=DERBY)
+
+
+def test_failed_load_leaves_the_table_alone(spark):
+    url = _derby_url()
+    append_jdbc(spark.range(5), url, "goods", DERBY)
+    broken = spark.range(100).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("stopped")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        append_jdbc(broken, url, "goods", DERBY)
+    assert spark.read.jdbc(url, "goods", properties=DERBY).count() == 5
+    assert append_jdbc(spark.range(0), url, "goods", DERBY) == 0
+
+
 def test_load_without_input_loads_nothing(spark):
     target = DbTarget(host="db:6000", db_name="etl", user="u")
     assert inventory_load.load_inventory_files(spark, None, target) == 0
