@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.checkpoints import checkpoint_dir
-from shelfwise.llm.rows import text_bytes
+from shelfwise.llm.rows import PLACE, free_name, placed, text_bytes
 
 _RUN = 16
 #: A byte that UTF-8 never uses.
@@ -138,7 +138,7 @@ def repeated_windows(data: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
-def _compare(rows: pa.RecordBatch | pa.Table, length: int) -> pa.RecordBatch:
+def _compare(rows: pa.Table, length: int) -> pa.RecordBatch:
     """Repeated runs of windows in pieces whose keys are complete: row, begin, end in bytes."""
     texts = [t.as_py() for t in rows.column("piece")]
     data = np.frombuffer(b"".join(t + b"\xff" for t in texts), np.uint8)
@@ -153,14 +153,14 @@ def _compare(rows: pa.RecordBatch | pa.Table, length: int) -> pa.RecordBatch:
     begin, end = edge[::2], edge[1::2]
     own = owner[begin]
     at = np.asarray(rows.column("at"))[own] + place[begin]
-    return pa.record_batch([pa.array(np.asarray(rows.column("row"))[own]), pa.array(at), pa.array(at + (end - begin) + length - 1)],
+    return pa.record_batch([rows.column("row").take(pa.array(own)).combine_chunks(), pa.array(at), pa.array(at + (end - begin) + length - 1)],
                            names=["row", "begin", "end"])
 
 
 def _numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows with a number of their own, and id and text as one column, so that all joins share one shuffle of the texts."""
-    return docs.select(F.monotonically_increasing_id().alias("row"),
-                       F.struct(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).alias("doc"))
+    """Rows with their place, and id and text as one column, so that all joins share one shuffle of the texts."""
+    row = free_name("row", docs)
+    return placed(docs, row).select(F.col(row).alias("row"), F.struct(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).alias("doc"))
 
 
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
@@ -168,16 +168,17 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[list[int]] = [[], [], [], [], [], []]
-            for row, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
+            for row, text in enumerate(text_bytes(batch.column(1))):
                 for start, windows, key, inside in pieces(text, length):
                     for column, value in zip(out, (row, start, windows, key, int(inside), xxhash.xxh64_intdigest(text[start:start + windows + length - 1]) >> 1)):
                         column.append(value)
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in out], names=["row", "at", "windows", "key", "inside", "said"])
+            rows = batch.column(0).take(pa.array(out[0], pa.int64()))
+            yield pa.record_batch([rows, *(pa.array(c, pa.int64()) for c in out[1:])], names=["row", "at", "windows", "key", "inside", "said"])
 
     spark = rows.sparkSession
     folder = f"{checkpoint_dir(spark)}/pieces-{uuid.uuid4().hex}"
     rows.select("row", F.col("doc.text").alias("text")).mapInArrow(
-        cut, "row bigint, at bigint, windows bigint, key bigint, inside bigint, said bigint").write.parquet(f"{folder}/all")
+        cut, f"row {PLACE}, at bigint, windows bigint, key bigint, inside bigint, said bigint").write.parquet(f"{folder}/all")
     found = spark.read.parquet(f"{folder}/all")
     # Most keys come once and hold nothing repeated; only small rows are shuffled to find the others.
     keys = found.groupBy("key").agg(F.count("*").alias("n"), F.max("inside").alias("inside")).where(
@@ -217,7 +218,7 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
         if held:
             yield _compare(pa.Table.from_batches(held), length)
 
-    apart = joined.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "row bigint, begin bigint, end bigint")
+    apart = joined.repartition("key").sortWithinPartitions("key").mapInArrow(compare, f"row {PLACE}, begin bigint, end bigint")
     return everywhere.unionByName(apart)
 
 
@@ -227,7 +228,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Every byte covered by a string of ``length`` UTF-8 bytes that also starts
     anywhere else is removed, judged on the input; n_spans counts the maximal
     removed runs.  Null texts are empty; repeated rows repeat each other;
-    other columns are ignored.  ``docs`` must read a stored table.
+    other columns are ignored.
     """
     rows = _numbered(docs, id_col, text_col)
     spans = repeated_spans(rows, length).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))

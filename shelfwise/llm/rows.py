@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from types import MappingProxyType
@@ -9,9 +10,12 @@ from types import MappingProxyType
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.checkpoints import checkpoint_dir
+
 
 #: ASCII letters and digits and all bytes of other characters; the rest parts words.
 _WORDS = bytes(c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -63,6 +67,29 @@ def free_name(name: str, df: DataFrame) -> str:
     return name
 
 
+PLACE = "struct<file: bigint, row: bigint>"
+
+
+def placed(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a column of type ``PLACE`` that tells its rows apart, each time they are read.
+
+    It is the row's place in the stored file, so it doesn't depend on how Spark
+    deals the files out.  Rows that don't come from files are written to the
+    checkpoint folder first, and so must be those of which several come from one
+    stored row.
+    """
+    def with_place(df: DataFrame) -> DataFrame:
+        file = df.metadataColumn("_metadata")
+        return df.withColumn(name, F.struct(F.xxhash64(file.getField("file_path")).alias("file"), file.getField("row_index").alias("row")))
+
+    try:
+        return with_place(df)
+    except AnalysisException:
+        path = f"{checkpoint_dir(df.sparkSession)}/rows-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return with_place(df.sparkSession.read.parquet(path))
+
+
 def about(df: DataFrame, rows: int, id_col: str) -> DataFrame:
     """About ``rows`` rows of ``df`` (all, if it has fewer), picked by a hash of the id, whatever its size."""
     total = df.count()

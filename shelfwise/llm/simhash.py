@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.checkpoints import checkpoint_dir
-from shelfwise.llm.rows import free_name, per_text, text_bytes
+from shelfwise.llm.rows import free_name, per_text, placed, text_bytes
 from shelfwise.operators.graph import connected_components
 
 BITS = 64
@@ -95,17 +95,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: the smallest id, then the first row read.
-
-    ``docs`` must read a stored table, so that its rows keep their order.
-    """
-    row, order = free_name("row", docs), F.monotonically_increasing_id()
+    """``docs`` with one row of each near-duplicate group: the smallest id, then the first by its place in the stored files."""
+    row = free_name("row", docs)
+    own = placed(docs, row)
     groups = near_duplicate_groups(
-        docs.select(F.struct(F.col(id_col).isNull().alias("n"), F.col(id_col).alias("i"), order.alias("r")).alias("doc_id"),
-                    F.col(text_col).alias("text")),
+        own.select(F.struct(F.col(id_col).isNull().alias("n"), F.col(id_col).alias("i"), F.col(row).alias("r")).alias("doc_id"),
+                   F.col(text_col).alias("text")),
         "doc_id", "text", shingle_words, max_distance)
     first = groups.select(F.col("component_id.r").alias(row)).distinct()
-    return docs.withColumn(row, order).join(first, row, "left_semi").drop(row)
+    return own.join(first, row, "left_semi").drop(row)
 
 
 def links(distinct: DataFrame, max_distance: int) -> DataFrame:

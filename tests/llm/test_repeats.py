@@ -43,6 +43,16 @@ def test_same_as_all_windows(spark, scratch_dir):
     assert got == want
 
 
+def test_same_bytes_on_a_changing_cluster(spark, scratch_dir, changing_cluster):
+    rng = random.Random(6)
+    prose = lambda n: "".join(rng.choices(["la", "kö", "mi ", "tu", "re", "so. "], k=n))
+    shared = prose(150)
+    texts = [prose(200 + i % 50) + (shared if i % 3 == 0 else "") for i in range(300)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(9).write.parquet(f"{scratch_dir}/d")
+    got = {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(spark.read.parquet(f"{scratch_dir}/d")).collect()}
+    assert got == {i: kept for i, (kept, _, _) in enumerate(plain([t.encode() for t in texts], 200))}
+
+
 def test_empty_table(spark, scratch_dir):
     spark.createDataFrame([], "doc_id bigint, text string").write.parquet(f"{scratch_dir}/d")
     assert repeats.without_repeats(spark.read.parquet(f"{scratch_dir}/d")).count() == 0

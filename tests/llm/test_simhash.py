@@ -89,6 +89,19 @@ def test_one_row_of_each_group_stays(spark, scratch_dir):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(smallest.values())
 
 
+def test_distinct_rows_stay_on_a_changing_cluster(spark, scratch_dir, changing_cluster):
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(800)]
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts + texts[:50])], "doc_id bigint, text string").repartition(11).write.parquet(f"{scratch_dir}/d")
+    kept = simhash.keep_one_per_group(spark.read.parquet(f"{scratch_dir}/d"))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(800))
+
+
+def test_rows_of_no_file(spark):
+    df = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (2, "e f g h i")], "doc_id bigint, text string")
+    assert sorted(map(tuple, simhash.keep_one_per_group(df).collect())) == [(1, "a b c d"), (2, "e f g h i")]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, text string")
     assert simhash.near_duplicate_groups(df).count() == 0
