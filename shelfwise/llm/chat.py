@@ -52,7 +52,8 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history_turns: int = 2, h
     rows = rows.withColumns({
         "system": F.when(first["led"], first["text"]),
         "room": F.greatest(F.lit(1), F.lit(budget - history_tokens) - F.when(first["led"], first["tokens"]).otherwise(0)),
-        "end": F.sum(F.when(F.col("led"), 0).otherwise(F.col("tokens"))).over(w)})
+        # Equal turns count one by one.
+        "end": F.sum(F.when(F.col("led"), 0).otherwise(F.col("tokens"))).over(w.rowsBetween(Window.unboundedPreceding, 0))})
     rows = rows.withColumn("begin", F.col("end") - F.when(F.col("led"), 0).otherwise(F.col("tokens")))
     # A turn that crosses a multiple of the room gets a window of its own; those between two multiples share one.
     part = F.floor(F.col("begin") / F.col("room"))

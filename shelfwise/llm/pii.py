@@ -247,13 +247,14 @@ def find_spans(weights: Weights | None, texts: list[str]) -> list[tuple[list[Spa
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = 20_000, windows: int = 3000) -> Weights:
     """Train on spans that the patterns label in about ``rows`` rows of ``docs``, and on variants of them.
 
-    At most ``windows`` windows around digits and "@" reach the driver.  In every
-    second phone number the plus sign is left out, which the patterns miss.
+    At most ``windows`` windows around digits and "@" reach the driver, chosen
+    and ordered by a hash, so that equal rows always give equal weights.  In
+    every second phone number the plus sign is left out, which the patterns miss.
     """
     found = F.regexp_extract_all(F.col(text_col), F.lit(r"(?s).{0,24}[0-9@](?:.{0,39})"), F.lit(0))
     some = about(docs, rows, id_col).where(F.col(text_col).rlike("[0-9@]")).select(F.explode(found).alias("part"))
     examples = []
-    for n, row in enumerate(some.limit(windows).collect()):
+    for n, row in enumerate(some.orderBy(F.xxhash64("part"), "part").limit(windows).collect()):
         text = row["part"]
         spans = pattern_spans(text)
         phone = next((s for s in spans if s[2] == 3), None)

@@ -124,15 +124,16 @@ def _step(weights: Weights, adam: Adam, rows: np.ndarray, table: np.ndarray, tox
 class Model:
     """The trained network and its inputs."""
 
-    def __init__(self, weights: Weights | None, words: dict[bytes, float], grams: dict[bytes, float]) -> None:
-        self.weights, self.words, self.grams = weights, words, grams
+    def __init__(self, weights: Weights | None, words: dict[bytes, float], grams: dict[bytes, float], blank: float = 0.0) -> None:
+        """``blank`` is the score of texts without words."""
+        self.weights, self.words, self.grams, self.blank = weights, words, grams, blank
 
     def scores(self, texts: Iterable[list[bytes]], inputs: Inputs) -> np.ndarray:
-        """The worst window's probability for each text; 0 for a text without words."""
+        """The worst window's probability for each text; ``blank`` for a text without words."""
         texts = list(texts)
         counts = np.array([len(t) for t in texts])
         if self.weights is None or not counts.any():
-            return np.zeros(len(texts))
+            return np.where(counts > 0, 0.0, self.blank)
         words = np.array([i for t in texts for i in map(inputs.__getitem__, t)])
         table = np.array(inputs.rows, np.float32)
         firsts, owner = _windows(counts)
@@ -141,7 +142,7 @@ class Model:
                                  for i in range(0, len(firsts), 4096)])
         worst = np.full(len(texts), -np.inf)
         np.maximum.at(worst, owner, logits)
-        return np.where(counts > 0, sigmoid(worst), 0.0)
+        return np.where(counts > 0, sigmoid(worst), self.blank)
 
 
 def train(toxic: list[list[bytes]], clean: list[list[bytes]], rounds: int = 6, batch: int = 128, seed: int = 9) -> Model:
@@ -191,7 +192,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Train on about ``texts`` toxic and as many clean texts of at most ``max_chars`` characters.
 
     Labels that are null, or whose id is null or has no document, are left
-    out.  Without any toxic or clean text the model gives every text 0.
+    out.  Without any toxic or clean text the model gives every text 0.  Texts
+    without words score the share of toxic ones among all such labelled texts.
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic"))
@@ -200,15 +202,18 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     chosen = known.where(draw < F.when(F.col("toxic"), texts / counts.get(True, 1)).otherwise(texts / counts.get(False, 1)))
     # About twice ``texts`` small rows, whatever the size of the tables.
     rows = docs.where(F.length(text_col) <= max_chars).select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        F.broadcast(chosen), "id").select("toxic", "text").toLocalIterator()
+        F.broadcast(chosen), "id").orderBy(F.xxhash64("id", "text")).select("toxic", "text").toLocalIterator()
     found: dict[bool, list[list[bytes]]] = {True: [], False: []}
     for toxic, text in rows:
         found[toxic].append(words_of(text))
-    return train(found[True], found[False])
+    model = train(found[True], found[False])
+    blank = docs.where(~F.coalesce(text_col, F.lit("")).rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")).select(F.col(id_col).alias("id")).join(known, "id")
+    model.blank = blank.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    return model
 
 
 def toxicity(model: Model):
-    """Column function: the toxicity of a whole text, 0 to 1; 0 for null texts and texts without words."""
+    """Column function: the toxicity of a whole text, 0 to 1; null counts as empty."""
     def start():
         inputs = Inputs(model.words, model.grams)
 

@@ -41,5 +41,12 @@ def test_windows_read_back(spark):
     assert later and max(w.repeated for w in later) == 2
 
 
+def test_equal_turns_keep_to_the_budget(spark):
+    rows = [(1, 3, "user", "word " * 100, "x")] * 60
+    windows = chat.read_turns(chat.chat_windows(spark.createDataFrame(rows, SCHEMA), budget=2048)).collect()
+    assert sum(len(w.new_turns) for w in windows) == 60
+    assert max(len(w.new_turns) + w.repeated for w in windows) <= 20
+
+
 def test_empty_table(spark):
     assert chat.conversation_digests(chat.chat_windows(spark.createDataFrame([], SCHEMA))).count() == 0

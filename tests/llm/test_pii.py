@@ -49,6 +49,18 @@ def weights(spark):
     return pii.learn(spark.createDataFrame(rows, "doc_id bigint, text string"))
 
 
+def test_training_does_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(5)
+    df = spark.createDataFrame([(i, made_up(rng)[0]) for i in range(400)], "doc_id bigint, text string")
+    one, other = (pii.learn(d, windows=150) for d in (df.repartition(2), df.orderBy("text")))
+    assert one.keys() == other.keys() and all((one[k] == other[k]).all() for k in one)
+
+
+def test_network_leaves_other_numbers_alone(weights):
+    texts = [f"in {n} they sold {7 * n} lamps for {n}.50 each" for n in range(1000, 1200)]
+    assert sum(bool(spans) for _, spans in pii.find_spans(weights, texts)) <= 4
+
+
 def test_network_finds_numbers_without_plus(weights):
     rng = random.Random(4)
     texts = [made_up(rng, plus=False) for _ in range(200)]

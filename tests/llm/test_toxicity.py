@@ -26,7 +26,8 @@ def test_unseen_texts_and_odd_rows(spark):
     unseen = [(i, made_up(rng, i % 2, 5000 if i < 4 else 80)) for i in range(100)] + [(200, None), (201, " . ")]
     df = spark.createDataFrame([(*r, "s") for r in unseen], "doc_id bigint, text string, score string")
     got = {r.doc_id: r.s for r in df.select("doc_id", toxicity.toxicity(model)("text").alias("s")).collect()}
-    assert got.pop(200) == got.pop(201) == 0
+    # The only labelled text without words is toxic.
+    assert got.pop(200) == got.pop(201) == 1
     assert all(0 <= s <= 1 for s in got.values()) and sum((s >= 0.5) == (i % 2 == 1) for i, s in got.items()) >= 97
 
 
@@ -60,3 +61,13 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id bigint, text string")
     model = toxicity.learn(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert [r[0] for r in docs.select(toxicity.toxicity(model)("text")).collect()] == [0.0]
+
+
+def test_texts_without_words_score_their_own_share(spark):
+    """Made-up labels: three of four texts without words are toxic."""
+    rows = [(1, ""), (2, None), (3, " ..."), (4, "!"), *((i, f"good day {i}") for i in range(5, 40)), *((i, f"vile rot {i}") for i in range(40, 70))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i < 4 or i >= 40)) for i, _ in rows], "doc_id bigint, toxic int")
+    model = toxicity.learn(docs, labels)
+    scores = {r.doc_id: r.score for r in docs.select("doc_id", toxicity.toxicity(model)("text").alias("score")).collect()}
+    assert [scores[i] for i in (1, 2, 3, 4)] == [0.75] * 4
