@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.catalog import curate_catalog
+from shelfwise.operators.cleaning import q
 from shelfwise.plans.run_files import stage_runs, write_runs
 from shelfwise.sinks.csv import write_csv_object
 from shelfwise.sources import feeds
@@ -106,6 +107,21 @@ def publish_feed(
     return PublishResult(target, run_id, report["rows_read"] or 0, report["rows_written"] or 0)
 
 
+def read_published(spark: SparkSession, uri: str | None, feed: str = "catalog") -> DataFrame:
+    """A published file read back, with the typed columns of ``published_catalog``; other columns are left out.
+
+    Without a file (``uri`` is null) there are no rows.
+    """
+    nothing = spark.createDataFrame([], "run_id bigint, response_id bigint, feed string, url string, requested_at timestamp, status int, body string")
+    typed = published_catalog(nothing, feed, "").schema
+    if uri is None:
+        return spark.createDataFrame([], typed)
+    # An empty field is null, a quoted one empty text.
+    rows = spark.read.csv(uri, header=True, multiLine=True, escape='"', encoding="UTF-8", nullValue="\0")
+    written = {name.replace(".", "_"): name for name in rows.columns}
+    return rows.select(*[(q(written[f.name]) if f.name in written else F.lit(None)).cast(f.dataType).alias(f.name) for f in typed.fields])
+
+
 def publish_catalog_feed(spark: SparkSession, pages: DataFrame, bucket: str,
                          prefix: str = DEFAULT_PREFIX, file_name: str = DEFAULT_FILE_NAME,
                          at: datetime | str | None = None) -> PublishResult:

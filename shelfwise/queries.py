@@ -26,7 +26,7 @@ from shelfwise.operators import (
 )
 from shelfwise.plans import catalog_jobs, inventory_load, publish, run_files, table_load
 from shelfwise.sources import csv_objects, feeds, targets
-from shelfwise.tables import read_table
+from shelfwise.tables import read_table, table_path
 
 
 def curate_product_records(spark: SparkSession, root: str) -> DataFrame:
@@ -273,9 +273,16 @@ def feed_schema_drift(spark, root):
     return feeds.feed_schema_drift(_pages(spark, root))
 
 
+def _published(spark, root, feed):
+    """Publish a feed into the checkpoint folder and read the file back."""
+    bucket = f"{checkpoint_dir(spark)}/publish-{uuid.uuid4().hex}"
+    result = publish.publish_feed(spark, _pages(spark, root), bucket, feed)
+    return publish.read_published(spark, result.uri, feed)
+
+
 def publish_catalog_feed(spark, root):
-    """Curated rows the catalog publisher writes: the latest fully passing catalog run."""
-    return publish.published_catalog(_pages(spark, root), "catalog")
+    """The published file of the latest fully passing catalog run."""
+    return _published(spark, root, "catalog")
 
 
 def archive_catalog_runs(spark, root):
@@ -284,8 +291,8 @@ def archive_catalog_runs(spark, root):
 
 
 def publish_store_feed(spark, root):
-    """Curated rows the store publisher writes: the latest fully passing store run."""
-    return publish.published_catalog(_pages(spark, root), "store")
+    """The published file of the latest fully passing store run."""
+    return _published(spark, root, "store")
 
 
 # Inventory objects.
@@ -330,8 +337,10 @@ def duplicate_inventory_objects(spark, root):
 
 
 def load_inventory_files(spark, root):
-    """The cleaned, typed and stamped rows the table load appends."""
-    return inventory_load.inventory_rows(_objects(spark, root))
+    """The target table after one load of all objects into an empty database in the checkpoint folder."""
+    database = f"{checkpoint_dir(spark)}/inventory-{uuid.uuid4().hex}"
+    inventory_load.load_inventory_to_lake(spark, table_path(root, "inventory_files"), database)
+    return spark.read.parquet(f"{database}/etl_output")
 
 
 def resume_inventory_load(spark, root):

@@ -77,6 +77,16 @@ def test_published_keys(spark, scratch_dir):
     assert (empty.run_id, empty.rows_written, len(read(empty.uri))) == (2, 0, 1) and "price_tier" in read(empty.uri)[0]
 
 
+def test_published_file_reads_back(spark, medium):
+    from shelfwise import queries
+    from shelfwise.plans.publish import published_catalog
+
+    for feed, query in (("catalog", queries.publish_catalog_feed), ("store", queries.publish_store_feed)):
+        got, want = query(spark, medium), published_catalog(read_table(spark, medium, "feed_pages"), feed)
+        assert got.schema.simpleString() == want.schema.simpleString()
+        assert sorted(map(repr, got.drop(ADDED[2]).collect())) == sorted(map(repr, want.drop(ADDED[2]).collect())) != []
+
+
 def test_stored_runs_match_plain_python(spark, medium, scratch_dir):
     stored = read_table(spark, medium, "feed_pages")
     report = {r.run_id: r for r in archive_runs(spark, stored, scratch_dir).collect()}
