@@ -29,11 +29,13 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins k
 #: Elements that never belong to an article's text.
 _FURNITURE = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg "
                        "template textarea title".split())
-#: The same by the words of their class, id or role.
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|"
-    r"gdpr|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: The same by their class, id or role, if that says nothing else: "social-share-left", but not "share-price".
+_FURNITURE_WORDS = (r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|menu|modal|nav|"
+                    r"navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)")
+#: Words for an element's place, form or parts, which may stand beside those.
+_PLACE_WORDS = (r"(?:area|articles?|bar|block|body|bottom|box|btn|buttons?|container|content|entry|form|global|group|header|icons?|inline|inner|items?|left|"
+                r"links?|list|main|outer|page|panel|posts?|primary|right|secondary|section|signup|site|slot|sticky|stories|thread|top|unit|wrap|wrapper|\d+)")
+_FURNITURE_NAMES = re.compile(rf"(?:^|\s)(?:{_PLACE_WORDS}[_-]+)*{_FURNITURE_WORDS}(?:[_-]+(?:{_PLACE_WORDS}|{_FURNITURE_WORDS}))*(?:$|\s)", re.IGNORECASE)
 #: What readers or other articles say, which may itself be marked up as articles.
 _OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies)(?:$|[\s_-])", re.IGNORECASE)
 #: A template needs pages that say so many different things, and its tokens this share of the pages.

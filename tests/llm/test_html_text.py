@@ -60,3 +60,12 @@ def test_article_is_read_from_its_slot_whatever_the_names(spark):
     df = spark.createDataFrame([(i, "http://h.example/", page(i)) for i in range(12)], "page_id bigint, url string, html string")
     want = {i: " ".join([f"Tide {i}"] + [f"The harbour of town {i} fills twice a day."] * 9) for i in range(12)}
     assert {r.page_id: r.text for r in extract_text(df).collect()} == want
+
+
+def test_names_of_article_parts_stay():
+    """Names that only mention a share or a search belong to the text around them; the page is made up."""
+    kept = ["share-price", "search-history", "market-share", "menu-of-the-day", "notice-period"]
+    gone = ["share", "social-share-left", "search_box", "sidebar", "post-comments", "ad-slot-3", "related-posts wide", "main-nav"]
+    parts = "".join(f'<div class="{name}">about {name}</div>' for pair in zip(kept + ["lead"] * 3, gone) for name in pair)
+    text = main_text(f"<html><body><article><h1>Markets</h1><p>{'long story ' * 30}</p>{parts}</article></body></html>")
+    assert all(f"about {name}" in text for name in kept) and not any(f"about {name}" in text.replace("about share-price", "") for name in gone)
