@@ -54,7 +54,7 @@ def latest_passing_run(pages: DataFrame, feed: str) -> int | None:
 
 def failures(pages: DataFrame) -> DataFrame:
     """(url, status, reason) of the pages that can't yield records."""
-    return feeds.quarantine_feed_pages(pages).select("url", "status", "reason")
+    return feeds.quarantine_feed_pages(feeds.read_bodies(pages)).select("url", "status", "reason")
 
 
 def published_catalog(pages: DataFrame, feed: str = "catalog", at: datetime | str | None = None,
@@ -68,7 +68,7 @@ def published_catalog(pages: DataFrame, feed: str = "catalog", at: datetime | st
     run_id = F.lit(latest_passing_run(pages, feed)).cast("bigint")
     chosen = pages.where((F.col("feed") == feed) & (F.col("run_id") == run_id)).withColumn(
         "_page_no", feeds.url_number(FEEDS[feed].page_param))
-    records = feeds.flatten_records(feeds.unwrap_records(chosen, keep=("_page_no",)), FEEDS[feed].schema)
+    records = feeds.flatten_records(feeds.unwrap_records(feeds.read_bodies(chosen), keep=("_page_no",)), FEEDS[feed].schema)
     curated = curate_catalog(records, at, feed=FEEDS[feed])
     return curated if with_order else curated.drop(*ORDER_COLUMNS)
 
@@ -101,7 +101,7 @@ def publish_feed(
     report = write_runs(stage_runs(chosen, feed), feed, bucket, lambda run: path, at).first()
     if not report["published"]:
         rows = published_catalog(chosen, feed, at)
-        if not rows.isEmpty() or feeds.unwrap_records(chosen).take(1):
+        if not rows.isEmpty() or feeds.unwrap_records(feeds.read_bodies(chosen)).take(1):
             raise ValueError(f"run {run_id} lacks a field that every catalog row needs")
         write_csv_object(rows, spark, target)
     return PublishResult(target, run_id, report["rows_read"] or 0, report["rows_written"] or 0)

@@ -238,12 +238,12 @@ def _pages(spark, root):
 
 def quarantine_feed_pages(spark, root):
     """Every page that cannot yield records, with the first reason that applies."""
-    return feeds.quarantine_feed_pages(_pages(spark, root))
+    return feeds.quarantine_feed_pages(feeds.read_bodies(_pages(spark, root)))
 
 
 def land_feed_records(spark, root):
     """Usable catalog pages unwrapped and flattened, one row per record."""
-    return feeds.land_feed_records(_pages(spark, root))
+    return feeds.land_feed_records(feeds.read_bodies(_pages(spark, root)))
 
 
 def page_records_over_limit(spark, root):
@@ -255,12 +255,12 @@ def page_records_over_limit(spark, root):
 
 def pagination_completeness(spark, root):
     """Per run: pages, failed pages, records received and the total the feed claims."""
-    return feeds.pagination_completeness(_pages(spark, root))
+    return feeds.pagination_completeness(feeds.read_bodies(_pages(spark, root)))
 
 
 def fetch_run_outcomes(spark, root):
     """Per feed and UTC day of a run's start: runs, failed runs, first passing and last run."""
-    return feeds.fetch_run_outcomes(_pages(spark, root))
+    return feeds.fetch_run_outcomes(feeds.read_bodies(_pages(spark, root)))
 
 
 def feed_column_order(spark, root):

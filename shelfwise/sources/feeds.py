@@ -4,9 +4,8 @@ A feed page is one HTTP response.  Catalog feeds wrap their records as
 ``{"products": [...], "total", "skip", "limit"}``; store feeds send a bare
 list.  A body is parsed into a VARIANT with ``try_parse_json``; the page's
 shape, its failure reason and its records are all read from that value inside
-the JVM.  A VARIANT can't hold more than 128 MiB or an object that repeats a
-key, so a body that gives none is read record by record instead (``bodies``)
-before it counts as invalid.  Records become rows with ``posexplode`` and typed
+the JVM.  Bodies that no VARIANT can hold are read by ``read_bodies``, which the
+jobs apply first.  Records become rows with ``posexplode`` and typed
 columns with one ``variant_get`` cast, so the work is split by page across the
 cluster with no shuffle.
 """
@@ -86,6 +85,31 @@ def _list_of_objects(value: str) -> Column:
         f"forall(try_variant_get({value}, '$', 'array<variant>'), x -> coalesce(schema_of_variant(x), '') LIKE 'OBJECT<%')"), F.lit(False))
 
 
+_CUT = "struct<reason: string, shape: string, other: string, records: array<string>>"
+
+
+def _whole_bodies(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``doc``, each body parsed as one VARIANT; null if it can't be."""
+    parsed = with_once(pages, _listed=F.expr(WHOLE_VALUE))
+    return with_once(parsed, doc=F.expr(
+        f"CASE WHEN size(variant_get(_listed, '$', 'array<variant>')) = 2 AND try_variant_get(_listed, '$[1]', 'string') = '{_MARK}' "
+        "THEN variant_get(_listed, '$[0]') END")).drop("_listed")
+
+
+def read_bodies(pages: DataFrame) -> DataFrame:
+    """``pages`` with all bodies read, for any function here that takes pages.
+
+    A VARIANT can't hold a body over 128 MiB or an object that repeats a key.
+    Such bodies are read record by record, in Python; without this step they
+    count as invalid and everything stays in the JVM.  New columns are ``doc``
+    and ``cut``, which has the records of those bodies as JSON texts.
+    """
+    parsed = _whole_bodies(pages)
+    unread = F.col("doc").isNull() & (F.coalesce("status", F.lit(0)) < 400)
+    parsed = parsed.withColumn("cut", record_texts()(F.when(unread, F.col("body"))))
+    return with_once(parsed, doc=F.coalesce("doc", F.try_parse_json("cut.other")))
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body), ``cut``, ``shape`` and ``reason`` to every page.
 
@@ -94,16 +118,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     value), bad_shape (neither a list of objects nor an object with key
     ``products`` holding an object or a list of objects), null_products.
     ``shape`` is 'list', 'wrapped_list' or 'wrapped_object' for usable pages.
-    For pages read record by record, ``cut.records`` has the records as JSON
-    texts, and ``doc`` only what stands beside them.
+    Pages of ``read_bodies`` are taken as they were read there.
     """
-    parsed = with_once(pages, _listed=F.expr(WHOLE_VALUE))
-    parsed = with_once(parsed, doc=F.expr(
-        f"CASE WHEN size(variant_get(_listed, '$', 'array<variant>')) = 2 AND try_variant_get(_listed, '$[1]', 'string') = '{_MARK}' "
-        "THEN variant_get(_listed, '$[0]') END")).drop("_listed")
-    unread = F.col("doc").isNull() & (F.coalesce("status", F.lit(0)) < 400)
-    parsed = parsed.withColumn("cut", record_texts()(F.when(unread, F.col("body"))))
-    parsed = with_once(parsed, doc=F.coalesce("doc", F.try_parse_json("cut.other")))
+    parsed = pages if "cut" in pages.columns else _whole_bodies(pages).withColumn("cut", F.lit(None).cast(_CUT))
     parsed = with_once(parsed, _top=F.expr("schema_of_variant(doc)"),
                        _products=F.expr("variant_get(doc, '$.products')"))
     parsed = with_once(parsed, _inner=F.expr("schema_of_variant(_products)"), _list=_list_of_objects("doc"),
@@ -121,6 +138,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.when(F.col("status") >= 400, "http_error")
         .when(F.col("body").isNull(), "no_body")
         .when(F.col("cut").isNotNull(), F.col("cut.reason"))
+        .when(F.col("doc").isNull(), "invalid_json")
         .when(is_object & products.isNotNull() & F.col("_null_products"), "null_products")
         .when(shape.isNull(), "bad_shape")
     )

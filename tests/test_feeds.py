@@ -234,9 +234,9 @@ def test_whole_text_is_validated(spark, body, reason):
 def test_repeated_keys_and_trailing_text(spark, body, records):
     pages = spark.createDataFrame([(1, 1, "catalog", "u", 200, body)],
                                   "response_id bigint, run_id bigint, feed string, url string, status int, body string")
-    reason = feeds.parse_pages(pages).first()["reason"]
+    reason = feeds.parse_pages(feeds.read_bodies(pages)).first()["reason"]
     assert reason == (None if records else "invalid_json")
-    assert [(r["id"], r["title"]) for r in feeds.land_feed_records(pages).collect()] == (records or [])
+    assert [(r["id"], r["title"]) for r in feeds.land_feed_records(feeds.read_bodies(pages)).collect()] == (records or [])
 
 
 def test_publishing_an_empty_run_gives_an_empty_catalog(spark):
