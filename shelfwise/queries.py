@@ -7,6 +7,8 @@ so the same jobs run unchanged on any folder laid out that way.
 
 from __future__ import annotations
 
+import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +20,15 @@ from shelfwise.operators import (
     classify,
     graph,
     inventory,
+    master,
+    privacy,
     products,
     quality,
     reports,
     reviews,
     similarity,
 )
-from shelfwise.plans import catalog_jobs, inventory_load, publish, run_files, table_load
+from shelfwise.plans import catalog_jobs, inventory_load, night_recovery, publish, run_files, table_load
 from shelfwise.sources import csv_objects, feeds, targets
 from shelfwise.tables import read_table, table_path
 
@@ -451,3 +455,33 @@ def predict_missing_category(spark, root):
     latest = _latest(spark, root, ("description",))
     fitted = classify.train_category_model(latest)
     return classify.predict_missing_category(latest, fitted)
+
+
+def master_product_records(spark, root):
+    """Every product's last known title, category and price from catalog and warehouse data."""
+    rows = inventory_load.inventory_rows(_objects(spark, root), keep=("object_id", "uploaded_at", "record_no"))
+    return master.master_product_records(_records(spark, root), rows)
+
+
+def late_catalog_corrections(spark, root):
+    """What late landings change in published nights, read back from the table split by night."""
+    path = f"{checkpoint_dir(spark)}/corrections-{uuid.uuid4().hex}"
+    catalog_jobs.write_late_corrections(_records(spark, root), path)
+    return catalog_jobs.read_corrections(spark, path)
+
+
+def recover_feed_nights(spark, root):
+    """The newest passing page of every url and night from all attempts."""
+    return night_recovery.recover_nights(spark, _pages(spark, root), f"{checkpoint_dir(spark)}/nights-{uuid.uuid4().hex}")
+
+
+def pseudonymize_reviewers(spark, root):
+    """Every review with a pseudonym for its writer, read back from the shared records.
+
+    The secret comes from the environment variable REVIEWER_SECRET; without it
+    each run makes one up, and its pseudonyms hold for that run alone.
+    """
+    secret = os.environ.get("REVIEWER_SECRET", "").encode() or secrets.token_bytes(32)
+    path = f"{checkpoint_dir(spark)}/shared-{uuid.uuid4().hex}"
+    catalog_jobs.write_shared_records(_records(spark, root), path, secret)
+    return privacy.shared_reviews(spark.read.parquet(path))
