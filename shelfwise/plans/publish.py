@@ -66,13 +66,16 @@ def published_catalog(pages: DataFrame, feed: str = "catalog", at: datetime | st
     with one that lists no product, the catalog is empty.
     """
     run_id = F.lit(latest_passing_run(pages, feed)).cast("bigint")
-    chosen = pages.where((F.col("feed") == feed) & (F.col("run_id") == run_id)).withColumn(
-        "_page_no", feeds.url_number(FEEDS[feed].page_param))
-    records = feeds.flatten_records(feeds.unwrap_records(feeds.read_bodies(chosen), keep=("_page_no",)), FEEDS[feed].schema)
-    curated = curate_catalog(records, at, feed=FEEDS[feed])
+    curated = _typed_rows(pages.where((F.col("feed") == feed) & (F.col("run_id") == run_id)), feed, at)
     return curated if with_order else curated.drop(*ORDER_COLUMNS)
 
 
+def _typed_rows(run_pages: DataFrame, feed: str, at: datetime | str | None) -> DataFrame:
+    placed = feeds.read_bodies(run_pages).withColumn("_page_no", feeds.url_number(FEEDS[feed].page_param))
+    records = feeds.flatten_records(feeds.unwrap_records(placed, keep=("_page_no",)), FEEDS[feed].schema)
+    return curate_catalog(records, at, feed=FEEDS[feed])
+
+
 def publish_feed(
     spark: SparkSession,
     pages: DataFrame,
@@ -113,7 +116,7 @@ def read_published(spark: SparkSession, uri: str | None, feed: str = "catalog")
     Without a file (``uri`` is null) there are no rows.
     """
     nothing = spark.createDataFrame([], "run_id bigint, response_id bigint, feed string, url string, requested_at timestamp, status int, body string")
-    typed = published_catalog(nothing, feed, "").schema
+    typed = _typed_rows(nothing, feed, "").drop(*ORDER_COLUMNS).schema
     if uri is None:
         return spark.createDataFrame([], typed)
     # An empty field is null, a quoted one empty text.
