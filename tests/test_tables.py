@@ -26,9 +26,9 @@ def _write(folder, name, text):
 
 
 def test_minimal_csv(spark, scratch_dir):
-    df = read_csv(spark, _write(scratch_dir, "m.csv", "col1,col2\nval1,val2\n"))
-    assert df.columns == ["col1", "col2"] and df.collect()[0].asDict() == {
-        "col1": "val1", "col2": "val2"}
+    df = read_csv(spark, _write(scratch_dir, "m.csv", "shelf,goods,aisle\ntop,kettles,C\nlow,lamps,D\n"))
+    assert df.columns == ["shelf", "goods", "aisle"]
+    assert sorted(map(tuple, df.collect())) == [("low", "lamps", "D"), ("top", "kettles", "C")]
 
 
 def test_types_and_nulls(spark, scratch_dir):
@@ -49,9 +49,9 @@ def test_long_row_and_empty_file_raise(spark, scratch_dir):
 
 
 def test_padded_strings_are_trimmed(spark):
-    df = spark.createDataFrame([(" Alice ", 100), ("Bob ", 200)], "name string, value bigint")
+    df = spark.createDataFrame([("  oak  desk", 7), ("lamp\t", -1), (" ", 0)], "goods string, shelf bigint")
     out = trim_strings(df)
-    assert [tuple(r) for r in out.collect()] == [("Alice", 100), ("Bob", 200)]
+    assert [tuple(r) for r in out.collect()] == [("oak  desk", 7), ("lamp", -1), ("", 0)]
     tabs = spark.createDataFrame([("\t\n\xa0x\x1f ", None)], "a string, b string")
     assert trim_strings(tabs).first() == ("x", None)
     assert trim_strings(tabs, null_text="nan").first() == ("x", "nan")
