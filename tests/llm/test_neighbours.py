@@ -32,6 +32,18 @@ def test_recall(spark, spread):
     assert np.mean([len({*got[q]} & {*want[q]}) / 5 for q in want]) >= 0.9
 
 
+@pytest.mark.parametrize("size", [1.0, 1e200])
+def test_none_is_missed_among_equal_directions(spark, size):
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 3, (3000, 8)) * rng.choice([1, 2, 3, 8], (3000, 1))
+    x[:, 0] += x.max(1) == 0
+    df = spark.createDataFrame([(i, (size * v).tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = {}
+    for r in nearest_neighbours(df, F.col("vec_id") % 50 == 0, block_rows=1500).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == brute(list(enumerate(x)), range(0, 3000, 50), 5)
+
+
 def test_odd_rows_and_ties(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (50, [1.0, 0.0]), (50, [1.0, 0.0]), (100, None), (150, [0.0, 0.0]), (200, [nan, 1.0]), (250, [inf, 1.0]),
